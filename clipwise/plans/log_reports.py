@@ -105,14 +105,16 @@ def fill_value_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     counts = materialize(
         read_log_table(spark, data_dir)
         .groupBy("distance", "discount_rate")
-        .agg(F.count("*").alias("n"), F.min("merchant_id").alias("merchant_id"))
+        .agg(F.count("*").alias("n"), F.max("merchant_id").alias("merchant_id"))
         .withColumns(measures)
         .unpivot(["n", "merchant_id"], list(measures), "measure", "value")
     )
     known, _ = split_on_missing(counts, "value")
+    is_missing = F.col("value").isNull()
+    highest = F.max(F.when(~is_missing, F.struct("value", "merchant_id")))
     extremes = counts.groupBy("measure").agg(
-        F.sum(F.when(F.col("value").isNull(), F.col("n"))).alias("n_missing"),
-        F.max_by("merchant_id", "value").alias("max_merchant_id"),
+        F.sum(F.when(is_missing, F.col("n"))).alias("n_missing"),
+        highest["merchant_id"].alias("max_merchant_id"),
     )
     return (
         small_table(spark, zip(measures), layout(measure=TEXT))
