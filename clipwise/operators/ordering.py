@@ -18,6 +18,7 @@ from clipwise.session import slice_count, small_table
 from clipwise.sources.scratch import materialize
 
 RANGE = "_range"
+_PART = "_part"
 
 
 def value_ranges(rows: DataFrame, column: str) -> Bucketizer:
@@ -50,14 +51,17 @@ def running_totals(
     sums = [F.sum(name).alias(name) for name in amounts]
     points = value_ranges(rows, value).transform(rows.groupBy(*groups, value).agg(*sums))
     ranges_so_far = so_far(groups, direction(RANGE))
-    values_so_far = so_far([*groups, RANGE], direction(value))
+    values_so_far = so_far([_PART], direction(value))
     before, totals, running = {}, {}, {}
     for name in amounts:
         before[f"before_{name}"] = F.sum(name).over(ranges_so_far) - F.col(name)
         totals[f"total_{name}"] = F.sum(name).over(Window.partitionBy(*groups))
         running[f"running_{name}"] = F.col(f"before_{name}") + F.sum(name).over(values_so_far)
-    offsets = points.groupBy(*groups, RANGE).agg(*sums).withColumns(before | totals).drop(*amounts)
-    return points.join(offsets, [*groups, RANGE]).withColumns(running).drop(RANGE, *before)
+    offsets = points.groupBy(*groups, RANGE).agg(*sums).withColumns(before | totals)
+    # As fields of a struct, null keys match each other in the join.
+    part = F.struct(*groups, RANGE).alias(_PART)
+    points, offsets = points.select("*", part), offsets.select(part, *before, *totals)
+    return points.join(offsets, _PART).withColumns(running).drop(RANGE, _PART, *before)
 
 
 def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:

@@ -103,7 +103,8 @@ def approx_frequent_keys(rows: DataFrame, columns: Sequence[str], share: float)
             for name in columns
         ),
     )
-    merged = partial.agg(
+    # Grouping by a constant gives no row for an empty table, where the merge would fail.
+    merged = partial.groupBy(F.lit(True)).agg(
         F.sum("n").alias("n"),
         *(F.expr(f"approx_top_k_combine({name}, {_TRACKED_KEYS})").alias(name) for name in columns),
     )

@@ -10,6 +10,7 @@ from pyspark.sql.types import StructField, StructType
 
 from clipwise import schemas
 from clipwise.functions.dates import DAY_FORMAT, parse_day
+from clipwise.functions.text import without_carriage_return
 from clipwise.sources import folders
 
 MISSING = "null"
@@ -19,7 +20,8 @@ FEATURE_FILES = {
     "scoring": schemas.SCORING,
 }
 
-_FORMAT = {"nullValue": MISSING, "dateFormat": DAY_FORMAT, "escape": '"'}
+_QUOTES = {"escape": '"', "charToEscapeQuoteEscaping": '"'}
+_FORMAT = {"nullValue": MISSING, "dateFormat": DAY_FORMAT, **_QUOTES}
 _KEEP_SPACES = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 # A file whose text may span lines is read by one task, so written files are kept to a task's size.
 _ROWS_PER_FILE = 1_000_000
@@ -106,7 +108,8 @@ def _read_checked(spark: SparkSession, path: str, schema: StructType, multiline:
     """Read fields as text and type them here, as Spark would take any empty field for missing."""
     as_text = schemas.layout(**dict.fromkeys(schema.names, schemas.TEXT))
     line_options = {"multiLine": True, "lineSep": "\n"} if multiline else {}
-    text = spark.read.csv(path, as_text, mode="FAILFAST", escape='"', **line_options)
+    text = spark.read.csv(path, as_text, mode="FAILFAST", **_QUOTES, **line_options)
+    text = text.withColumn(schema.names[-1], without_carriage_return(F.col(schema.names[-1])))
     return text.select(*(_checked_field(field).alias(field.name) for field in schema))
 
 

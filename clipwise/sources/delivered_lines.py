@@ -10,6 +10,7 @@ from pyspark.sql.types import StructField, StructType
 
 from clipwise import schemas
 from clipwise.functions.dates import parse_day
+from clipwise.functions.text import split_fields
 from clipwise.sources.csv_files import MISSING
 
 LOADED, MALFORMED, SKIPPED = "loaded", "malformed", "skipped"
@@ -18,19 +19,6 @@ ID_TEXT = r"\A[0-9]{1,18}\z"
 _DISTANCE_TEXT = r"\A-?[0-9]{1,9}\z"
 
 
-def without_carriage_return(line: Column) -> Column:
-    """Drop one trailing carriage return."""
-    return F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
-
-
-def split_fields(line: Column) -> Column:
-    """The fields of a line, as a generator of one row.
-
-    A plain projection would be inlined into later filters, splitting the line again per field.
-    """
-    return F.explode(F.array(F.split(without_carriage_return(line), ",")))
-
-
 def parse_lines(lines: DataFrame, schema: StructType) -> DataFrame:
     """Add ``status``, the ``reason`` a line is malformed for, and the typed fields of ``schema``.
 

@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from clipwise import schemas
 from clipwise.functions.numbers import finite_or_null
-from clipwise.sources.delivered_lines import ID_TEXT, split_fields, without_carriage_return
+from clipwise.functions.text import split_fields, without_carriage_return
+from clipwise.sources.delivered_lines import ID_TEXT
 
 LARGE_FILE_BYTES = 1 << 20
 

@@ -95,7 +95,9 @@ def test_named_tables_survive_a_round_trip(spark, small_dir, tmp_path):
     odd = pool.limit(1).selectExpr("* EXCEPT (x15, x16)", "double('nan') x15", "double('-inf') x16")
     table = pool.unionByName(odd)
     csv_files.write_named_table(table, str(tmp_path))
-    assert_same_rows(csv_files.read_named_table(spark, str(tmp_path)).toArrow(), table.toArrow(), 0)
+    expected = table.withColumns({n: table[n].cast("double") for n in schemas.DAY_GAP_COLUMNS})
+    found = csv_files.read_named_table(spark, str(tmp_path))
+    assert_same_rows(found.toArrow(), expected.toArrow(), tolerance=0)
 
 
 def test_named_tables_are_read_by_their_own_header(spark, tmp_path):
