@@ -1,13 +1,14 @@
 """What all models share: their interface and how their input is prepared."""
 
 from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from typing import Protocol
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from clipwise.operators.skew import fill_cores
 from clipwise.operators.tables import column
 
 
@@ -35,13 +36,10 @@ def feature_vector(features: Sequence[str]) -> Column:
 
 @contextmanager
 def kept_for_passes(rows: DataFrame) -> Iterator[DataFrame]:
-    """Cache ``rows`` in partitions of even size for the duration of an iterative fit.
-
-    The slowest task sets the pace of every pass, which repays one shuffle many times.
-    """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    kept = rows.repartition(max(cores, rows.rdd.getNumPartitions())).persist()
-    try:
-        yield kept
-    finally:
-        kept.unpersist()
+    """Cache ``rows``, spread over all cores, for the duration of an iterative fit."""
+    with ExitStack() as release:
+        release.callback(rows.persist().unpersist)
+        spread = fill_cores(rows)
+        if spread is not rows:
+            release.callback(spread.persist().unpersist)
+        yield spread

@@ -20,7 +20,7 @@ from clipwise.operators.profiles import (
     profiles_before_receipt,
     window_profiles,
 )
-from clipwise.operators.skew import HotKeys, find_hot_keys, salted_join
+from clipwise.operators.skew import HotKeys, fill_cores, find_hot_keys, salted_join
 from clipwise.schemas import FEATURES, MERCHANT, PAIR, USER
 from clipwise.splits import SCORING, TRAINING, VALIDATION, Split
 
@@ -36,7 +36,8 @@ def attach_counts(rows: DataFrame, profiles: Profiles, hot: HotKeys | None = Non
         (profiles.users, USER + profiles.also_by, USER_COUNTS),
         (profiles.merchants, MERCHANT + profiles.also_by, MERCHANT_COUNTS),
     ]
-    hot = hot or find_hot_keys(rows, *(keys for _, keys, _ in lookups))
+    if hot is None:
+        hot, rows = find_hot_keys(rows, *(keys for _, keys, _ in lookups)), fill_cores(rows)
     for table, keys, counts in lookups:
         rows = salted_join(rows, table.select(*keys, *counts), keys, "left", hot)
     pair, user, merchant = (F.col(name).isNotNull() for name in ("f1", "u1", "m1"))

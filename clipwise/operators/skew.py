@@ -29,6 +29,18 @@ def scatter() -> Column:
     return F.xxhash64(F.spark_partition_id(), "*")
 
 
+def fill_cores(rows: DataFrame) -> DataFrame:
+    """Deal a scan or cached table over all cores if it has fewer partitions than that.
+
+    A few well compressed files would leave costly work per row to a few tasks. A large table has
+    partitions enough and is returned as it is.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    if 2 * rows.rdd.getNumPartitions() > cores:
+        return rows
+    return rows.withColumn("_deal", scatter()).repartition(cores, "_deal").drop("_deal")
+
+
 def find_hot_keys(rows: DataFrame, *key_sets: Sequence[str]) -> HotKeys:
     """Estimate, in one scan of the key columns, which keys are too large for one task.
 

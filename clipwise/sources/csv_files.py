@@ -27,6 +27,11 @@ _KEEP_SPACES = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": Fa
 _ROWS_PER_FILE = 1_000_000
 
 
+def parse_field(text: Column, field: StructField) -> Column:
+    """The text as a value of the field's type; null if it isn't one."""
+    return parse_day(text) if field.dataType == schemas.DATE else text.try_cast(field.dataType)
+
+
 def write_headerless(rows: DataFrame, path: str, schema: StructType) -> None:
     """Write the columns of ``schema`` in its order, in place of any earlier output."""
     writer = rows.select(*schema.names).write
@@ -115,8 +120,7 @@ def _read_checked(spark: SparkSession, path: str, schema: StructType, multiline:
 
 def _checked_field(field: StructField) -> Column:
     text = F.coalesce(field.name, F.lit(""))
-    value = parse_day(text) if field.dataType == schemas.DATE else text.try_cast(field.dataType)
-    checked = F.coalesce(value, _malformed(field.name, text))
+    checked = F.coalesce(parse_field(text, field), _malformed(field.name, text))
     return checked if field.name in schemas.PAIR else F.when(text != MISSING, checked)
 
 

@@ -11,7 +11,7 @@ from pyspark.sql.types import StructField, StructType
 from clipwise import schemas
 from clipwise.functions.dates import parse_day
 from clipwise.functions.text import split_fields
-from clipwise.sources.csv_files import MISSING
+from clipwise.sources.csv_files import MISSING, parse_field
 
 LOADED, MALFORMED, SKIPPED = "loaded", "malformed", "skipped"
 
@@ -22,7 +22,8 @@ _DISTANCE_TEXT = r"\A-?[0-9]{1,9}\z"
 def parse_lines(lines: DataFrame, schema: StructType) -> DataFrame:
     """Add ``status``, the ``reason`` a line is malformed for, and the typed fields of ``schema``.
 
-    Null and empty lines are skipped. Works on streams too, and never fails on bad text.
+    Null and empty lines are skipped, and only the fields of loaded lines mean anything. Works on
+    streams too, and never fails on bad text.
     """
     fields = F.col("fields")
     is_blank = fields.isNull() | (fields == F.array(F.lit("")))
@@ -30,10 +31,8 @@ def parse_lines(lines: DataFrame, schema: StructType) -> DataFrame:
     values = []
     for position, field in enumerate(schema):
         text = F.get(fields, position)
-        value = _typed(text, field)
-        may_be_missing = (text == MISSING) & F.lit(field.name not in schemas.PAIR)
-        reason = reason.when(~may_be_missing & value.isNull(), f"bad {field.name}")
-        values.append(value.alias(field.name))
+        reason = reason.when(~_is_valid(text, field), f"bad {field.name}")
+        values.append(F.when(text != MISSING, parse_field(text, field)).alias(field.name))
     status = F.when(is_blank, SKIPPED).when(F.col("reason").isNull(), LOADED).otherwise(MALFORMED)
     return (
         lines.withColumn("fields", split_fields(F.col("line_text")))
@@ -73,11 +72,11 @@ def file_verdicts(parsed: DataFrame) -> DataFrame:
     )
 
 
-def _typed(text: Column, field: StructField) -> Column:
-    """The field's value; null if it is missing or can't be read."""
+def _is_valid(text: Column, field: StructField) -> Column:
     if field.dataType == schemas.TEXT:
-        return F.when(text != MISSING, text)
+        return F.lit(True)
     if field.dataType == schemas.DATE:
-        return parse_day(text)
-    pattern = ID_TEXT if field.dataType == schemas.LONG else _DISTANCE_TEXT
-    return F.when(text.rlike(pattern), text.try_cast(field.dataType))
+        readable = parse_day(text).isNotNull()
+    else:
+        readable = text.rlike(ID_TEXT if field.dataType == schemas.LONG else _DISTANCE_TEXT)
+    return readable if field.name in schemas.PAIR else (text == MISSING) | readable
