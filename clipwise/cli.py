@@ -72,7 +72,8 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 def reports() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     """By name, every function of :mod:`clipwise.plans` that works on a data folder."""
-    modules = (import_module(f"{plans.__name__}.{m.name}") for m in pkgutil.iter_modules(plans.__path__))
+    found = pkgutil.iter_modules(plans.__path__, prefix=f"{plans.__name__}.")
+    modules = (import_module(each.name) for each in found)
     return {
         name: function
         for module in modules
@@ -149,7 +150,8 @@ def _build_features(spark: SparkSession, args: Namespace) -> None:
 )
 def _submit(spark: SparkSession, args: Namespace) -> None:
     """Fit and validate a classifier, and write its probability for every new coupon."""
-    submissions.submit_classifier(spark, args.feature_dir, args.submission, _CLASSIFIERS[args.model])
+    fit = _CLASSIFIERS[args.model]
+    submissions.submit_classifier(spark, args.feature_dir, args.submission, fit)
 
 
 @_command("submit-ridge", _FEATURE_DIR, _SUBMISSION)
@@ -198,7 +200,8 @@ def _deliveries(spark: SparkSession, args: Namespace) -> None:
 def _tune(spark: SparkSession, args: Namespace) -> DataFrame:
     """Cross-validate boosted classifiers over a grid and judge the best on the later split."""
     grid = Grid(args.trees, args.depths, args.rates, args.row_shares)
-    return model_selection.tune_boosting(spark, args.feature_dir, grid).sort("mean_auc", ascending=False)
+    points = model_selection.tune_boosting(spark, args.feature_dir, grid)
+    return points.sort("mean_auc", ascending=False)
 
 
 @_command("compare", _FEATURE_DIR, _OUT)
@@ -239,8 +242,8 @@ def _holdout(spark: SparkSession, args: Namespace) -> DataFrame:
 )
 def _shifted_tables(spark: SparkSession, args: Namespace) -> None:
     """Write one labelled table per shift of the validation split."""
-    log = spark.read.schema(schemas.LOG).parquet(args.log)
-    feature_files.write_shifted_tables(log.select(*schemas.LOG.names), args.output_dir, args.shifts)
+    log = spark.read.parquet(args.log).select(*schemas.LOG.names)
+    feature_files.write_shifted_tables(log, args.output_dir, args.shifts)
 
 
 @_command(
@@ -268,7 +271,9 @@ def _store_events(spark: SparkSession, args: Namespace) -> DataFrame:
     return ingestion.store_events(spark.read.parquet(args.log), args.output_dir)
 
 
-@_command("merge-counts", _LINES, _OUTPUT_DIR, _arg("--log", "Parquet log to start a new table from"))
+@_command(
+    "merge-counts", _LINES, _OUTPUT_DIR, _arg("--log", "Parquet log to start a new table from")
+)
 def _merge_counts(spark: SparkSession, args: Namespace) -> None:
     """Merge delivered log lines into the stored pair counts."""
     counts = PairCounts(spark, args.output_dir)

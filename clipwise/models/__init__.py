@@ -1,8 +1 @@
 """Models of a 0/1 ``label``. Every ``fit_*`` function returns a :class:`~.base.Model`."""
-
-import sys
-
-from pyspark import cloudpickle
-
-# Task code from this package travels with each job, so executors don't need it installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -4,7 +4,6 @@ from collections.abc import Iterator, Sequence
 from contextlib import ExitStack, contextmanager
 from typing import Protocol
 
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -16,7 +15,7 @@ class Model(Protocol):
     """A fitted model."""
 
     def score(self, rows: DataFrame, name: str = "score") -> DataFrame:
-        """Add the column ``name``: the probability of label 1, or a ranker's or regressor's value."""
+        """Add the probability of label 1, or a ranker's or regressor's value, as ``name``."""
 
 
 class MissingLabelError(ValueError):
@@ -28,12 +27,6 @@ def feature_array(features: Sequence[str]) -> Column:
     return F.array(*(column(name).cast("double") for name in features))
 
 
-def feature_vector(features: Sequence[str]) -> Column:
-    """The feature columns as the vector that MLlib expects, named ``features``."""
-    size = {"ml_attr": {"num_attrs": len(features)}}
-    return array_to_vector(feature_array(features)).alias("features", metadata=size)
-
-
 @contextmanager
 def kept_for_passes(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache ``rows``, spread over all cores, for the duration of an iterative fit."""

@@ -25,7 +25,8 @@ class Binning:
             if missing:
                 splits += [(feature, MISSING_BIN + 1, last) for last in range(1, width)]
         self.split_feature, first, last = np.array(splits).T.copy()
-        self.first_bin, self.bin_span = first.astype(np.uint8), (last - first).astype(np.uint8)
+        every_bin = np.arange(max(widths))
+        self.is_right = (every_bin < first[:, None]) | (every_bin > last[:, None])
         self.first_cell = np.cumsum([0, *widths])
         self.split_cells = self.first_cell[self.split_feature] + np.stack([first, last + 1])
 
@@ -43,10 +44,10 @@ class Binning:
         return bins
 
     def goes_right(self, bins: np.ndarray, splits: np.ndarray) -> np.ndarray:
-        """Whether each row falls outside its split's run. Bins below the run wrap around."""
+        """Whether each row falls outside its split's run of bins."""
         row_starts = np.arange(0, bins.size, bins.shape[1])
         tested = bins.take(row_starts + self.split_feature.take(splits))
-        return tested - self.first_bin.take(splits) > self.bin_span.take(splits)
+        return self.is_right.take(splits * self.is_right.shape[1] + tested)
 
     def histograms(
         self, bins: np.ndarray, derivatives: np.ndarray, slots: np.ndarray, slot_count: int

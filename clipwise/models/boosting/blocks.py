@@ -37,17 +37,15 @@ class CountedRows:
         self._counts = [f"count_{position}" for position in range(2 * (folds or 1))]
         values = [finite_or_null(column(name).cast("double")) for name in features]
         position = 2 * (F.col("fold") if folds else F.lit(0)) + 1 - F.col("label")
-        self._rows = materialize(
-            train.groupBy(*(v.alias(name) for v, name in zip(values, self._values, strict=True))).agg(
-                *(F.count_if(position == i).alias(name) for i, name in enumerate(self._counts))
-            )
-        )
-        self._size, totals, gaps = self._rows.agg(
+        counts = [F.count_if(position == i) for i in range(len(self._counts))]
+        counted = train.groupBy(*values).agg(*counts)
+        self._rows = materialize(counted.toDF(*self._values, *self._counts))
+        self.size, totals, gaps = self._rows.agg(
             F.count("*"),
             F.array(*map(F.sum, self._counts)),
             F.array(*(F.count(name) < F.count("*") for name in self._values)),
         ).first()
-        if not self._size:
+        if not self.size:
             raise MissingLabelError("there are no training rows")
         shares = [(i + 1) / BINS for i in range(BINS)]
         quantiles = self._rows.approxQuantile(self._values, [0.0, *shares], 0.1 / BINS)
@@ -59,8 +57,8 @@ class CountedRows:
         cores = self._rows.sparkSession.sparkContext.defaultParallelism
         row_bytes = len(self._values) + 8 * (len(self._counts) + len(starts))
         count = max(
-            min(cores, 2 + self._size * len(starts) // _MIN_BLOCK_WORK),
-            math.ceil(self._size * row_bytes / _MAX_BLOCK_BYTES),
+            min(cores, 2 + self.size * len(starts) // _MIN_BLOCK_WORK),
+            math.ceil(self.size * row_bytes / _MAX_BLOCK_BYTES),
         )
         packed = (
             self._rows.repartition(count, *self._values)

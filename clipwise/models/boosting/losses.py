@@ -20,13 +20,11 @@ def starting_margin(loss: str, positives: int, negatives: int) -> float:
     return positives / max(positives + negatives, 1) if loss == SQUARED_ERROR else 0.0
 
 
-def derivatives(
-    loss: str, margin: np.ndarray, counts: np.ndarray, random: np.random.Generator
-) -> np.ndarray:
+def derivatives(loss: str, margin: np.ndarray, counts: np.ndarray, seed: list[int]) -> np.ndarray:
     """The derivative of the loss at each row's margin. ``counts`` holds positives, negatives."""
     positives, negatives = counts
     if loss == PAIRWISE:
-        return _pairwise(margin, positives, negatives, random)
+        return _pairwise(margin, positives, negatives, np.random.default_rng(seed))
     if loss == EXPONENTIAL:
         return (1j - 1) * positives * _exp(-margin) + (1j + 1) * negatives * _exp(margin)
     rows = positives + negatives
@@ -38,14 +36,8 @@ def derivatives(
 
 
 def thin(counts: np.ndarray, share: float, random: np.random.Generator) -> np.ndarray:
-    """Keep each counted row with probability ``share``. Most counts are 0 or 1, and cheap."""
-    if share == 1:
-        return counts
-    flat = counts.ravel()
-    kept = flat * (random.random(len(flat), np.float32) < share)
-    repeated = np.flatnonzero(flat > 1)
-    kept[repeated] = random.binomial(flat[repeated], share)
-    return kept.reshape(counts.shape)
+    """Keep each counted row with probability ``share``."""
+    return counts if share == 1 else random.binomial(counts, share)
 
 
 def _exp(power: np.ndarray) -> np.ndarray:

@@ -10,8 +10,11 @@ from clipwise.models.boosting.binning import NO_SPLIT, Binning
 from clipwise.models.boosting.settings import Settings
 
 ROOT = 1
-DECIDED_NODE = np.dtype([("node", "i4"), ("split", "i4"), ("values", "f8", 2), ("weights", "f4", 2)])
+DECIDED_NODE = np.dtype(
+    [("node", "i4"), ("split", "i4"), ("values", "f8", 2), ("weights", "f4", 2)]
+)
 _NOISE_GAIN = 1e-6
+_FEATURE_STREAM = 1
 
 
 def level_of(nodes: np.ndarray) -> np.ndarray:
@@ -26,7 +29,11 @@ def children(decided: np.ndarray) -> np.ndarray:
 
 
 def decide(
-    binning: Binning, settings: Settings, tree_number: int, nodes: np.ndarray, histograms: np.ndarray
+    binning: Binning,
+    settings: Settings,
+    tree_number: int,
+    nodes: np.ndarray,
+    histograms: np.ndarray,
 ) -> np.ndarray:
     """The best split of some nodes of one level, or none, with value and weight of either side."""
     left = binning.left_sums(histograms)
@@ -77,9 +84,7 @@ def grow_branch(
         sizes = np.bincount(sides, minlength=2 * len(nodes) + 2)
         smaller = 2 * parents + (sizes[2 * parents + 1] < sizes[2 * parents])
         opened = np.concatenate([smaller, smaller ^ 1])
-        next_slot = np.full(len(sizes), len(opened))
-        next_slot[opened] = np.arange(len(opened))
-        nodes, slots = 2 * nodes[opened // 2] + opened % 2, next_slot.take(sides)
+        nodes, slots = 2 * nodes[opened // 2] + opened % 2, _positions(opened, len(sizes))[sides]
         rows = np.flatnonzero(slots < len(parents))
         counted = binning.histograms(
             bins.take(rows, axis=0), derivatives.take(rows), slots.take(rows), len(parents)
@@ -88,11 +93,12 @@ def grow_branch(
     return np.concatenate(branch)
 
 
-def find_slots(binning: Binning, tree: np.ndarray, nodes: np.ndarray, bins: np.ndarray) -> np.ndarray:
-    """For each row, the position in ``nodes`` of the undecided node that it reaches, or -1."""
+def find_slots(
+    binning: Binning, tree: np.ndarray, nodes: np.ndarray, bins: np.ndarray
+) -> np.ndarray:
+    """The position in ``nodes`` of each row's undecided node; one past the end for other rows."""
     depth = level_of(nodes.max())
-    slots = np.full(2 << depth, -1)
-    slots[_leftmost_below(nodes, depth)] = np.arange(len(nodes))
+    slots = _positions(_leftmost_below(nodes, depth), 2 << depth)
     return slots.take(_descend(binning, tree, bins, depth))
 
 
@@ -123,6 +129,13 @@ def _descend(binning: Binning, tree: np.ndarray, bins: np.ndarray, depth: int) -
     return nodes
 
 
+def _positions(chosen: np.ndarray, count: int) -> np.ndarray:
+    """For each number below ``count``, its position in ``chosen`` or one past the end."""
+    positions = np.full(count, len(chosen))
+    positions[chosen] = np.arange(len(chosen))
+    return positions
+
+
 def _leftmost_below(nodes: np.ndarray, depth: int) -> np.ndarray:
     return nodes << (depth - level_of(nodes))
 
@@ -130,7 +143,8 @@ def _leftmost_below(nodes: np.ndarray, depth: int) -> np.ndarray:
 def _drawn_features(count: int, settings: Settings, tree_number: int, level: int) -> np.ndarray:
     """A mask of the features that a level may split on, the same in every task."""
     drawn = np.arange(count)
-    for stream, share in ((0, settings.tree_feature_share), (level + 1, settings.level_feature_share)):
-        random = np.random.default_rng([settings.seed, tree_number, stream, 1])
+    shares = {0: settings.tree_feature_share, level + 1: settings.level_feature_share}
+    for draw, share in shares.items():
+        random = np.random.default_rng([settings.seed, tree_number, draw, _FEATURE_STREAM])
         drawn = random.permutation(drawn)[: max(int(share * len(drawn)), 1)]
     return np.isin(np.arange(count), drawn)

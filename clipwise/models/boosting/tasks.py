@@ -6,8 +6,10 @@ loss of an executor repeats them exactly.
 """
 
 from collections.abc import Iterable, Iterator, Mapping, Sequence
+from functools import cache
 
 import numpy as np
+from numpy.random import default_rng
 
 from clipwise.models.boosting.binning import Binning
 from clipwise.models.boosting.losses import derivatives, thin
@@ -18,6 +20,8 @@ Block = tuple[int, np.ndarray, np.ndarray, np.ndarray]
 # Per model: the part of its tree that is decided, and the nodes that a pass works on.
 Frontier = Mapping[int, tuple[np.ndarray, np.ndarray]]
 
+_ROW_STREAM, _PAIR_STREAM = 2, 3
+
 
 class TreeStep:
     """The growing of tree ``number`` of every model.
@@ -49,21 +53,21 @@ class TreeStep:
         """Per (model, node): how many of the block's rows reach it, and their histogram."""
         for model, nodes, bins, slopes, slots in self._reaching(frontier, block):
             sizes = np.bincount(slots, minlength=len(nodes))
-            sums = self.binning.histograms(bins, slopes, slots, len(nodes))
+            sums = self.binning.histograms(bins, slopes, slots, len(nodes) + 1)
             for slot, node in enumerate(nodes.tolist()):
                 yield (model, node), (int(sizes[slot]), sums[slot])
 
     def decide_node(self, entry: tuple) -> tuple[int, int, np.ndarray]:
         """Decide one node from its summed histogram."""
         (model, node), (size, sums) = entry
-        settings = self.settings[model]
-        return model, size, decide(self.binning, settings, self.number, np.array([node]), sums[None])
+        settings, nodes = self.settings[model], np.array([node])
+        return model, size, decide(self.binning, settings, self.number, nodes, sums[None])
 
     def rows_by_node(self, frontier: Frontier, block: Block) -> Iterator[tuple]:
         """Per (model, node): the bins and derivatives of the block's rows that reach it."""
         for model, nodes, bins, slopes, slots in self._reaching(frontier, block):
-            ends = np.bincount(slots, minlength=len(nodes)).cumsum()
-            groups = np.split(slots.astype(np.uint16).argsort(kind="stable"), ends[:-1])
+            ends = np.bincount(slots, minlength=len(nodes) + 1).cumsum()
+            *groups, _ = np.split(slots.astype(np.uint16).argsort(kind="stable"), ends[:-1])
             for node, rows in zip(nodes.tolist(), groups, strict=True):
                 if len(rows):
                     yield (model, node), (block[0], bins.take(rows, axis=0), slopes.take(rows))
@@ -84,19 +88,22 @@ class TreeStep:
             yield model, margins[model, rows].tolist(), *unseen[:, rows].tolist()
 
     def _reaching(self, frontier: Frontier, block: Block) -> Iterator[tuple]:
-        """Per model: the rows drawn for this tree that reach one of the frontier's nodes."""
+        """Per model: its nodes, and bins, derivatives and slots of the rows drawn for this tree."""
         number, bins, counts, margins = self.catch_up(block)
-        all_folds = counts.sum(axis=0)
+
+        @cache
+        def drawn_rows(seed: int, share: float, fold: int | None) -> tuple[np.ndarray, ...]:
+            seen = counts.sum(axis=0) - (0 if fold is None else counts[fold])
+            drawn = thin(seen, share, default_rng([seed, self.number, number, _ROW_STREAM]))
+            rows = np.flatnonzero(drawn.any(axis=0))
+            return rows, bins.take(rows, axis=0), drawn.take(rows, axis=1).astype(float)
+
         for model, (tree, nodes) in frontier.items():
-            settings = self.settings[model]
-            fold = settings.held_out_fold
-            random = np.random.default_rng([settings.seed, self.number, number, 2])
-            seen = all_folds if fold is None else all_folds - counts[fold]
-            drawn = thin(seen, settings.row_share, random)
-            slopes = derivatives(settings.loss, margins[model], drawn, random)
-            slots = find_slots(self.binning, tree, nodes, bins)
-            rows = np.flatnonzero((slots >= 0) & (drawn[0] + drawn[1] > 0))
-            yield model, nodes, bins.take(rows, axis=0), slopes.take(rows), slots.take(rows)
+            own = self.settings[model]
+            rows, own_bins, drawn = drawn_rows(own.seed, own.row_share, own.held_out_fold)
+            pairing = [own.seed, self.number, number, _PAIR_STREAM]
+            slopes = derivatives(own.loss, margins[model].take(rows), drawn, pairing)
+            yield model, nodes, own_bins, slopes, find_slots(self.binning, tree, nodes, own_bins)
 
 
 def add_histograms(first: tuple, second: tuple) -> tuple:

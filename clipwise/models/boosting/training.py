@@ -24,6 +24,7 @@ from clipwise.models.boosting.model import BoostedModel
 from clipwise.models.boosting.nodes import DECIDED_NODE, ROOT, children
 from clipwise.models.boosting.settings import Settings
 from clipwise.models.boosting.tasks import Frontier, TreeStep, add_histograms
+from clipwise.models.shipping import ship_package
 from clipwise.sources import folders
 from clipwise.sources.scratch import shared_folder
 
@@ -33,8 +34,9 @@ BRANCH_ROWS = 100_000
 _BRANCH_ROWS_PER_TASK = 2_000_000
 _MIN_BRANCH_LEVELS = 3
 _MAX_COLLECTED_BYTES = 16 << 20
-_MAX_PENDING_TREES = 8
-_UPDATES_PER_CHECKPOINT = 10
+_TREES_PER_CHECKPOINT = 16
+# Every pass applies the pending trees again. Beyond this many rows, caching new margins is cheaper.
+_MAX_REAPPLIED_ROWS = 75_000
 
 
 class Booster:
@@ -60,8 +62,11 @@ class Booster:
             for each in settings
         ]
         shared_folder(self._spark)
-        self._pending, self._cached, self._checkpointed, self._updates = [], [], [], 0
+        ship_package(self._spark)
+        self._pending, self._cached, self._checkpointed, self._next_checkpoint = [], [], [], 0
         self._keep(counted.blocks([model.start for model in self.untrained]))
+        block_rows = counted.size / self._blocks.getNumPartitions()
+        self._max_pending = min(_MAX_REAPPLIED_ROWS / block_rows, _TREES_PER_CHECKPOINT)
 
     def __enter__(self) -> "Booster":
         return self
@@ -82,7 +87,7 @@ class Booster:
 
     def propose(self) -> dict[int, np.ndarray]:
         """Fit the next trees without adding them."""
-        if len(self._pending) >= _MAX_PENDING_TREES:
+        if len(self._pending) >= self._max_pending:
             self._keep(self._blocks.map(self._step().catch_up))
         step = self._step()
         large = {m: [ROOT] for m, each in enumerate(self._settings) if self.size < each.trees}
@@ -161,10 +166,11 @@ class Booster:
     def _keep(self, blocks: RDD) -> None:
         """Switch to blocks that include all trees so far, checkpointing some to cut the lineage."""
         self._cached.append(blocks.persist(StorageLevel.MEMORY_AND_DISK_DESER))
-        if self._updates % _UPDATES_PER_CHECKPOINT == 0:
+        self._pending = []
+        if self.size >= self._next_checkpoint:
             blocks.checkpoint()
             self._checkpointed.append(blocks)
-        self._pending, self._updates = [], self._updates + 1
+            self._next_checkpoint = self.size + _TREES_PER_CHECKPOINT
 
     def _release(self, keep: int) -> None:
         """Free all but the newest ``keep`` of this fit's own caches and checkpoints."""
@@ -182,7 +188,9 @@ def fit_boosted(train: DataFrame, features: Sequence[str], settings: Settings) -
 
 
 def fit_boosted_together(
-    train: DataFrame, features: Sequence[str], settings: Sequence[Settings], folds: int | None = None
+    train: DataFrame, features: Sequence[str], settings: Sequence[
+        Settings
+    ], folds: int | None = None
 ) -> list[BoostedModel]:
     """Fit several boosted models in the passes that the longest of them needs."""
     with Booster(train, features, settings, folds) as booster:

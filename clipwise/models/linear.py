@@ -10,14 +10,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clipwise.functions.numbers import sigmoid, softplus
-from clipwise.models.base import MissingLabelError, feature_vector, kept_for_passes
+from clipwise.models.base import MissingLabelError, kept_for_passes
 from clipwise.models.calibration import fit_sigmoids
 from clipwise.models.newton import Objective, minimise
+from clipwise.models.trees import feature_vector
 from clipwise.operators.tables import column
 from clipwise.schemas import DOUBLE, FEATURES, TEXT, layout
 from clipwise.session import small_table
 
-# The hinge is approached through ever sharper smooth losses, each fit starting from the last.
+# The hinge is approached through ever sharper smooth losses. Each fit starts from the last and is
+# only as exact as its smoothing deserves.
 _HINGE_SOFTNESS = (1.0, 0.2, 0.04, 0.008, 0.0016, 0.00032)
 
 
@@ -91,7 +93,7 @@ def fit_svm(train: DataFrame, features: Sequence[str] = FEATURES, cost: float =
     with kept_for_passes(_as_doubles(train, features)) as rows:
         fitted = _log_odds_start(rows)
         for softness in _HINGE_SOFTNESS:
-            fitted = minimise(rows, Objective(cost, 1.0, softness), fitted, tolerance=1e-5)
+            fitted = minimise(rows, Objective(cost, 1.0, softness), fitted, softness / 30)
         model = _from_array(features, fitted)
         link = fit_sigmoids(model.score(rows)).first()
         hinge = F.greatest(1 - _signed_margin(model), F.lit(0.0))

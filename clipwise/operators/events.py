@@ -42,7 +42,9 @@ def fast_redemptions(log: DataFrame, days: int = FAST_DAYS) -> DataFrame:
     return log.where(is_fast_redemption(days))
 
 
-def issued_coupons(log: DataFrame, first: date | None = None, last: date | None = None) -> DataFrame:
+def issued_coupons(
+    log: DataFrame, first: date | None = None, last: date | None = None
+) -> DataFrame:
     """Coupons with a day of receipt within the inclusive bounds, used or not."""
     return log.where(has_coupon() & dated("date_received", first, last))
 

@@ -21,24 +21,18 @@ from clipwise.operators.profiles import (
     window_profiles,
 )
 from clipwise.operators.skew import HotKeys, fill_cores, find_hot_keys, salted_join
-from clipwise.schemas import FEATURES, MERCHANT, PAIR, USER
+from clipwise.schemas import FEATURES
 from clipwise.splits import SCORING, TRAINING, VALIDATION, Split
 
 
-def attach_counts(rows: DataFrame, profiles: Profiles, hot: HotKeys | None = None) -> DataFrame:
+def attach_counts(rows: DataFrame, profiles: Profiles, hot: HotKeys) -> DataFrame:
     """Add the eleven count features, 0 without history, and what is ``known`` about each row.
 
     ``known`` is 'pair' if the user has dealt with this merchant. Otherwise it is 'both', 'user',
     'merchant' or 'neither', by who has a profile.
     """
-    lookups = [
-        (profiles.pairs, PAIR + profiles.also_by, PAIR_COUNTS),
-        (profiles.users, USER + profiles.also_by, USER_COUNTS),
-        (profiles.merchants, MERCHANT + profiles.also_by, MERCHANT_COUNTS),
-    ]
-    if hot is None:
-        hot, rows = find_hot_keys(rows, *(keys for _, keys, _ in lookups)), fill_cores(rows)
-    for table, keys, counts in lookups:
+    all_counts = (PAIR_COUNTS, USER_COUNTS, MERCHANT_COUNTS)
+    for (keys, table), counts in zip(profiles.keyed_tables().items(), all_counts, strict=True):
         rows = salted_join(rows, table.select(*keys, *counts), keys, "left", hot)
     pair, user, merchant = (F.col(name).isNotNull() for name in ("f1", "u1", "m1"))
     known = (
@@ -54,7 +48,8 @@ def attach_counts(rows: DataFrame, profiles: Profiles, hot: HotKeys | None = Non
 def attach_features(rows: DataFrame, profiles: Profiles, with_known: bool = False) -> DataFrame:
     """Add the 22 features to every row. Only counts are shuffled; ratios follow after the joins."""
     derived = pair_ratios() | offer_terms() | user_ratios() | merchant_ratios()
-    featured = attach_counts(rows, profiles).withColumns(derived)
+    hot = find_hot_keys(rows, *profiles.keyed_tables())
+    featured = attach_counts(fill_cores(rows), profiles, hot).withColumns(derived)
     return featured.select(*rows.columns, *FEATURES, *(["known"] if with_known else []))
 
 

@@ -18,6 +18,7 @@ from clipwise.functions.features import (
 )
 from clipwise.operators.events import COUNTS, add_up, daily_counts, event_counts, sample_window
 from clipwise.operators.ordering import so_far
+from clipwise.operators.tables import distinct_keys
 from clipwise.schemas import MERCHANT, MERCHANT_FEATURES, PAIR, PAIR_FEATURES, USER, USER_FEATURES
 from clipwise.session import run_together
 from clipwise.sources import folders
@@ -40,6 +41,23 @@ class Profiles:
     merchants: DataFrame
     also_by: tuple[str, ...] = ()
 
+    def keyed_tables(self) -> dict[tuple[str, ...], DataFrame]:
+        """The three tables by their key columns."""
+        tables = {PAIR: self.pairs, USER: self.users, MERCHANT: self.merchants}
+        return {keys + self.also_by: table for keys, table in tables.items()}
+
+    def narrowed_to(self, rows: DataFrame) -> "Profiles":
+        """Only the profiles that ``rows`` will look up.
+
+        When there are few rows, Spark filters the stored profiles by their keys during the scan,
+        where the outer join alone would shuffle them whole.
+        """
+        narrowed = (
+            table.join(distinct_keys(rows, keys), list(keys), "left_semi")
+            for keys, table in self.keyed_tables().items()
+        )
+        return Profiles(*narrowed, self.also_by)
+
     def save(self, folder: str) -> None:
         """Store the three tables in place of any earlier ones."""
         run_together(

@@ -9,7 +9,9 @@ from clipwise.functions.numbers import is_finite, ratio
 from clipwise.operators.skew import salted_join
 
 
-def minmax_scale(rows: DataFrame, source: str, target: str, groups: Sequence[str] = ()) -> DataFrame:
+def minmax_scale(
+    rows: DataFrame, source: str, target: str, groups: Sequence[str] = ()
+) -> DataFrame:
     """Add ``target``: ``source`` rescaled to [0, 1] by its group's range, 0 for a constant."""
     extremes = [F.min(source).alias("_lowest"), F.max(source).alias("_highest")]
     if groups:

@@ -112,5 +112,6 @@ def approx_frequent_keys(rows: DataFrame, columns: Sequence[str], share: float)
         merged.unpivot("n", list(columns), "key_name", "sketch")
         .select("n", "key_name", F.inline(F.expr(f"approx_top_k_estimate(sketch, {listed})")))
         .where(F.col("item").isNotNull() & (F.col("count") >= share * F.col("n")))
-        .select("key_name", F.col("item").alias("key_value"), F.col("count").alias("estimated_rows"))
+        .select("key_name", "item", "count")
+        .toDF("key_name", "key_value", "estimated_rows")
     )

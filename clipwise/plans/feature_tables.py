@@ -85,7 +85,9 @@ def features_at_receipt(spark: SparkSession, data_dir: str) -> DataFrame:
 def stacked_holdout_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both labelled tables stacked, with a random half of the rows marked for testing."""
     log = read_log_table(spark, data_dir)
-    tables = {"validation": features.validation_table(log), "training": features.training_table(log)}
+    tables = {
+        "validation": features.validation_table(log), "training": features.training_table(log)
+    }
     return holdout_split(stack_tables(tables, "source"))
 
 

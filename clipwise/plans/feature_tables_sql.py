@@ -14,7 +14,8 @@ FROM (
   SELECT discount_rate,
          CASE WHEN regexp_full_match(discount_rate, ' *{_NUMBER}:{_NUMBER} *')
               THEN 1 - try_cast(split_part(discount_rate, ':', 2) AS DOUBLE)
-                     / nullif(try_cast(split_part(discount_rate, ':', 1) AS DOUBLE), 0) END AS share,
+                     / nullif(try_cast(split_part(discount_rate, ':', 1) AS DOUBLE), 0)
+              END AS share,
          CASE WHEN regexp_full_match(discount_rate, ' *{_NUMBER} *')
               THEN try_cast(discount_rate AS DOUBLE) END AS rate
   FROM (SELECT discount_rate FROM coupon_log UNION SELECT discount_rate FROM candidates)

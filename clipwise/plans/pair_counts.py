@@ -9,6 +9,7 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from clipwise import schemas
 from clipwise.operators.events import add_up, event_counts
@@ -38,7 +39,10 @@ class PairCounts:
         version = self._table.next_version()
         if not version:
             raise FileNotFoundError(f"{self._folder} holds no counts to merge into")
-        merged = self._of_complete_versions("lines", LINE_POSITION)
+        # A resent line keeps its first day of delivery, so older records needn't be read.
+        earliest = lines.agg(F.min("delivered_on")).first()[0]
+        merged = self._of_complete_versions("lines", schemas.DELIVERED_LINES)
+        merged = merged.where(F.col("delivered_on") >= earliest)
         unseen = lines.distinct().join(merged, LINE_POSITION.names, "left_anti")
         taken = replace_table(parse_lines(unseen, LOG), self._path("lines", version))
         if taken.isEmpty():
@@ -60,7 +64,7 @@ class PairCounts:
     def _path(self, part: str, version: int) -> str:
         return child(self._folder, part, f"version={version}")
 
-    def _of_complete_versions(self, part: str, schema: schemas.StructType) -> DataFrame:
+    def _of_complete_versions(self, part: str, schema: StructType) -> DataFrame:
         paths = [self._path(part, version) for version in range(1, self._table.next_version())]
         if not paths:
             return small_table(self._spark, [], schema)

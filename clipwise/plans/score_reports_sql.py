@@ -60,8 +60,8 @@ FROM past_scores WHERE isfinite(score) WINDOW model AS (PARTITION BY model_name)
 
 TOP_USERS_PER_COUPON = """
 SELECT model_name, coupon_id,
-       (row_number() OVER (PARTITION BY model_name, coupon_id ORDER BY max(score) DESC, user_id))::INT
-         AS place,
+       (row_number() OVER (PARTITION BY model_name, coupon_id
+                           ORDER BY max(score) DESC, user_id))::INT AS place,
        user_id, max(score) AS best_score
 FROM past_scores WHERE coupon_id IS NOT NULL AND isfinite(score)
 GROUP BY model_name, coupon_id, user_id QUALIFY place <= 10"""

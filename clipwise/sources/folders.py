@@ -1,5 +1,7 @@
 """Folder operations on whatever file system a path names, through Spark's Hadoop client."""
 
+from contextlib import closing
+
 from pyspark.sql import SparkSession
 
 
@@ -28,12 +30,26 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in system.listStatus(location))
 
 
+def count_entries(spark: SparkSession, folder: str) -> int:
+    """How many files and folders lie directly in a folder; 0 if it doesn't exist."""
+    system, location = locate(spark, folder)
+    return len(system.listStatus(location)) if system.exists(location) else 0
+
+
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty marker file. It is there whole or not at all, on object stores too."""
     system, location = locate(spark, path)
     system.createNewFile(location)
 
 
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> str:
+    """Write a new small file and return its full address."""
+    system, location = locate(spark, path)
+    with closing(system.create(location, False)) as stream:
+        stream.write(content)
+    return system.makeQualified(location).toString()
+
+
 def fingerprint(spark: SparkSession, path: str) -> str:
     """Text that changes when files are added below ``path``, replaced or resized."""
     system, location = locate(spark, path)

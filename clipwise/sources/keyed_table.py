@@ -26,7 +26,7 @@ class KeyedTable:
 
     def next_version(self) -> int:
         """The number of complete versions."""
-        return len(folders.list_names(self.spark, folders.child(self.path, "_complete")))
+        return folders.count_entries(self.spark, folders.child(self.path, "_complete"))
 
     def read(self, only: DataFrame | None = None) -> DataFrame:
         """The current rows, or just those whose key occurs in ``only``."""

@@ -29,12 +29,14 @@ def read_arrivals(spark: SparkSession, inbox: str, schema: StructType) -> DataFr
     return reader.option("maxFileAge", "36500d").parquet(inbox, recursiveFileLookup=True)
 
 
-def start(writer: DataStreamWriter, checkpoint: str, every: str | None = None) -> StreamingQuery:
+def start(
+    spark: SparkSession, writer: DataStreamWriter, checkpoint: str, every: str | None = None
+) -> StreamingQuery:
     """Start or resume a query. It polls at the interval ``every``, or ends when it has caught up.
 
     State is kept in RocksDB unless the session says otherwise.
     """
-    conf = SparkSession.active().conf
+    conf = spark.conf
     trigger = {"processingTime": every} if every else {"availableNow": True}
     unset = [key for key in _STATE_DEFAULTS if conf.get(key, None) is None]
     try:

@@ -24,6 +24,7 @@ def load_arriving_lines(
     }
     return [
         start(
+            lines.sparkSession,
             rows.writeStream.format("parquet").option("path", child(output_dir, name)),
             child(output_dir, "checkpoints", name),
             every,
@@ -36,5 +37,5 @@ def read_loaded_lines(
     spark: SparkSession, output_dir: str, schema: StructType = schemas.LOG
 ) -> DataFrame:
     """The typed rows of all finished batches."""
-    stored = schemas.layout(schemas.LINE_POSITION, schemas.layout(delivered_on=schemas.DATE), schema)
-    return spark.read.schema(stored).parquet(child(output_dir, "rows"))
+    origin = schemas.layout(schemas.LINE_POSITION, delivered_on=schemas.DATE)
+    return spark.read.schema(schemas.layout(origin, schema)).parquet(child(output_dir, "rows"))

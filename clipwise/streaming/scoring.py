@@ -5,6 +5,7 @@ folder named after its number, which a batch that runs again after a stop simply
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
@@ -13,7 +14,7 @@ from clipwise.operators.features import attach_features
 from clipwise.operators.profiles import Profiles
 from clipwise.schemas import SUBMISSION
 from clipwise.session import small_table
-from clipwise.sources.folders import child, list_names
+from clipwise.sources.folders import child, count_entries
 from clipwise.sources.tables import replace_table
 from clipwise.streaming.arrivals import start
 
@@ -24,11 +25,10 @@ def enrich_arriving_candidates(
     """Append every candidate with its 22 features, looked up in stored profiles."""
 
     def append(batch: DataFrame, number: int) -> None:
-        featured = attach_features(batch, Profiles.load(batch.sparkSession, profile_dir))
-        replace_table(featured, _batch_folder(output_dir, number))
+        replace_table(_featured(batch, profile_dir), _batch_folder(output_dir, number))
 
     writer = candidates.writeStream.foreachBatch(append)
-    return [start(writer, child(output_dir, "checkpoint"), every)]
+    return [start(candidates.sparkSession, writer, child(output_dir, "checkpoint"), every)]
 
 
 def score_arriving_candidates(
@@ -40,26 +40,32 @@ def score_arriving_candidates(
 ) -> list[StreamingQuery]:
     """Append the submission rows that no earlier batch has written, scored by a saved model."""
     model = LinearModel.load(candidates.sparkSession, model_path)
+    key = F.struct("user_id", "coupon_id", "date_received")
 
     def append(batch: DataFrame, number: int) -> None:
-        spark = batch.sparkSession
-        scored = model.score(attach_features(batch, Profiles.load(spark, profile_dir)))
-        written = read_batches(spark, output_dir, SUBMISSION, before=number)
-        new_rows = scored.select(*SUBMISSION.names).distinct().subtract(written)
-        replace_table(new_rows, _batch_folder(output_dir, number))
+        scored = model.score(_featured(batch, profile_dir)).select(*SUBMISSION.names).distinct()
+        written = read_batches(batch.sparkSession, output_dir, SUBMISSION, before=number)
+        keys = batch.select(key.alias("key")).distinct()
+        met_again = written.join(keys, key == keys["key"], "left_semi")
+        replace_table(scored.subtract(met_again), _batch_folder(output_dir, number))
 
     writer = candidates.writeStream.foreachBatch(append)
-    return [start(writer, child(output_dir, "checkpoint"), every)]
+    return [start(candidates.sparkSession, writer, child(output_dir, "checkpoint"), every)]
 
 
 def read_batches(
     spark: SparkSession, output_dir: str, schema: StructType, before: int | None = None
 ) -> DataFrame:
     """The rows appended so far, or those of the batches ``before`` a given one."""
-    batches = len(list_names(spark, child(output_dir, "rows"))) if before is None else before
+    batches = count_entries(spark, child(output_dir, "rows")) if before is None else before
     if not batches:
         return small_table(spark, [], schema)
-    return spark.read.schema(schema).parquet(*(_batch_folder(output_dir, n) for n in range(batches)))
+    paths = (_batch_folder(output_dir, number) for number in range(batches))
+    return spark.read.schema(schema).parquet(*paths)
+
+
+def _featured(batch: DataFrame, profile_dir: str) -> DataFrame:
+    return attach_features(batch, Profiles.load(batch.sparkSession, profile_dir).narrowed_to(batch))
 
 
 def _batch_folder(output_dir: str, number: int) -> str:

@@ -41,7 +41,7 @@ class RunningTotals:
                 changed.write.format("noop").mode("overwrite").save()
 
         writer = self.aggregate(arrivals).writeStream.outputMode("update").foreachBatch(upsert)
-        return [start(writer, child(output_dir, "checkpoint"), every)]
+        return [start(arrivals.sparkSession, writer, child(output_dir, "checkpoint"), every)]
 
     def read(self, spark: SparkSession, output_dir: str) -> DataFrame:
         """The totals as of the last finished batch."""

@@ -51,8 +51,10 @@ MALFORMED_LINES = {
 }
 BLANK_LINES = [None, "", "\r"]
 FEATURE_TEXTS = [
-    "user_id,label,a,day_gap_after,b c\n1,0,1.5,3,-2e3\n1,0,1.5,3,-2e3\n\n2,1,inf,,nan\n3,1,1e999,,+.5",
-    "label,,user_id,客流.avg\r\n1,7,5,n/a\r\n\r\nlabel,,user_id,客流.avg\r\n2,7,5,1\r\n1,7\r\n0,1d,5, 1\r\n",
+    "user_id,label,a,day_gap_after,b c\n"
+    "1,0,1.5,3,-2e3\n1,0,1.5,3,-2e3\n\n2,1,inf,,nan\n3,1,1e999,,+.5",
+    "label,,user_id,客流.avg\r\n1,7,5,n/a\r\n\r\n"
+    "label,,user_id,客流.avg\r\n2,7,5,1\r\n1,7\r\n0,1d,5, 1\r\n",
     None,
     "",
     "user_id,label,a",
@@ -90,7 +92,9 @@ def log_rows(random: Random, count: int) -> list[tuple]:
 def write_tables(folder: Path, empty: bool = False) -> str:
     """Write a data folder of awkward tables, or of tables without rows."""
     random = Random(7)
-    strangers = [(user, merchant, None, None, None, None) for user in (1, -9) for merchant in (1, -9)]
+    strangers = [
+        (user, merchant, None, None, None, None) for user in (1, -9) for merchant in (1, -9)
+    ]
     texts = [*GOOD_LINES, *MALFORMED_LINES, *BLANK_LINES]
     files = [texts, GOOD_LINES * 2, BLANK_LINES, texts[::-1]]
     shortened = [[text and text.rpartition(",")[0] for text in lines] for lines in files]

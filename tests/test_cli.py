@@ -22,7 +22,9 @@ def run(spark):
 def test_from_csv_files_to_a_submission(spark, run, small_dir, tmp_path):
     log, candidates, features, out = (str(tmp_path / name) for name in "abcd")
     csv_files.write_headerless(read_log_table(spark, small_dir), log, schemas.LOG)
-    csv_files.write_headerless(read_candidate_table(spark, small_dir), candidates, schemas.CANDIDATES)
+    csv_files.write_headerless(
+        read_candidate_table(spark, small_dir), candidates, schemas.CANDIDATES
+    )
     later = "2016-02-02,2016-05-02,2016-05-16,2016-06-16"
     run("build-features", log, candidates, features, "--validation", later)
     run("submit", features, out)

@@ -36,12 +36,16 @@ def text_of(folder):
 def test_any_log_survives_a_round_trip(spark, tmp_path_factory, rows):
     path, log = str(tmp_path_factory.mktemp("log")), small_table(spark, rows, schemas.LOG)
     csv_files.write_headerless(log, path, schemas.LOG)
-    assert_same_rows(csv_files.read_coupon_log(spark, path, multiline=True).toArrow(), log.toArrow())
+    assert_same_rows(
+        csv_files.read_coupon_log(spark, path, multiline=True).toArrow(), log.toArrow()
+    )
 
 
 @pytest.mark.parametrize("multiline", [False, True])
 def test_foreign_files_may_have_bare_empty_text_and_carriage_returns(spark, tmp_path, multiline):
-    (tmp_path / "log.csv").write_bytes(b"1,2,3,,4,20160101,null\r\n1,2,null,null,null,null,20160102\r\n")
+    (tmp_path / "log.csv").write_bytes(
+        b"1,2,3,,4,20160101,null\r\n1,2,null,null,null,null,20160102\r\n"
+    )
     rows = csv_files.read_coupon_log(spark, str(tmp_path), multiline).collect()
     assert [row.discount_rate for row in rows] == ["", None]
 
@@ -76,10 +80,13 @@ def test_feature_files_have_a_fixed_layout_and_replace_a_stopped_run(spark, tmp_
         csv_files.read_feature_table(spark, str(out), "training")
     for _ in range(2):
         prepare_features(spark, str(tmp_path / "log"), str(tmp_path / "candidates"), str(out))
-        widths = {n: [line.count(",") + 1 for line in text_of(out / n)] for n in csv_files.FEATURE_FILES}
+        widths = {
+            n: [line.count(",") + 1 for line in text_of(out / n)] for n in csv_files.FEATURE_FILES
+        }
         assert widths == {"training": [30] * 9, "validation": [30] * 10, "scoring": [28] * 5}
     assert (
-        "2,10,null,null,3,null,20160401,0,0,0.0,0,0.0,1,1,0,3,0.91,0,0,0.0,1,100.0,0,0.0,2,2,4,0.5,0.5,0"
+        "2,10,null,null,3,null,20160401,"
+        "0,0,0.0,0,0.0,1,1,0,3,0.91,0,0,0.0,1,100.0,0,0.0,2,2,4,0.5,0.5,0"
     ) in text_of(out / "training")
 
 

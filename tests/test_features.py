@@ -83,7 +83,9 @@ def test_training_table(log):
 def test_validation_table_counts_only_its_own_window(log):
     rows = features.validation_table(log).collect()
     assert len(rows) == 10
-    assert values([row for row in rows if row.label], "user_id", "merchant_id") == [(2, 20), (3, 10)]
+    assert values([row for row in rows if row.label], "user_id", "merchant_id") == [
+        (2, 20), (3, 10)
+    ]
     assert (1, 10, 3, 1, 0) in values(rows, "user_id", "merchant_id", "f1", "f2", "f4")
 
 
@@ -102,7 +104,9 @@ def test_warm_and_cold_divide_the_candidates(log, new_coupons):
     profiles = window_profiles(log)
     assert candidates.warm_candidates(new_coupons, profiles).count() == 2
     cold = candidates.cold_candidates(new_coupons, profiles).collect()
-    assert values(cold, "coupon_id", "known") == [(101, "merchant"), (300, "user"), (990, "neither")]
+    assert values(cold, "coupon_id", "known") == [
+        (101, "merchant"), (300, "user"), (990, "neither")
+    ]
 
 
 def test_features_at_receipt_never_see_the_same_day(log):

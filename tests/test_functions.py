@@ -57,9 +57,13 @@ def test_every_threshold_discount_rounds_its_exact_binary_value(spark):
 
 
 def test_rounding_on_both_sides_of_every_midpoint(spark):
-    midpoints = [(k + 0.5) / 100 for base in (0, 10**6, 10**12) for k in range(base - 300, base + 300)]
+    midpoints = [
+        (k + 0.5) / 100 for base in (0, 10**6, 10**12) for k in range(base - 300, base + 300)
+    ]
     values = [math.nextafter(m, m + way) for m in midpoints for way in (-1, 0, 1)]
-    assert evaluate(spark, round_to_hundredths, values, DOUBLE) == list(map(exactly_rounded, values))
+    assert evaluate(spark, round_to_hundredths, values, DOUBLE) == list(
+        map(exactly_rounded, values)
+    )
 
 
 def test_only_real_days_are_parsed(spark):
@@ -76,7 +80,9 @@ def test_gaps_and_extremes(spark):
 
 
 def test_splits_shift_as_a_whole_and_reject_disorder():
-    assert TRAINING.shifted(1) == Split(None, date(2016, 4, 2), date(2016, 4, 16), date(2016, 5, 16))
+    assert TRAINING.shifted(1) == Split(
+        None, date(2016, 4, 2), date(2016, 4, 16), date(2016, 5, 16)
+    )
     assert VALIDATION.shifted(-31).start == date(2016, 1, 1)
     with pytest.raises(ValueError, match="backwards"):
         Split(None, date(2016, 5, 1), date(2016, 4, 15), date(2016, 5, 15))

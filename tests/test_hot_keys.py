@@ -85,7 +85,9 @@ def test_ranges_follow_the_values_however_they_are_spread(spark):
 
 @pytest.mark.parametrize("descending", [False, True])
 def test_running_totals_cross_ranges_and_keep_a_null_group(spark, descending):
-    rows = spark.range(3000).selectExpr("nullif(id % 3, 0) g", "double(id % 500 - 250) value", "id n")
+    rows = spark.range(3000).selectExpr(
+        "nullif(id % 3, 0) g", "double(id % 500 - 250) value", "id n"
+    )
     rows.createOrReplaceTempView("amounts")
     expected = spark.sql(
         f"""SELECT *, sum(n) OVER (PARTITION BY g) total_n,
@@ -107,7 +109,9 @@ def test_holdout_share_holds_despite_copies_and_layout(skewed, share):
     split = holdout_split(skewed, share).toArrow()
     assert split["side"].to_pylist().count("test") / ROWS == pytest.approx(share, abs=0.006)
     assert_same_rows(split, holdout_split(skewed.repartition(5), share).toArrow())
-    assert holdout_split(skewed, share, seed=1).subtract(holdout_split(skewed, share)).count() > 9000
+    assert holdout_split(skewed, share, seed=1).subtract(
+        holdout_split(skewed, share)
+    ).count() > 9000
 
 
 def test_stacked_holdout_halves_both_tables(spark, small_dir):

@@ -71,7 +71,9 @@ def run_with_crashes(spark, table, schema, folder, job):
 
 def test_streamed_lines_are_loaded_and_quarantined_once(spark, awkward_dir, tmp_path):
     lines = duck(awkward_dir, "FROM log_lines")
-    out = run_with_crashes(spark, lines, schemas.DELIVERED_LINES, tmp_path, loading.load_arriving_lines)
+    out = run_with_crashes(
+        spark, lines, schemas.DELIVERED_LINES, tmp_path, loading.load_arriving_lines
+    )
     rows = loading.read_loaded_lines(spark, out).toArrow()
     assert_same_rows(rows, duck(awkward_dir, ingestion_sql.DELIVERED_LOG_ROWS))
     quarantine = spark.read.parquet(f"{out}/quarantine").toArrow()
@@ -88,7 +90,9 @@ def test_streamed_lines_are_loaded_and_quarantined_once(spark, awkward_dir, tmp_
     ids=["users", "merchants", "models"],
 )
 def test_streamed_totals_count_every_row_once(spark, awkward_dir, tmp_path, job, table, definition):
-    out = run_with_crashes(spark, duck(awkward_dir, f"FROM {table}"), job.schema, tmp_path, job.maintain)
+    out = run_with_crashes(
+        spark, duck(awkward_dir, f"FROM {table}"), job.schema, tmp_path, job.maintain
+    )
     assert_same_rows(job.read(spark, out).toArrow(), duck(awkward_dir, definition))
     assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
 

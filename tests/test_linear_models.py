@@ -100,7 +100,9 @@ def test_a_saved_model_is_the_same_model(spark, tmp_path):
 
 
 def test_no_nearby_weights_have_a_clearly_lower_hinge_loss(spark, small_dir):
-    rows = spark.createDataFrame(duck(small_dir, TRAINING_TABLE)).withColumn("label", redemption_label())
+    rows = spark.createDataFrame(duck(small_dir, TRAINING_TABLE)).withColumn(
+        "label", redemption_label()
+    )
     table, model = rows.toArrow(), linear.fit_svm(rows)
     x, signs = matrix(table), 2 * np.asarray(table["label"]) - 1
 
@@ -109,7 +111,9 @@ def test_no_nearby_weights_have_a_clearly_lower_hinge_loss(spark, small_dir):
 
     weights = np.append(model.weights, model.intercept)
     assert model.objective == pytest.approx(value(weights))
-    assert model.objective < min(value(k * brute_force.logistic(x, table["label"])) for k in (0.5, 1))
+    assert model.objective < min(
+        value(k * brute_force.logistic(x, table["label"])) for k in (0.5, 1)
+    )
     for length in (1e-4, 1e-2, 1, -1e-4, -1e-2, -1):
         for direction in (*np.eye(len(weights)), weights):
             assert value(weights + length * direction) > model.objective * (1 - 1e-3)

@@ -45,7 +45,9 @@ def test_estimated_auc_is_close(spark, request, folder):
     assert_same_rows(estimate, duck(data_dir, score_reports_sql.ROC_AUC), tolerance=0.0007)
 
 
-@pytest.mark.parametrize("shape", [np.round, np.exp, lambda x: np.maximum(x, 1), lambda x: x * 1e-9])
+@pytest.mark.parametrize(
+    "shape", [np.round, np.exp, lambda x: np.maximum(x, 1), lambda x: x * 1e-9]
+)
 def test_estimated_auc_is_close_for_rare_positives_and_any_shape(spark, shape):
     random = np.random.default_rng(0)
     labels = (random.random(200_000) < 0.01).astype(np.int32)

@@ -34,11 +34,15 @@ def test_a_cluster_must_name_a_shared_folder():
 def test_upserts_replace_and_insert_across_a_snapshot(spark, tmp_path):
     table, expected = KeyedTable(spark, str(tmp_path), ["id"]), {}
     for version in range(18):
-        assert table.upsert(spark.range(version, version + 2).withColumn("v", F.lit(version)), version)
+        assert table.upsert(
+            spark.range(version, version + 2).withColumn("v", F.lit(version)), version
+        )
         expected |= {version: version, version + 1: version}
     assert dict(table.read().collect()) == expected
     assert dict(table.read(only=spark.range(2)).collect()) == {0: 0, 1: 1}
-    assert {Path(file).parent.name for file in table.read().inputFiles()} == {"version=16", "version=17"}
+    assert {Path(file).parent.name for file in table.read().inputFiles()} == {
+        "version=16", "version=17"
+    }
 
 
 def test_a_failed_or_repeated_upsert_changes_nothing(spark, tmp_path):
@@ -102,15 +106,21 @@ def test_a_split_opens_only_its_own_months(spark, awkward_dir, tmp_path, caplog)
 
 def test_only_the_shifts_asked_for_are_replaced(spark, awkward_dir, tmp_path):
     log = read_log_table(spark, awkward_dir)
-    sizes = dict(write_shifted_tables(log, str(tmp_path), [0, 7]).groupBy("shift_days").count().collect())
+    sizes = dict(
+        write_shifted_tables(log, str(tmp_path), [0, 7]).groupBy("shift_days").count().collect()
+    )
     assert write_shifted_tables(log.limit(0), str(tmp_path), [7]).isEmpty()
-    assert spark.read.parquet(str(tmp_path)).groupBy("shift_days").count().collect() == [(0, sizes[0])]
+    assert spark.read.parquet(str(tmp_path)).groupBy("shift_days").count().collect() == [
+        (0, sizes[0])
+    ]
 
 
 def test_sql_leaves_the_views_of_the_session_alone(spark):
     spark.range(7).createOrReplaceTempView("numbers")
     tables = {"numbers": spark.range(3), "others": spark.range(9)}
-    answer = run_sql(spark, "FROM numbers JOIN others USING (id) |> WHERE id > :n", tables, {"n": 0})
+    answer = run_sql(
+        spark, "FROM numbers JOIN others USING (id) |> WHERE id > :n", tables, {"n": 0}
+    )
     assert sorted(row.id for row in answer.collect()) == [1, 2]
     assert spark.table("numbers").count() == 7
     assert not spark.catalog.tableExists("others")

@@ -65,7 +65,9 @@ def test_ridge_submission_is_fitted_on_both_tables_and_keeps_repeats(spark, awkw
 def test_forest_submission_covers_every_candidate(spark, small_dir):
     found = submissions.random_forest_submission(spark, small_dir)
     expected = duck(small_dir, f"SELECT DISTINCT {KEY} FROM candidates")
-    assert_same_rows(found.where("score BETWEEN 0 AND 1").drop("score").distinct().toArrow(), expected)
+    assert_same_rows(
+        found.where("score BETWEEN 0 AND 1").drop("score").distinct().toArrow(), expected
+    )
 
 
 def test_validation_report(spark, small_dir):
@@ -83,7 +85,9 @@ def test_validation_report(spark, small_dir):
 def delivered_submission(small_dir, tmp_path_factory) -> pa.Table:
     folder = tmp_path_factory.mktemp("loaded")
     for name, sql in (("coupon_log", LOADED_LOG_LINES), ("candidates", LOADED_CANDIDATE_LINES)):
-        pq.write_table(duck(small_dir, sql).drop(["file_id", "line_no"]), folder / f"{name}.parquet")
+        pq.write_table(
+            duck(small_dir, sql).drop(["file_id", "line_no"]), folder / f"{name}.parquet"
+        )
     return duck(str(folder), logistic_sql(str(folder)))
 
 
