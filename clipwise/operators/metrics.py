@@ -6,7 +6,7 @@ The ranking measures work on *tallies*: rows with a ``score`` and the number of
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clipwise.functions.numbers import CLASS_THRESHOLD, is_finite, threshold_label
@@ -50,21 +50,10 @@ def grouped_auc(tallies: DataFrame, groups: Sequence[str] = ()) -> DataFrame:
     The AUC is the share of positive-negative pairs that the positive wins, ties counting half.
     Pairs are counted, never formed: first inside each range of scores, then between ranges.
     """
-    positives, negatives = F.col("positives").cast("double"), F.col("negatives")
-    sums = [F.sum(name).alias(name) for name in (*_LABELS, "wins")]
-    in_range = F.sum(negatives).over(so_far([*groups, RANGE], "score")) - negatives / 2
-    in_lower_ranges = F.sum(negatives).over(so_far(groups, RANGE)) - negatives
-    return (
-        value_ranges(tallies, "score")
-        .transform(add_tallies(tallies, [*groups, "score"]))
-        .withColumn("wins", positives * in_range)
-        .groupBy(*groups, RANGE)
-        .agg(*sums)
-        .withColumn("wins", F.col("wins") + positives * in_lower_ranges)
-        .groupBy(*groups)
-        .agg(*sums)
-        .select(*groups, *_LABELS, F.try_divide("wins", positives * negatives).alias("auc"))
-    )
+    points = value_ranges(tallies, "score").transform(add_tallies(tallies, [*groups, "score"]))
+    ranges = _add_wins(points.withColumn("wins", _pairs() / 2), [*groups, RANGE], "score")
+    auc = F.try_divide("wins", _pairs()).alias("auc")
+    return _add_wins(ranges, groups, RANGE).select(*groups, *_LABELS, auc)
 
 
 def mean_grouped_auc(
@@ -121,3 +110,17 @@ def outcome_counts(
         F.count_if(~flagged & ~right).alias("false_negatives"),
         F.avg(right.cast("int")).alias("accuracy"),
     )
+
+
+def _pairs() -> Column:
+    return F.col("positives").cast("double") * F.col("negatives")
+
+
+def _add_wins(parts: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
+    """Merge each key's parts, whose positives also beat all negatives of the earlier parts."""
+    beaten = F.sum("negatives").over(so_far(keys, order)) - F.col("negatives")
+    return (
+        parts.withColumn("wins", F.col("wins") + F.col("positives").cast("double") * beaten)
+        .groupBy(*keys)
+        .agg(*(F.sum(name).alias(name) for name in (*_LABELS, "wins")))
+    )

@@ -19,12 +19,16 @@ from clipwise.sources.scratch import materialize
 
 RANGE = "_range"
 _PART = "_part"
+_PROBE_SHARE = 0.05
 
 
 def value_ranges(rows: DataFrame, column: str) -> Bucketizer:
-    """A transformer that adds ``RANGE``: ascending ranges of a column with similar row counts."""
-    slices = slice_count(rows.sparkSession)
-    cuts = rows.approxQuantile(column, [i / slices for i in range(1, slices)], 0.25 / slices)
+    """A transformer that adds ``RANGE``: ascending ranges of a column with similar row counts.
+
+    As in Spark's range partitioner, the cuts are estimated; they only steer where rows are sent.
+    """
+    slices, probe = slice_count(rows.sparkSession), rows.select(column).sample(_PROBE_SHARE, seed=0)
+    cuts = probe.approxQuantile(column, [i / slices for i in range(1, slices)], 0.25 / slices)
     inner = sorted({0.0, *filter(math.isfinite, cuts)})
     return Bucketizer(splits=[-math.inf, *inner, math.inf], inputCol=column, outputCol=RANGE)
 

@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clipwise.operators.tables import column, other_columns
+from clipwise.operators.tables import other_columns, quoted
 from clipwise.session import slice_count
 
 # Per set of key columns: the hash of each hot key, and into how many pieces it is split.
@@ -86,11 +86,13 @@ def salted_join(
         raise ValueError(f"a {how} join would return the repeated lookup rows")
     pieces_by_key = (hot or find_hot_keys(rows, keys))[tuple(keys)]
     added = [] if how in ("left_semi", "left_anti") else other_columns(lookup, keys)
-    result = [column(name) for name in (*rows.columns, *added)]
+    result = [quoted(name) for name in (*rows.columns, *added)]
     if not pieces_by_key:
-        return rows.join(lookup, list(keys), how).select(*result)
+        return rows.join(lookup, list(keys), how).selectExpr(*result)
     entries = ", ".join(f"{key}L, {count}" for key, count in pieces_by_key.items())
-    pieces = F.coalesce(F.try_element_at(F.expr(f"map({entries})"), F.xxhash64(*keys)), F.lit(1))
+    # Equal keys hash alike only in the same type.
+    key_hash = F.xxhash64(*(F.col(key).try_cast(rows.schema[key].dataType) for key in keys))
+    pieces = F.coalesce(F.try_element_at(F.expr(f"map({entries})"), key_hash), F.lit(1))
     salted = rows.withColumn("_salt", F.pmod(scatter(), pieces).cast("int"))
     repeated = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), pieces - 1)))
-    return salted.join(repeated, [*keys, "_salt"], how).select(*result)
+    return salted.join(repeated, [*keys, "_salt"], how).selectExpr(*result)

@@ -11,9 +11,14 @@ from clipwise.functions.numbers import finite_or_zero
 _COPIES_PER_RUN = 10_000
 
 
+def quoted(name: str) -> str:
+    """A column name as SQL text."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 def column(name: str) -> Column:
     """The column of exactly this name, even if it holds dots or backticks."""
-    return F.col("`" + name.replace("`", "``") + "`")
+    return F.col(quoted(name))
 
 
 def other_columns(rows: DataFrame, excluded: Collection[str]) -> list[str]:

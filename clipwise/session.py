@@ -14,10 +14,13 @@ T = TypeVar("T")
 
 _SETTINGS = {
     "spark.ui.enabled": "false",
-    "spark.sql.session.timeZone": "UTC",
-    # Recording a Python call site for every Column triples the time to build a wide plan.
+    # Recording a Python call site for every Column slows the building of wide plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
+_SQL_DEFAULTS = {
+    # Lookups have one row per key, so hashing them beats sorting whenever they measure small.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+}
 _MAX_SLICES = 16_384
 _MAX_CONCURRENT_JOBS = 8
 
@@ -27,7 +30,10 @@ def build_session(
 ) -> SparkSession:
     """Start a session. Without ``master``, sizing is left to spark-submit and the cluster."""
     builder = SparkSession.builder.appName("clipwise").config(map=_SETTINGS | (settings or {}))
-    return (builder.master(master) if master else builder).getOrCreate()
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    for key, value in _SQL_DEFAULTS.items():
+        spark.conf.set(key, spark.conf.get(key, value))
+    return spark
 
 
 def slice_count(spark: SparkSession) -> int:

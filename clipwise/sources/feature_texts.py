@@ -20,8 +20,9 @@ def data_lines(files: DataFrame, large_file_bytes: int = LARGE_FILE_BYTES) -> Da
     Lines of large files are dealt over all tasks before they are parsed; the others stay put.
     """
     is_large = F.octet_length("csv_text") > large_file_bytes
+    cores = files.sparkSession.sparkContext.defaultParallelism
     lines = _numbered_lines(files.where(~is_large)).unionByName(
-        _numbered_lines(files.where(is_large)).repartition(*schemas.LINE_POSITION.names)
+        _numbered_lines(files.where(is_large)).repartition(cores, *schemas.LINE_POSITION.names)
     )
     reason = (
         F.when(F.size("fields") != F.size("header"), "wrong number of fields")

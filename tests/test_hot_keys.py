@@ -47,6 +47,11 @@ def test_salting_changes_no_result(spark, skewed, no_broadcast, how, lowest_key)
     assert_same_rows(salted_join(skewed, lookup, ["key"], how).toArrow(), expected.toArrow())
 
 
+def test_salted_keys_match_across_integer_types(spark, skewed):
+    lookup = spark.range(-1, 5000).selectExpr("int(id) AS key")
+    assert salted_join(skewed, lookup, ["key"], "left_anti").isEmpty()
+
+
 def test_salting_spreads_copies_over_tasks(spark, skewed, no_broadcast, fixed_partitions):
     lookup = spark.range(-1, 5000).selectExpr("id AS key", "id AS found")
     hot = find_hot_keys(skewed, ["key"], ["payload", "key"])
