@@ -82,4 +82,4 @@ def _unpack(width: int, starts: list[float], number: int, parts: Iterator[Row])
         bins = np.frombuffer(b"".join(part.bins for part in parts), np.uint8).reshape(-1, width)
         counts = np.frombuffer(b"".join(part.counts for part in parts), np.int64)
         counts = counts.reshape(len(bins), -1, 2).transpose(1, 2, 0).copy()
-        yield number, bins, counts, np.outer(starts, np.ones(len(bins)))
+        yield Block(number, bins, counts, np.outer(starts, np.ones(len(bins))))

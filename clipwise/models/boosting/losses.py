@@ -8,63 +8,30 @@ import math
 
 import numpy as np
 
-from clipwise.models.boosting.settings import EXPONENTIAL, LOG_LOSS, PAIRWISE, SQUARED_ERROR
+from clipwise.models.boosting.settings import EXPONENTIAL, LOG_LOSS, SQUARED_ERROR
 
 _LARGEST_POWER = 300
 
 
 def starting_margin(loss: str, positives: int, negatives: int) -> float:
-    """The best constant for these label counts."""
+    """The best constant under log loss and squared error; the other losses start from 0."""
     if loss == LOG_LOSS:
         return math.log(max(positives, 0.5) / max(negatives, 0.5))
     return positives / max(positives + negatives, 1) if loss == SQUARED_ERROR else 0.0
 
 
-def derivatives(loss: str, margin: np.ndarray, counts: np.ndarray, seed: list[int]) -> np.ndarray:
-    """The derivative of the loss at each row's margin. ``counts`` holds positives, negatives."""
+def derivatives(loss: str, margin: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """The derivative of a per-row loss at each margin. ``counts`` holds positives, negatives."""
     positives, negatives = counts
-    if loss == PAIRWISE:
-        return _pairwise(margin, positives, negatives, np.random.default_rng(seed))
     if loss == EXPONENTIAL:
         return (1j - 1) * positives * _exp(-margin) + (1j + 1) * negatives * _exp(margin)
     rows = positives + negatives
-    expected = margin if loss == SQUARED_ERROR else _sigmoid(margin)
+    expected = margin if loss == SQUARED_ERROR else 1 / (1 + _exp(-margin))
     result = np.empty(len(margin), complex)
     result.real = rows * expected - positives
     result.imag = rows if loss == SQUARED_ERROR else rows * expected * (1 - expected)
     return result
 
 
-def thin(counts: np.ndarray, share: float, random: np.random.Generator) -> np.ndarray:
-    """Keep each counted row with probability ``share``."""
-    return counts if share == 1 else random.binomial(counts, share)
-
-
 def _exp(power: np.ndarray) -> np.ndarray:
     return np.exp(np.minimum(power, _LARGEST_POWER))
-
-
-def _sigmoid(margin: np.ndarray) -> np.ndarray:
-    return 1 / (1 + _exp(-margin))
-
-
-def _pairwise(
-    margin: np.ndarray, positives: np.ndarray, negatives: np.ndarray, random: np.random.Generator
-) -> np.ndarray:
-    """The logistic loss of a positive scoring below a negative (Burges et al. 2005).
-
-    For every tree, each row meets a fresh random row of the other label. Blocks are random parts
-    of the table, so this estimates the loss over all pairs without bias and in linear time.
-    """
-    result = np.zeros(len(margin), complex)
-    ups, downs = np.flatnonzero(positives), np.flatnonzero(negatives)
-    if not (len(ups) and len(downs)):
-        return result
-    upper = np.append(ups, random.choice(len(margin), len(downs), p=positives / positives.sum()))
-    lower = np.append(random.choice(len(margin), len(ups), p=negatives / negatives.sum()), downs)
-    pairs = np.append(positives[ups], negatives[downs])
-    wrong = _sigmoid(margin[lower] - margin[upper])
-    push, bend = pairs * wrong, 2j * pairs * wrong * (1 - wrong)
-    np.add.at(result, upper, bend - push)
-    np.add.at(result, lower, bend + push)
-    return result

@@ -1,78 +1,109 @@
 """What one task does in each pass of boosting.
 
-A block is a tuple of its number, its rows' bins, their label counts by fold, and their margins
-under every model. Random draws are seeded by tree and block, so a task that runs again after the
-loss of an executor repeats them exactly.
+Random draws are seeded by tree and block, so a task that runs again after the loss of an executor
+repeats them exactly.
 """
 
 from collections.abc import Iterable, Iterator, Mapping, Sequence
+from dataclasses import dataclass
 from functools import cache
+from typing import NamedTuple
 
 import numpy as np
-from numpy.random import default_rng
 
 from clipwise.models.boosting.binning import Binning
-from clipwise.models.boosting.losses import derivatives, thin
-from clipwise.models.boosting.nodes import decide, find_slots, grow_branch, leaf_values
+from clipwise.models.boosting.losses import derivatives
+from clipwise.models.boosting.nodes import ROOT, decide, find_slots, grow_branch, leaf_values
+from clipwise.models.boosting.pairs import pair_derivatives, score_histogram
 from clipwise.models.boosting.settings import Settings
 
-Block = tuple[int, np.ndarray, np.ndarray, np.ndarray]
+NodeKey = tuple[int, int]
 # Per model: the part of its tree that is decided, and the nodes that a pass works on.
 Frontier = Mapping[int, tuple[np.ndarray, np.ndarray]]
+_ROW_STREAM = 2
 
-_ROW_STREAM, _PAIR_STREAM = 2, 3
 
+class Block(NamedTuple):
+    """Distinct rows: their bins, their label counts by fold and their margins under every model."""
 
+    number: int
+    bins: np.ndarray
+    counts: np.ndarray
+    margins: np.ndarray
+
+
+class NodeSums(NamedTuple):
+    """How many rows reach a node, their histogram and, at a ranker's root, that of its scores."""
+
+    rows: int
+    histogram: np.ndarray
+    scores: np.ndarray
+
+    def plus(self, other: "NodeSums") -> "NodeSums":
+        """The sums over the rows of both."""
+        return NodeSums(*(mine + theirs for mine, theirs in zip(self, other, strict=True)))
+
+
+class Decision(NamedTuple):
+    """One decided node of a model's tree, with the row count and scores of its sums."""
+
+    model: int
+    decided: np.ndarray
+    rows: int
+    scores: np.ndarray
+
+
+@dataclass(frozen=True, eq=False)
 class TreeStep:
     """The growing of tree ``number`` of every model.
 
-    ``pending`` lists the finished (model, tree) pairs that the blocks' margins don't include yet.
+    ``pending`` lists the finished (model, tree) pairs that the blocks' margins don't include yet,
+    and ``rivals`` holds the table of pair derivatives of each ranker.
     """
 
-    def __init__(
-        self,
-        binning: Binning,
-        settings: Sequence[Settings],
-        number: int,
-        pending: Sequence[tuple[int, np.ndarray]],
-    ) -> None:
-        self.binning, self.settings, self.number = binning, settings, number
-        self.pending = tuple(pending)
+    binning: Binning
+    settings: Sequence[Settings]
+    number: int
+    pending: Sequence[tuple[int, np.ndarray]]
+    rivals: Mapping[int, np.ndarray]
 
     def catch_up(self, block: Block) -> Block:
         """The block with the pending trees added to its margins."""
-        if not self.pending:
-            return block
-        number, bins, counts, margins = block
-        margins = margins.copy()
+        margins = block.margins.copy() if self.pending else block.margins
         for model, tree in self.pending:
-            margins[model] += leaf_values(self.binning, tree, bins)
-        return number, bins, counts, margins
+            margins[model] += leaf_values(self.binning, tree, block.bins)
+        return block._replace(margins=margins)
 
-    def histograms(self, frontier: Frontier, block: Block) -> Iterator[tuple]:
-        """Per (model, node): how many of the block's rows reach it, and their histogram."""
-        for model, nodes, bins, slopes, slots in self._reaching(frontier, block):
+    def sum_nodes(self, frontier: Frontier, block: Block) -> Iterator[tuple[NodeKey, NodeSums]]:
+        """Per (model, node): the sums over the block's rows that reach it."""
+        block = self.catch_up(block)
+        for model, nodes, bins, slopes, slots in self._drawn(frontier, block):
             sizes = np.bincount(slots, minlength=len(nodes))
-            sums = self.binning.histograms(bins, slopes, slots, len(nodes) + 1)
+            histograms = self.binning.histograms(bins, slopes, slots, len(nodes) + 1)
+            scores = np.zeros(0)
+            if model in self.rivals and nodes[0] == ROOT:
+                seen = seen_counts(block.counts, self.settings[model].held_out_fold)
+                scores = score_histogram(block.margins[model], seen)
             for slot, node in enumerate(nodes.tolist()):
-                yield (model, node), (int(sizes[slot]), sums[slot])
+                yield (model, node), NodeSums(int(sizes[slot]), histograms[slot], scores)
 
-    def decide_node(self, entry: tuple) -> tuple[int, int, np.ndarray]:
-        """Decide one node from its summed histogram."""
-        (model, node), (size, sums) = entry
+    def decide_node(self, entry: tuple[NodeKey, NodeSums]) -> Decision:
+        """Decide one node from its sums over all blocks."""
+        (model, node), sums = entry
         settings, nodes = self.settings[model], np.array([node])
-        return model, size, decide(self.binning, settings, self.number, nodes, sums[None])
+        decided = decide(self.binning, settings, self.number, nodes, sums.histogram[None])
+        return Decision(model, decided, sums.rows, sums.scores)
 
-    def rows_by_node(self, frontier: Frontier, block: Block) -> Iterator[tuple]:
+    def rows_by_node(self, frontier: Frontier, block: Block) -> Iterator[tuple[NodeKey, tuple]]:
         """Per (model, node): the bins and derivatives of the block's rows that reach it."""
-        for model, nodes, bins, slopes, slots in self._reaching(frontier, block):
+        for model, nodes, bins, slopes, slots in self._drawn(frontier, self.catch_up(block)):
             ends = np.bincount(slots, minlength=len(nodes) + 1).cumsum()
             *groups, _ = np.split(slots.astype(np.uint16).argsort(kind="stable"), ends[:-1])
             for node, rows in zip(nodes.tolist(), groups, strict=True):
                 if len(rows):
-                    yield (model, node), (block[0], bins.take(rows, axis=0), slopes.take(rows))
+                    yield (model, node), (block.number, bins.take(rows, axis=0), slopes.take(rows))
 
-    def finish_branch(self, entry: tuple[tuple[int, int], Iterable]) -> tuple[int, np.ndarray]:
+    def finish_branch(self, entry: tuple[NodeKey, Iterable[tuple]]) -> tuple[int, np.ndarray]:
         """Grow a small node to full depth from the rows that all blocks sent for it."""
         (model, node), parts = entry
         _, bins, slopes = zip(*sorted(parts, key=lambda part: part[0]), strict=True)
@@ -81,31 +112,35 @@ class TreeStep:
 
     def held_out(self, block: Block) -> Iterator[tuple]:
         """Per model: the margins and label counts of the rows in its held-out fold."""
-        _, _, counts, margins = self.catch_up(block)
+        margins = self.catch_up(block).margins
         for model, settings in enumerate(self.settings):
-            unseen = counts[settings.held_out_fold]
+            unseen = block.counts[settings.held_out_fold]
             rows = np.flatnonzero(unseen.any(axis=0))
             yield model, margins[model, rows].tolist(), *unseen[:, rows].tolist()
 
-    def _reaching(self, frontier: Frontier, block: Block) -> Iterator[tuple]:
+    def _drawn(self, frontier: Frontier, block: Block) -> Iterator[tuple]:
         """Per model: its nodes, and bins, derivatives and slots of the rows drawn for this tree."""
-        number, bins, counts, margins = self.catch_up(block)
 
         @cache
-        def drawn_rows(seed: int, share: float, fold: int | None) -> tuple[np.ndarray, ...]:
-            seen = counts.sum(axis=0) - (0 if fold is None else counts[fold])
-            drawn = thin(seen, share, default_rng([seed, self.number, number, _ROW_STREAM]))
-            rows = np.flatnonzero(drawn.any(axis=0))
-            return rows, bins.take(rows, axis=0), drawn.take(rows, axis=1).astype(float)
+        def draw(seed: int, share: float, fold: int | None) -> tuple[np.ndarray, ...]:
+            counts = seen_counts(block.counts, fold)
+            if share < 1:
+                random = np.random.default_rng([seed, self.number, block.number, _ROW_STREAM])
+                counts = random.binomial(counts, share)
+            rows = np.flatnonzero(counts.any(axis=0))
+            return rows, block.bins.take(rows, axis=0), counts.take(rows, axis=1).astype(float)
 
         for model, (tree, nodes) in frontier.items():
-            own = self.settings[model]
-            rows, own_bins, drawn = drawn_rows(own.seed, own.row_share, own.held_out_fold)
-            pairing = [own.seed, self.number, number, _PAIR_STREAM]
-            slopes = derivatives(own.loss, margins[model].take(rows), drawn, pairing)
-            yield model, nodes, own_bins, slopes, find_slots(self.binning, tree, nodes, own_bins)
-
-
-def add_histograms(first: tuple, second: tuple) -> tuple:
-    """Combine two blocks' row counts and histograms of one node."""
-    return first[0] + second[0], first[1] + second[1]
+            settings = self.settings[model]
+            rows, bins, counts = draw(settings.seed, settings.row_share, settings.held_out_fold)
+            margin = block.margins[model].take(rows)
+            if model in self.rivals:
+                slopes = pair_derivatives(margin, counts, self.rivals[model])
+            else:
+                slopes = derivatives(settings.loss, margin, counts)
+            yield model, nodes, bins, slopes, find_slots(self.binning, tree, nodes, bins)
+
+
+def seen_counts(counts: np.ndarray, held_out_fold: int | None) -> np.ndarray:
+    """Label counts by fold, summed over the folds that a model may see."""
+    return counts.sum(axis=0) - (0 if held_out_fold is None else counts[held_out_fold])

@@ -1,8 +1,8 @@
 """The Spark jobs that grow boosted trees, for any number of models at once.
 
 As in PLANET (Panda et al. 2009), large nodes are split from histograms that are summed over all
-blocks, one pass per level. Once a node is known to be small, its rows are shuffled to one task
-that finishes the branch, so deep levels need neither passes nor large histograms.
+blocks, one pass per level. Once a node below the root is known to be small, its rows are shuffled
+to one task that finishes the branch, so deep levels need neither passes nor large histograms.
 
 A fit takes hundreds to thousands of short passes over cached NumPy blocks. They run as RDD jobs,
 as MLlib's do, because planning a query for each would take longer than the pass.
@@ -14,27 +14,27 @@ from dataclasses import replace
 from functools import partial
 
 import numpy as np
-from pyspark import RDD, StorageLevel
+from pyspark import RDD
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from clipwise.models.boosting.block_cache import TREES_PER_CHECKPOINT, BlockCache
 from clipwise.models.boosting.blocks import CountedRows
 from clipwise.models.boosting.losses import starting_margin
 from clipwise.models.boosting.model import BoostedModel
 from clipwise.models.boosting.nodes import DECIDED_NODE, ROOT, children
-from clipwise.models.boosting.settings import Settings
-from clipwise.models.boosting.tasks import Frontier, TreeStep, add_histograms
+from clipwise.models.boosting.pairs import rival_table, score_histogram
+from clipwise.models.boosting.settings import PAIRWISE, Settings
+from clipwise.models.boosting.tasks import Decision, Frontier, NodeSums, TreeStep, seen_counts
 from clipwise.models.shipping import ship_package
-from clipwise.sources import folders
-from clipwise.sources.scratch import shared_folder
 
-# The most rows that a branch may hold to be finished by one task.
+# The most distinct rows that a branch may hold to be finished by one task.
 BRANCH_ROWS = 100_000
 
 _BRANCH_ROWS_PER_TASK = 2_000_000
+# A shuffle of rows costs about as much as two passes.
 _MIN_BRANCH_LEVELS = 3
-_MAX_COLLECTED_BYTES = 16 << 20
-_TREES_PER_CHECKPOINT = 16
+_MAX_COLLECTED_CELLS = 1 << 20
 # Every pass applies the pending trees again. Beyond this many rows, caching new margins is cheaper.
 _MAX_REAPPLIED_ROWS = 75_000
 
@@ -53,26 +53,39 @@ class Booster:
         folds: int | None = None,
         branch_rows: int = BRANCH_ROWS,
     ) -> None:
+        ship_package(train.sparkSession)
         counted = CountedRows(train, features, folds)
         self._spark, self._binning = train.sparkSession, counted.binning
         self._settings, self._branch_rows = tuple(settings), branch_rows
+        self._pending: list[tuple[int, np.ndarray]] = []
+        self._rivals: dict[int, np.ndarray] = {}
         self.size = 0
-        self.untrained = [
-            BoostedModel(tuple(features), counted.binning, each.loss, _start(each, counted))
-            for each in settings
-        ]
-        shared_folder(self._spark)
-        ship_package(self._spark)
-        self._pending, self._cached, self._checkpointed, self._next_checkpoint = [], [], [], 0
-        self._keep(counted.blocks([model.start for model in self.untrained]))
-        block_rows = counted.size / self._blocks.getNumPartitions()
-        self._max_pending = min(_MAX_REAPPLIED_ROWS / block_rows, _TREES_PER_CHECKPOINT)
+        self.untrained: list[BoostedModel] = []
+        for model, each in enumerate(settings):
+            labels = seen_counts(counted.label_counts, each.held_out_fold)
+            start = starting_margin(each.loss, *labels.tolist())
+            self.untrained.append(BoostedModel(tuple(features), counted.binning, each.loss, start))
+            if each.loss == PAIRWISE:
+                self._rivals[model] = rival_table(score_histogram(np.zeros(1), labels[:, None]))
+        self._blocks = BlockCache(self._spark)
+        self._blocks.advance(counted.blocks([model.start for model in self.untrained]), trees=0)
+        self._block_count = self._blocks.current.getNumPartitions()
+        block_rows = counted.size / self._block_count
+        self._max_pending = min(_MAX_REAPPLIED_ROWS / block_rows, TREES_PER_CHECKPOINT)
 
     def __enter__(self) -> "Booster":
         return self
 
     def __exit__(self, *_) -> None:
-        self._release(keep=0)
+        self._blocks.release(keep=0)
+
+    def extend(self, models: Sequence[BoostedModel], size: int) -> list[BoostedModel]:
+        """Grow the models, as they stand now, until the largest has ``size`` trees."""
+        trees = [list(model.trees) for model in models]
+        while self.size < size:
+            for model, tree in self.grow().items():
+                trees[model].append(tree)
+        return [replace(model, trees=tuple(own)) for model, own in zip(models, trees, strict=True)]
 
     def grow(self) -> dict[int, np.ndarray]:
         """Add and return the next tree of every model that hasn't got all its trees."""
@@ -80,15 +93,10 @@ class Booster:
         self.add(trees)
         return trees
 
-    def add(self, trees: dict[int, np.ndarray]) -> None:
-        """Add a tree to each of some models. The blocks catch up on several at a time."""
-        self._pending.extend(trees.items())
-        self.size += 1
-
     def propose(self) -> dict[int, np.ndarray]:
         """Fit the next trees without adding them."""
         if len(self._pending) >= self._max_pending:
-            self._keep(self._blocks.map(self._step().catch_up))
+            self._catch_up()
         step = self._step()
         large = {m: [ROOT] for m, each in enumerate(self._settings) if self.size < each.trees}
         small, small_rows = defaultdict(list), 0
@@ -97,8 +105,10 @@ class Booster:
         for level in range(1, deepest + 1):
             decisions, large = self._split_level(step, _frontier(parts, large)), defaultdict(list)
             shuffle_pays = deepest - level >= _MIN_BRANCH_LEVELS or bool(small)
-            for model, rows, decided in decisions:
+            for model, decided, rows, scores in decisions:
                 parts[model].append(decided)
+                if scores.size:
+                    self._rivals[model] = rival_table(scores)
                 if level == self._settings[model].depth:
                     continue
                 if rows <= self._branch_rows and shuffle_pays:
@@ -108,49 +118,46 @@ class Booster:
                     large[model].extend(children(decided))
         for model, branch in self._finish_branches(step, _frontier(parts, small), small_rows):
             parts[model].append(branch)
-        self._release(keep=1)
+        self._blocks.release(keep=1)
         return {model: np.concatenate(found) for model, found in parts.items()}
 
-    def extend(self, models: Sequence[BoostedModel], size: int) -> list[BoostedModel]:
-        """Grow the models, as they stand now, until the largest has ``size`` trees."""
-        trees = [list(model.trees) for model in models]
-        while self.size < size:
-            for model, tree in self.grow().items():
-                trees[model].append(tree)
-        return [replace(model, trees=tuple(own)) for model, own in zip(models, trees, strict=True)]
+    def add(self, trees: dict[int, np.ndarray]) -> None:
+        """Add a tree to each of some models. The blocks catch up on several at a time."""
+        self._pending.extend(trees.items())
+        self.size += 1
 
     def held_out_tallies(self) -> DataFrame:
         """``model``, ``score`` and label counts of the held-out rows. Store them before growing."""
-        if self._pending:
-            self._keep(self._blocks.map(self._step().catch_up))
+        self._catch_up()
         lists = self._spark.createDataFrame(
-            self._blocks.flatMap(self._step().held_out),
+            self._blocks.current.flatMap(self._step().held_out),
             "model int, score array<double>, positives array<long>, negatives array<long>",
             verifySchema=False,
         )
         return lists.select("model", F.inline(F.arrays_zip("score", "positives", "negatives")))
 
-    @property
-    def _blocks(self) -> RDD:
-        return self._cached[-1]
-
     def _step(self) -> TreeStep:
-        return TreeStep(self._binning, self._settings, self.size, self._pending)
+        pending, rivals = tuple(self._pending), dict(self._rivals)
+        return TreeStep(self._binning, self._settings, self.size, pending, rivals)
 
-    def _split_level(self, step: TreeStep, frontier: Frontier) -> list[tuple]:
+    def _catch_up(self) -> None:
+        if self._pending:
+            self._blocks.advance(self._blocks.current.map(self._step().catch_up), self.size)
+            self._pending = []
+
+    def _split_level(self, step: TreeStep, frontier: Frontier) -> list[Decision]:
         """Sum the nodes' histograms: here if all of them together are small, else by shuffle."""
         if not frontier:
             return []
         node_count = sum(len(nodes) for _, nodes in frontier.values())
-        block_count = self._blocks.getNumPartitions()
-        partials = self._blocks.flatMap(partial(step.histograms, frontier))
-        if block_count * node_count * self._binning.cells * 16 > _MAX_COLLECTED_BYTES:
-            summed = partials.reduceByKey(add_histograms, min(node_count, block_count))
+        partials = self._blocks.current.flatMap(partial(step.sum_nodes, frontier))
+        if self._block_count * node_count * self._binning.cells > _MAX_COLLECTED_CELLS:
+            summed = partials.reduceByKey(NodeSums.plus, min(node_count, self._block_count))
             return _collect_and_clean(summed.map(step.decide_node))
-        sums = {}
-        for key, histogram in partials.collect():
-            sums[key] = add_histograms(sums[key], histogram) if key in sums else histogram
-        return [step.decide_node(entry) for entry in sums.items()]
+        totals = {}
+        for key, sums in partials.collect():
+            totals[key] = totals[key].plus(sums) if key in totals else sums
+        return [step.decide_node(entry) for entry in totals.items()]
 
     def _finish_branches(self, step: TreeStep, frontier: Frontier, rows: int) -> list[tuple]:
         """Deal the small nodes over tasks in turn, each with its rows."""
@@ -158,28 +165,9 @@ class Booster:
             return []
         keys = [(model, node) for model, (_, nodes) in frontier.items() for node in nodes.tolist()]
         turn = {key: position for position, key in enumerate(sorted(keys, key=lambda k: k[::-1]))}
-        tasks = max(self._blocks.getNumPartitions(), rows // _BRANCH_ROWS_PER_TASK)
-        by_node = self._blocks.flatMap(partial(step.rows_by_node, frontier))
-        grouped = by_node.groupByKey(min(tasks, len(keys)), turn.get)
-        return _collect_and_clean(grouped.map(step.finish_branch))
-
-    def _keep(self, blocks: RDD) -> None:
-        """Switch to blocks that include all trees so far, checkpointing some to cut the lineage."""
-        self._cached.append(blocks.persist(StorageLevel.MEMORY_AND_DISK_DESER))
-        self._pending = []
-        if self.size >= self._next_checkpoint:
-            blocks.checkpoint()
-            self._checkpointed.append(blocks)
-            self._next_checkpoint = self.size + _TREES_PER_CHECKPOINT
-
-    def _release(self, keep: int) -> None:
-        """Free all but the newest ``keep`` of this fit's own caches and checkpoints."""
-        while len(self._cached) > keep:
-            self._cached.pop(0).unpersist()
-        while len(self._checkpointed) > keep:
-            if path := self._checkpointed.pop(0).getCheckpointFile():
-                system, location = folders.locate(self._spark, path)
-                system.delete(location, True)
+        tasks = min(max(self._block_count, rows // _BRANCH_ROWS_PER_TASK), len(keys))
+        by_node = self._blocks.current.flatMap(partial(step.rows_by_node, frontier))
+        return _collect_and_clean(by_node.groupByKey(tasks, turn.get).map(step.finish_branch))
 
 
 def fit_boosted(train: DataFrame, features: Sequence[str], settings: Settings) -> BoostedModel:
@@ -188,25 +176,21 @@ def fit_boosted(train: DataFrame, features: Sequence[str], settings: Settings) -
 
 
 def fit_boosted_together(
-    train: DataFrame, features: Sequence[str], settings: Sequence[
-        Settings
-    ], folds: int | None = None
+    train: DataFrame,
+    features: Sequence[str],
+    settings: Sequence[Settings],
+    folds: int | None = None,
 ) -> list[BoostedModel]:
     """Fit several boosted models in the passes that the longest of them needs."""
     with Booster(train, features, settings, folds) as booster:
         return booster.extend(booster.untrained, max(each.trees for each in settings))
 
 
-def _start(settings: Settings, counted: CountedRows) -> float:
-    seen = np.arange(len(counted.label_counts)) != settings.held_out_fold
-    return starting_margin(settings.loss, *counted.label_counts[seen].sum(axis=0).tolist())
-
-
 def _frontier(parts: dict[int, list], nodes: dict[int, list]) -> Frontier:
     return {m: (np.concatenate(parts[m]), np.sort(own)) for m, own in sorted(nodes.items()) if own}
 
 
-def _collect_and_clean(decisions: RDD) -> list[tuple]:
+def _collect_and_clean(decisions: RDD) -> list:
     """Thousands of shuffles would fill the disks long before a garbage collection frees them."""
     collected = decisions.collect()
     decisions.cleanShuffleDependencies()
