@@ -16,6 +16,7 @@ from clipwise import schemas
 
 DISCOUNTS = [
     *("30:5", "40:15", "200:5", "5:20", "29.9:4.5", "1000:1001", "25:0", " 30:5 ", "0.95", "7"),
+    *("null", "null ", "0,85"),
     *(None, "", " ", "0:5", "0.0:5", "50:", ":5", "20:5:1", "1e2", "-0.5", ".5", "5.", "NULL"),
     *("30:5\n", "\t30:5", "30 : 5", "30：5", "٣٠:٥", "满60减8", 'a,"b"\r\nc\\', "\r", '"', '""', "#"),
 ]
