@@ -5,15 +5,14 @@ from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
 import numpy as np
-from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clipwise.functions.numbers import sigmoid, softplus
 from clipwise.models.base import MissingLabelError, kept_for_passes
 from clipwise.models.calibration import fit_sigmoids
+from clipwise.models.least_squares import solve_least_squares
 from clipwise.models.newton import Objective, minimise
-from clipwise.models.trees import feature_vector
 from clipwise.operators.tables import column
 from clipwise.schemas import DOUBLE, FEATURES, TEXT, layout
 from clipwise.session import small_table
@@ -105,7 +104,8 @@ def fit_ridge(
     train: DataFrame, features: Sequence[str] = FEATURES, alpha: float = 1.0
 ) -> LinearModel:
     """Minimise the summed squared error plus ``alpha`` times the squared weights."""
-    model = _least_squares(train, features, l1=0.0, l2=alpha / max(train.count(), 1))
+    l2 = alpha / max(train.count(), 1)
+    model = _from_array(features, solve_least_squares(train, features, 0.0, l2))
     return _with_objective(model, train, F.sum(_squared_error(model)), l2=alpha)
 
 
@@ -120,7 +120,7 @@ def fit_elastic_net(
     ``l1_share`` goes to the absolute weights and the rest to half the squared weights.
     """
     l1, l2 = alpha * l1_share, alpha * (1 - l1_share)
-    model = _least_squares(train, features, l1, l2)
+    model = _from_array(features, solve_least_squares(train, features, l1, l2))
     return _with_objective(model, train, F.avg(_squared_error(model)) / 2, l1=l1, l2=l2 / 2)
 
 
@@ -131,36 +131,6 @@ def fit_lasso(
     return fit_elastic_net(train, features, alpha, l1_share=1.0)
 
 
-def _least_squares(train: DataFrame, features: Sequence[str], l1: float, l2: float) -> LinearModel:
-    """Minimise ``mean(error**2) / 2 + l1 * |w| + l2 * w**2 / 2`` from the normal equations.
-
-    Constant features get weight 0 without a fit, as they would make the equations singular.
-    MLlib divides its L2 penalty by the label's standard deviation, which is undone here.
-    """
-    mean, spread, *varies = train.agg(
-        F.avg("label"),
-        F.stddev_pop("label"),
-        *(F.min(column(name)) < F.max(column(name)) for name in features),
-    ).first()
-    if mean is None:
-        raise MissingLabelError("there are no training rows")
-    weights = dict.fromkeys(features, 0.0)
-    varying = [name for name, flag in zip(features, varies, strict=True) if flag]
-    if not (varying and spread):
-        return LinearModel(tuple(features), tuple(weights.values()), mean)
-    strength = l1 + l2 * spread
-    fitted = LinearRegression(
-        regParam=strength,
-        elasticNetParam=l1 / strength if l1 else 0.0,
-        standardization=False,
-        solver="normal",
-        maxIter=10_000,
-        tol=1e-14,
-    ).fit(train.select(feature_vector(varying), "label"))
-    weights.update(zip(varying, fitted.coefficients.toArray().tolist(), strict=True))
-    return LinearModel(tuple(features), tuple(weights.values()), fitted.intercept)
-
-
 def _as_doubles(train: DataFrame, features: Sequence[str]) -> DataFrame:
     return train.select(*(column(name).cast("double") for name in (*features, "label")))
 

@@ -74,3 +74,17 @@ def test_dates_that_run_backwards_are_refused(run, capsys):
     with pytest.raises(SystemExit):
         run("build-features", "a", "b", "c", "--training", ",2016-05-01,2016-04-01,2016-06-01")
     assert "--training" in capsys.readouterr().err
+
+
+@pytest.mark.parametrize(
+    ("words", "written"),
+    [
+        ("store-events {data}/coupon_log.parquet {out}", "rows/event_class=plain"),
+        ("shifted-tables {data}/coupon_log.parquet {out} --shifts -7", "shift_days=-7"),
+        ("load-feature-files {data}/feature_files.parquet {out}", "rows"),
+        ("load-lines {data}/candidate_lines.parquet {out} --layout candidates --strict", "rows"),
+    ],
+)
+def test_commands_write_their_tables(spark, run, small_dir, tmp_path, words, written):
+    run(*(word.format(data=small_dir, out=tmp_path) for word in words.split()))
+    assert not spark.read.parquet(str(tmp_path / written)).isEmpty()

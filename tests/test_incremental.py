@@ -122,3 +122,21 @@ def test_streamed_submission_has_no_repeats_across_batches(spark, awkward_dir, t
     out = run_with_crashes(spark, candidates, schemas.CANDIDATES, tmp_path, job)
     rows = scoring.read_batches(spark, out, schemas.SUBMISSION).toArrow()
     assert_same_rows(rows, duck(awkward_dir, logistic_sql(awkward_dir)), tolerance=1e-7)
+
+
+def test_a_polling_stream_picks_up_files_while_it_runs(spark, awkward_dir, tmp_path):
+    job, log = totals.USER_PROFILES, duck(awkward_dir, "FROM coupon_log")
+    inbox, out = tmp_path / "inbox", str(tmp_path / "out")
+    inbox.mkdir()
+    (query,) = job.maintain(read_arrivals(spark, str(inbox), job.schema), out, "100 milliseconds")
+    try:
+        for name, part in (("first", log[:500]), ("second", log[500:])):
+            pq.write_table(part, tmp_path / name)
+            (tmp_path / name).rename(inbox / name)
+            # The first wait can end on a poll that began before the file came.
+            query.processAllAvailable()
+            query.processAllAvailable()
+    finally:
+        query.stop()
+    expected = duck(awkward_dir, backfills_sql.LIFETIME_USER_PROFILES)
+    assert_same_rows(job.read(spark, out).toArrow(), expected)

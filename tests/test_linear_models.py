@@ -70,9 +70,24 @@ def test_sparse_weights_reach_the_minimum(spark, data_dir, query, l1, l2):
     assert (weights == 0).any()
 
 
+def test_lasso_is_optimal_on_the_collinear_counts_of_a_large_merchant(spark):
+    random = np.random.default_rng(1)
+    is_large = random.random((4000, 1)) < 0.1
+    counts = np.where(is_large, [900_000, 210_000, 1_300_000], random.poisson(30, (4000, 3)))
+    x = np.column_stack([counts, counts[:, :2].sum(axis=1), random.random((4000, 2))])
+    y = random.random(4000) < sigmoid(x[:, 4] + ~is_large[:, 0] * (x[:, 0] - x[:, 2]) / 9)
+    names = list("abcdef")
+    rows = pa.table({**dict(zip(names, x.T, strict=True)), "label": y.astype(np.int32)})
+    model = linear.fit_lasso(spark.createDataFrame(rows), names)
+    weights = np.array(model.weights)
+    pull = (x - x.mean(axis=0)).T @ (y - x @ weights - model.intercept) / len(y)
+    assert (np.abs(pull) <= 0.001 * 1.01).all()
+    np.testing.assert_allclose(pull[weights != 0], 0.001 * np.sign(weights[weights != 0]), 0.01)
+
+
 @pytest.mark.parametrize("fit", [linear.fit_ridge, linear.fit_lasso, linear.fit_logistic])
 def test_constant_and_repeated_features_are_harmless(spark, fit):
-    rows = spark.range(200).selectExpr("id % 9 a", "a b", "7 c", "int(id % 9 + id % 4 > 6) label")
+    rows = spark.range(200).selectExpr("id % 9 a", "a b", "0.91D c", "int(a + id % 4 > 6) label")
     model = fit(rows, ["a", "b", "c"])
     assert model.weights[0] + model.weights[1] > 0
     assert model.weights[2] == pytest.approx(0, abs=1e-8)
