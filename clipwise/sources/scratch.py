@@ -2,13 +2,17 @@
 
 import re
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 from uuid import uuid4
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
 from clipwise.sources import folders
 
 _SINGLE_MACHINE = re.compile(r"local(\[.*\])?")
+_TABLE_FOLDERS: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -19,6 +23,8 @@ def shared_folder(spark: SparkSession) -> str:
         if not _SINGLE_MACHINE.fullmatch(context.master):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
         folder = tempfile.mkdtemp(prefix="clipwise-")
+        system, location = folders.locate(spark, folder)
+        system.deleteOnExit(location)
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder
@@ -36,6 +42,27 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into a scratch table, for results that are read several times."""
     spark = rows.sparkSession
-    path = folders.child(new_folder(spark, "table"), "rows")
+    folder = new_folder(spark, "table")
+    path = folders.child(folder, "rows")
     rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    table = spark.read.schema(rows.schema).parquet(path)
+    _TABLE_FOLDERS[table] = folder
+    return table
+
+
+def release(*tables: DataFrame) -> None:
+    """Free scratch tables that nothing will read again. Any other DataFrame is left alone."""
+    for table in tables:
+        if folder := _TABLE_FOLDERS.pop(table, None):
+            system, location = folders.locate(table.sparkSession, folder)
+            system.delete(location, True)
+
+
+@contextmanager
+def scratch_table(rows: DataFrame) -> Iterator[DataFrame]:
+    """A scratch table of ``rows`` that is freed at the end of the block."""
+    table = materialize(rows)
+    try:
+        yield table
+    finally:
+        release(table)
