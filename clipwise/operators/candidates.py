@@ -42,12 +42,12 @@ def candidate_pair_profiles(
 
 def warm_candidates(candidates: DataFrame, profiles: Profiles) -> DataFrame:
     """The candidates whose pair has a profile, with their features."""
-    return attach_features(candidates, profiles, with_known=True).where(is_warm()).drop("known")
+    return attach_features(candidates, profiles, warm=True)
 
 
 def cold_candidates(candidates: DataFrame, profiles: Profiles) -> DataFrame:
     """The candidates whose pair has no profile, with fallback features and what is ``known``."""
-    return attach_features(candidates, profiles, with_known=True).where(~is_warm())
+    return attach_features(candidates, profiles, with_known=True, warm=False)
 
 
 def coverage(candidates: DataFrame, profiles: Profiles) -> DataFrame:

@@ -20,20 +20,32 @@ from clipwise.operators.profiles import (
     profiles_before_receipt,
     window_profiles,
 )
-from clipwise.operators.skew import HotKeys, fill_cores, find_hot_keys, salted_join
+from clipwise.operators.skew import (
+    SCATTER,
+    HotKeys,
+    fill_cores,
+    find_hot_keys,
+    salted_join,
+    with_scatter,
+)
 from clipwise.schemas import FEATURES
 from clipwise.splits import SCORING, TRAINING, VALIDATION, Split
 
 
-def attach_counts(rows: DataFrame, profiles: Profiles, hot: HotKeys) -> DataFrame:
+def attach_counts(
+    rows: DataFrame, profiles: Profiles, hot: HotKeys, warm: bool | None = None
+) -> DataFrame:
     """Add the eleven count features, 0 without history, and what is ``known`` about each row.
 
     ``known`` is 'pair' if the user has dealt with this merchant. Otherwise it is 'both', 'user',
-    'merchant' or 'neither', by who has a profile.
+    'merchant' or 'neither', by who has a profile. With ``warm``, only the rows with, or without,
+    a pair profile go on to the user and merchant joins.
     """
     all_counts = (PAIR_COUNTS, USER_COUNTS, MERCHANT_COUNTS)
     for (keys, table), counts in zip(profiles.keyed_tables().items(), all_counts, strict=True):
         rows = salted_join(rows, table.select(*keys, *counts), keys, "left", hot)
+        if counts is PAIR_COUNTS and warm is not None:
+            rows = rows.where(F.col("f1").isNotNull() if warm else F.col("f1").isNull())
     pair, user, merchant = (F.col(name).isNotNull() for name in ("f1", "u1", "m1"))
     known = (
         F.when(pair, "pair")
@@ -45,11 +57,14 @@ def attach_counts(rows: DataFrame, profiles: Profiles, hot: HotKeys) -> DataFram
     return rows.withColumn("known", known).fillna(0, [*PAIR_COUNTS, *USER_COUNTS, *MERCHANT_COUNTS])
 
 
-def attach_features(rows: DataFrame, profiles: Profiles, with_known: bool = False) -> DataFrame:
+def attach_features(
+    rows: DataFrame, profiles: Profiles, with_known: bool = False, warm: bool | None = None
+) -> DataFrame:
     """Add the 22 features to every row. Only counts are shuffled; ratios follow after the joins."""
     derived = pair_ratios() | offer_terms() | user_ratios() | merchant_ratios()
     hot = find_hot_keys(rows, *profiles.keyed_tables())
-    featured = attach_counts(fill_cores(rows), profiles, hot).withColumns(derived)
+    spread = fill_cores(with_scatter(rows), SCATTER)
+    featured = attach_counts(spread, profiles, hot, warm).withColumns(derived)
     return featured.select(*rows.columns, *FEATURES, *(["known"] if with_known else []))
 
 

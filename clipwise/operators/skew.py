@@ -6,8 +6,10 @@ broadcast is left to Spark's own size check.
 """
 
 import math
-from collections.abc import Sequence
+from collections import defaultdict
+from collections.abc import Mapping, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -17,6 +19,8 @@ from clipwise.session import slice_count
 # Per set of key columns: the hash of each hot key, and into how many pieces it is split.
 HotKeys = dict[tuple[str, ...], dict[int, int]]
 
+SCATTER = "_scatter"
+
 _PROBE_SHARE = 0.01
 _MIN_PROBED_ROWS_PER_PIECE = 10
 
@@ -29,15 +33,34 @@ def scatter() -> Column:
     return F.xxhash64(F.spark_partition_id(), "*")
 
 
-def fill_cores(rows: DataFrame) -> DataFrame:
+def with_scatter(rows: DataFrame) -> DataFrame:
+    """Add the column ``SCATTER``, unless it is there, for several joins to take their salts from.
+
+    Rows that come from Parquet are told apart by their place in the file. Unlike the partition
+    number, that lets filters and column choices pass on to the scan.
+    """
+    if SCATTER in rows.columns:
+        return rows
+    try:
+        origin = rows.metadataColumn("_metadata")
+        if "row_index" in rows.select(origin).schema[0].dataType.names:
+            return rows.withColumn(SCATTER, F.xxhash64(origin["file_size"], origin["row_index"]))
+    except AnalysisException:
+        pass
+    return rows.withColumn(SCATTER, scatter())
+
+
+def fill_cores(rows: DataFrame, *keys: str) -> DataFrame:
     """Deal a scan or cached table over all cores if it has fewer partitions than that.
 
     A few well compressed files would leave costly work per row to a few tasks. A large table has
-    partitions enough and is returned as it is.
+    partitions enough and is returned as it is. Rows are dealt by ``keys``, or else scattered.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
     if 2 * rows.rdd.getNumPartitions() > cores:
         return rows
+    if keys:
+        return rows.repartition(cores, *keys)
     return rows.withColumn("_deal", scatter()).repartition(cores, "_deal").drop("_deal")
 
 
@@ -89,10 +112,18 @@ def salted_join(
     result = [quoted(name) for name in (*rows.columns, *added)]
     if not pieces_by_key:
         return rows.join(lookup, list(keys), how).selectExpr(*result)
-    entries = ", ".join(f"{key}L, {count}" for key, count in pieces_by_key.items())
     # Equal keys hash alike only in the same type.
     key_hash = F.xxhash64(*(F.col(key).try_cast(rows.schema[key].dataType) for key in keys))
-    pieces = F.coalesce(F.try_element_at(F.expr(f"map({entries})"), key_hash), F.lit(1))
-    salted = rows.withColumn("_salt", F.pmod(scatter(), pieces).cast("int"))
+    pieces = _pieces(key_hash, pieces_by_key)
+    salted = with_scatter(rows).withColumn("_salt", F.pmod(SCATTER, pieces).cast("int"))
     repeated = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), pieces - 1)))
     return salted.join(repeated, [*keys, "_salt"], how).selectExpr(*result)
+
+
+def _pieces(key_hash: Column, pieces_by_key: Mapping[int, int]) -> Column:
+    """Each key's pieces, rounded up to a power of two, so that a few hash sets hold all keys."""
+    keys_by_pieces = defaultdict(list)
+    for key, count in pieces_by_key.items():
+        keys_by_pieces[1 << (count - 1).bit_length()].append(key)
+    found = [F.when(key_hash.isin(keys), count) for count, keys in sorted(keys_by_pieces.items())]
+    return F.coalesce(*found, F.lit(1))

@@ -11,6 +11,7 @@ from clipwise.operators.sampling import holdout_split, stratified_folds
 from clipwise.operators.skew import find_hot_keys, salted_join
 from clipwise.operators.tables import number_copies
 from clipwise.plans import feature_tables, feature_tables_sql, score_reports
+from clipwise.sources.scratch import materialize
 from tests.comparing import assert_same_rows, duck
 
 ROWS = 90_000
@@ -52,7 +53,9 @@ def test_salted_keys_match_across_integer_types(spark, skewed):
     assert salted_join(skewed, lookup, ["key"], "left_anti").isEmpty()
 
 
-def test_salting_spreads_copies_over_tasks(spark, skewed, no_broadcast, fixed_partitions):
+@pytest.mark.parametrize("stored", [False, True])
+def test_salting_spreads_copies_over_tasks(spark, skewed, no_broadcast, fixed_partitions, stored):
+    skewed = materialize(skewed) if stored else skewed
     lookup = spark.range(-1, 5000).selectExpr("id AS key", "id AS found")
     hot = find_hot_keys(skewed, ["key"], ["payload", "key"])
     assert [len(keys) for keys in hot.values()] == [1, 1]
@@ -60,6 +63,29 @@ def test_salting_spreads_copies_over_tasks(spark, skewed, no_broadcast, fixed_pa
     assert largest_share(salted_join(skewed, lookup, ["key"]), F.spark_partition_id()) < 1 / 4
 
 
+def plan_of(rows):
+    return rows._jdf.queryExecution().explainString(
+        rows.sparkSession._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted")
+    )
+
+
+def test_filters_and_column_choices_pass_the_salt(spark, medium_dir, no_broadcast):
+    scoring = feature_tables.scoring_table(spark, medium_dir)
+    labelled = feature_tables.training_table(spark, medium_dir)
+    for table in (scoring, labelled):
+        plan = plan_of(table.where("user_id = 12345").select("user_id", "u1", "m1"))
+        scans = [line for line in plan.splitlines() if line.startswith("PushedFilters")]
+        assert "EqualTo(user_id,12345)" in scans[0] and "EqualTo(user_id,12345)" in scans[1]
+        assert "discount_rate" not in plan and "map(" not in plan
+    assert "_salt" in plan
+
+
+def test_cold_candidates_are_picked_before_the_user_join(spark, medium_dir):
+    cold = feature_tables.cold_start_features(spark, medium_dir)
+    plan = cold._jdf.queryExecution().optimizedPlan().toString()
+    assert plan[: plan.index("Filter isnull(f1")].count("Join LeftOuter") == 2
+
+
 def test_a_join_that_would_repeat_lookup_rows_is_refused(skewed):
     with pytest.raises(ValueError, match="full"):
         salted_join(skewed, skewed, ["key"], "full")
