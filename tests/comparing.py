@@ -6,27 +6,13 @@ import duckdb
 import numpy as np
 import pyarrow as pa
 
-TABLES = (
-    "coupon_log",
-    "candidates",
-    "log_lines",
-    "candidate_lines",
-    "feature_files",
-    "past_scores",
-    "experiment_pool",
-    "experiment_train",
-    "experiment_test",
-)
-
 
 def duck(data_dir: str, sql: str) -> pa.Table:
     """Run SQL over the tables of a data folder."""
     with duckdb.connect() as connection:
-        for name in TABLES:
-            path = Path(data_dir, f"{name}.parquet")
-            if path.exists():
-                files = path / "*.parquet" if path.is_dir() else path
-                connection.execute(f"CREATE VIEW {name} AS FROM '{files}'")
+        for path in Path(data_dir).glob("*.parquet"):
+            files = path / "*.parquet" if path.is_dir() else path
+            connection.execute(f"CREATE VIEW {path.stem} AS FROM '{files}'")
         return connection.sql(sql).to_arrow_table()
 
 
