@@ -1,0 +1,172 @@
+"""Finding benchmark items inside documents by size-partitioned MinHash search.
+
+MinHash values agree as often as two sets' Jaccard similarity says, and a short item that lies
+wholly inside a long document has a tiny one. As in LSH Ensemble (Zhu et al. 2016), sets are
+therefore partitioned by size, and each pair of partitions gets the signature length that its
+sizes call for. Signatures come from one permutation cut into bins (Li et al. 2012), so all lengths
+are read off the same sorted hashes. Every candidate is verified on the full shingle sets.
+"""
+
+import math
+from collections.abc import Iterator
+from functools import partial, reduce
+
+import numpy as np
+import pandas as pd
+import pyarrow as pa
+from pyspark import Broadcast
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from clipwise.llm.documents import KEY, KEY_TYPE, keyed_texts, whole_text, without_documents
+from clipwise.llm.text.arrays import offsets_of, owners_of, ranges
+from clipwise.llm.text.blocks import map_blocks
+from clipwise.llm.text.shingles import SHINGLE_WORDS, ShingleSets, shingle_sets
+from clipwise.llm.text.words import plain_words
+from clipwise.sources.scratch import materialize
+
+CONTAINMENT = 0.8
+# The chance that a pair which reaches the threshold has no MinHash value in common.
+MISS_RATE = 1e-9
+# How much item text one broadcast index covers.
+INDEX_BYTES = 8 << 20
+
+_PARTITIONS = 32
+
+
+def size_partitions(sizes: np.ndarray) -> np.ndarray:
+    """Partition ``p`` holds the sets of ``2 ** p`` shingles up to twice that, exclusive."""
+    return np.frexp(np.maximum(sizes, 1))[1] - 1
+
+
+def bin_widths(threshold: float, miss_rate: float = MISS_RATE) -> np.ndarray:
+    """The width of a MinHash bin for each partition of documents and each partition of items.
+
+    A common shingle is undercut in its bin with a chance below half the union's shingles per bin,
+    and a pair is missed only if that happens to all its common shingles.
+    """
+    least = 2.0 ** np.arange(_PARTITIONS)
+    union, common = 2 * (least[:, None] + least), np.ceil(threshold * least)
+    bits = np.ceil(np.log2(union / 2) - math.log2(miss_rate) / common).clip(1, 64)
+    return np.uint64(1) << (64 - bits).astype(np.uint64)
+
+
+def leads(sets: ShingleSets) -> np.ndarray:
+    """A hash is the minimum of its bin, and so in the signature, in bins up to its lead wide."""
+    found = sets.hashes ^ np.roll(sets.hashes, 1)
+    found[sets.offsets[:-1][sets.sizes > 0]] = np.iinfo(np.uint64).max
+    return found
+
+
+class ItemIndex:
+    """The MinHash values of some items, at every signature length, and their shingle sets."""
+
+    def __init__(self, items: pa.Table, threshold: float, shingle_words: int) -> None:
+        self._threshold, self._shingle_words = threshold, shingle_words
+        self.ids = items["item_id"].combine_chunks()
+        self._sets = shingle_sets(plain_words(items["text"].combine_chunks()), shingle_words)
+        self.sizes = self._sets.sizes
+        order = self._sets.hashes.argsort()
+        values, counts = np.unique(self._sets.hashes, return_counts=True)
+        self._values, self._postings = pd.Index(values), offsets_of(counts)
+        self._items, self._leads = owners_of(self._sets.offsets)[order], leads(self._sets)[order]
+        self._partitions, self._widths = size_partitions(self.sizes), bin_widths(threshold)
+        in_use = self._widths[:, np.unique(self._partitions[self.sizes > 0])]
+        self._narrowest = in_use.min(axis=1, initial=np.iinfo(np.uint64).max)
+
+    def search(self, texts: pa.Array) -> np.ndarray:
+        """Three rows: the numbers of a text and of an item in it, and their common shingles."""
+        sets, found = shingle_sets(plain_words(texts), self._shingle_words), [np.empty((3, 0), int)]
+        for text, items in self._candidates(sets):
+            common = self._common_shingles(sets.of(text), items)
+            contained = common / self.sizes[items] >= self._threshold
+            found.append(np.stack([np.full(len(items), text), items, common])[:, contained])
+        return np.concatenate(found, axis=1)
+
+    def _candidates(self, sets: ShingleSets) -> Iterator[tuple[int, np.ndarray]]:
+        """Texts with the items whose signature agrees with theirs in at least one bin."""
+        partitions, own_leads = size_partitions(sets.sizes), leads(sets)
+        signatures = np.flatnonzero(own_leads >= np.repeat(self._narrowest[partitions], sets.sizes))
+        values = self._values.get_indexer(sets.hashes[signatures])
+        hits, values = signatures[values >= 0], values[values >= 0]
+        bounds = hits.searchsorted(sets.offsets)
+        for text in np.flatnonzero(np.diff(bounds)):
+            own = slice(bounds[text], bounds[text + 1])
+            counts = self._postings[values[own] + 1] - self._postings[values[own]]
+            postings = ranges(self._postings[values[own]], counts)
+            items = self._items[postings]
+            lead = np.minimum(np.repeat(own_leads[hits[own]], counts), self._leads[postings])
+            width = self._widths[partitions[text], self._partitions[items]]
+            yield text, np.unique(items[lead >= width])
+
+    def _common_shingles(self, shingles: np.ndarray, items: np.ndarray) -> np.ndarray:
+        wanted = self._sets.hashes[ranges(self._sets.offsets[items], self.sizes[items])]
+        present = shingles.take(shingles.searchsorted(wanted), mode="clip") == wanted
+        return np.add.reduceat(present, offsets_of(self.sizes[items])[:-1], dtype=int)
+
+
+def find_contamination(
+    docs: DataFrame,
+    items: DataFrame,
+    threshold: float = CONTAINMENT,
+    shingle_words: int = SHINGLE_WORDS,
+    index_bytes: int = INDEX_BYTES,
+) -> DataFrame:
+    """A row for each document that holds at least ``threshold`` of an item's distinct shingles.
+
+    ``items`` has an integer ``item_id`` and a ``text``. The result has ``doc_id``, ``item_id``,
+    ``item_shingles``, ``common_shingles`` and ``containment``. Words are runs of letters and
+    digits, so case, punctuation and layout hide nothing. An item without words matches nothing,
+    and one shorter than a shingle only documents of just its words. A repeated item row counts
+    once; a repeated document row is reported each time.
+
+    Documents are never shuffled. The items are measured and indexed in shares of about
+    ``index_bytes``, and the documents are scanned once for each share.
+    """
+    return _matches(docs, items, threshold, shingle_words, index_bytes).select(
+        F.col(KEY).doc_id.alias("doc_id"),
+        "item_id",
+        "item_shingles",
+        "common_shingles",
+        (F.col("common_shingles") / F.col("item_shingles")).alias("containment"),
+    )
+
+
+def drop_contaminated(
+    docs: DataFrame,
+    items: DataFrame,
+    threshold: float = CONTAINMENT,
+    shingle_words: int = SHINGLE_WORDS,
+    index_bytes: int = INDEX_BYTES,
+) -> DataFrame:
+    """The rows in which :func:`find_contamination` finds no item, with all their columns."""
+    found = _matches(docs, items, threshold, shingle_words, index_bytes)
+    return without_documents(docs, materialize(found.select(KEY).distinct()))
+
+
+def _matches(
+    docs: DataFrame, items: DataFrame, threshold: float, shingle_words: int, index_bytes: int
+) -> DataFrame:
+    if not 0 < threshold <= 1:
+        raise ValueError("the threshold must lie above 0 and at most at 1")
+    valid_text = F.make_valid_utf8(whole_text()).alias("text")
+    texts = keyed_texts(docs).select(KEY, valid_text)
+    items = items.select(F.col("item_id").cast("long"), valid_text).distinct()
+    size = items.agg(F.sum(F.octet_length("text") + 8)).first()[0] or 1
+    shares, passes = math.ceil(size / index_bytes), []
+    layout = f"{KEY} {KEY_TYPE}, item_id long, item_shingles long, common_shingles long"
+    for share in range(shares):
+        own = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(shares)) == share).toArrow()
+        index = docs.sparkSession.sparkContext.broadcast(ItemIndex(own, threshold, shingle_words))
+        passes.append(map_blocks(texts, partial(_search_block, index), layout))
+    return reduce(DataFrame.union, passes)
+
+
+def _search_block(index: Broadcast, block: pa.RecordBatch) -> dict:
+    texts, items, common = index.value.search(block["text"])
+    return {
+        KEY: block[KEY].take(texts),
+        "item_id": index.value.ids.take(items),
+        "item_shingles": index.value.sizes[items],
+        "common_shingles": common,
+    }
