@@ -1,6 +1,7 @@
 """The Spark jobs that count a corpus and fit a language model to all of its tokens."""
 
 import math
+import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
@@ -124,7 +125,8 @@ def _feature_counts(texts: DataFrame, model: Broadcast) -> Iterator[tuple]:
         .applyInArrow(_sum_partials, layout)
     )
     for template, member, sums in summed.collect():
-        yield template, member, *np.frombuffer(sums, np.int64).reshape(2, -1) / _UNIT
+        observed, expected = _unpack(sums).reshape(2, -1)
+        yield template, member, observed, expected / _UNIT
 
 
 def _sum_partition(model: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -134,12 +136,12 @@ def _sum_partition(model: Broadcast, batches: Iterator[pa.RecordBatch]) -> Itera
         for _, chosen, rows, chances in model.value.choices(tokenize(block["text"])):
             units = (chances * _UNIT + 0.5).astype(np.int64)
             for template, own_rows in enumerate(rows):
-                np.add.at(observed[template].ravel(), chosen * table_rows + own_rows, _UNIT)
+                np.add.at(observed[template].ravel(), chosen * table_rows + own_rows, 1)
                 for sums, own_units in zip(expected[template], units, strict=True):
                     np.add.at(sums, own_rows, own_units)
     if observed.any():
         for template, member in np.ndindex(observed.shape[:2]):
-            sums = observed[template, member].tobytes() + expected[template, member].tobytes()
+            sums = _pack(np.append(observed[template, member], expected[template, member]))
             yield pa.record_batch({"template": [template], "member": [member], "sums": [sums]})
 
 
@@ -147,5 +149,15 @@ def _sum_partials(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
     """Add up what all tasks sent for one column of weights, holding a batch of it at a time."""
     total = 0
     for batch in batches:
-        total += sum(np.frombuffer(sums, np.int64) for sums in batch["sums"].to_pylist())
-    yield batch[:1].drop_columns("sums").append_column("sums", pa.array([total.tobytes()]))
+        total += sum(map(_unpack, batch["sums"].to_pylist()))
+    yield batch[:1].drop_columns("sums").append_column("sums", pa.array([_pack(total)]))
+
+
+def _pack(sums: np.ndarray) -> bytes:
+    """Compress integers one byte plane after the other, as their upper planes are nearly empty."""
+    return zlib.compress(sums.view(np.uint8).reshape(-1, 8).T.tobytes(), 1)
+
+
+def _unpack(packed: bytes) -> np.ndarray:
+    planes = np.frombuffer(zlib.decompress(packed), np.uint8).reshape(8, -1)
+    return planes.T.ravel().view(np.int64)
