@@ -22,7 +22,7 @@ CLASS_SIZE = 16
 TEMPLATES = ((1,), (1, 2), (2,))
 END = 0
 
-_BATCH_TOKENS = 8192
+_BATCH_TOKENS = 1 << 16
 
 
 class Tokens(NamedTuple):

@@ -134,11 +134,12 @@ def _sum_partition(model: Broadcast, batches: Iterator[pa.RecordBatch]) -> Itera
     observed, expected = np.zeros((2, len(TEMPLATES), CLASS_SIZE, table_rows), np.int64)
     for block in blocks_of(batches):
         for _, chosen, rows, chances in model.value.choices(tokenize(block["text"])):
-            units = (chances * _UNIT + 0.5).astype(np.int64)
-            for template, own_rows in enumerate(rows):
-                np.add.at(observed[template].ravel(), chosen * table_rows + own_rows, 1)
-                for sums, own_units in zip(expected[template], units, strict=True):
-                    np.add.at(sums, own_rows, own_units)
+            for seen, own_rows in zip(observed, rows, strict=True):
+                np.add.at(seen.ravel(), chosen * table_rows + own_rows, 1)
+            for member, own_chances in enumerate(chances):
+                units = (own_chances * _UNIT + 0.5).astype(np.int64)
+                for sums, own_rows in zip(expected[:, member], rows, strict=True):
+                    np.add.at(sums, own_rows, units)
     if observed.any():
         for template, member in np.ndindex(observed.shape[:2]):
             sums = _pack(np.append(observed[template, member], expected[template, member]))
