@@ -1,6 +1,9 @@
 """Second-order boosted trees, for what MLlib's boosting can't do.
 
 That is a pairwise ranking loss, penalised leaves, missing values, and fitting hundreds of models
-in the same passes over the rows. :mod:`.training` holds the Spark jobs; the other modules hold
-the arithmetic that their tasks apply to one block of rows.
+in the same passes over the rows. :mod:`.blocks`, :mod:`.training` and :mod:`.search` hold the Spark
+jobs; the other modules hold the arithmetic that their tasks apply to one block of rows.
+
+Bins come from exact counts, rows are drawn by a hash of their values, and derivatives are summed
+without rounding. A model therefore depends on its rows and settings alone.
 """

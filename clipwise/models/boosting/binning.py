@@ -18,6 +18,7 @@ class Binning:
 
     def __init__(self, cuts: Sequence[Sequence[float]], has_missing: Sequence[bool]) -> None:
         self.cuts = [np.array(values, float) for values in cuts]
+        self.has_missing = list(has_missing)
         widths = [len(values) + 2 for values in cuts]
         splits = [(0, MISSING_BIN, widths[0] - 1)]
         for feature, (width, missing) in enumerate(zip(widths, has_missing, strict=True)):
@@ -28,7 +29,9 @@ class Binning:
         every_bin = np.arange(max(widths))
         self.is_right = (every_bin < first[:, None]) | (every_bin > last[:, None])
         self.first_cell = np.cumsum([0, *widths])
-        self.split_cells = self.first_cell[self.split_feature] + np.stack([first, last + 1])
+        # The split whose run ends at a cell: with the missing values, and without them.
+        self._ending_at = np.full((2, self.cells), NO_SPLIT)
+        self._ending_at[first, self.first_cell[self.split_feature] + last] = range(len(splits))
 
     @property
     def cells(self) -> int:
@@ -59,10 +62,23 @@ class Binning:
             np.add.at(sums[self.first_cell[feature] :], slot_starts + bins[:, feature], derivatives)
         return sums.reshape(slot_count, self.cells)
 
-    def left_sums(self, histograms: np.ndarray) -> np.ndarray:
-        """Per histogram and split, the sum over the cells that the split sends left."""
-        running = np.zeros((len(histograms), self.cells + 1), complex)
-        np.cumsum(histograms, axis=1, out=running[:, 1:])
-        sums = running.take(self.split_cells[1], axis=1)
-        sums -= running.take(self.split_cells[0], axis=1)
-        return sums
+    def totals(self, histograms: np.ndarray) -> np.ndarray:
+        """The sum over the rows of each histogram."""
+        return histograms[:, : self.first_cell[1]].sum(axis=1)
+
+    def candidates(self, histograms: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The splits that end at an occupied cell: histogram, split, and the sum sent left."""
+        flat = histograms.ravel()
+        places = np.flatnonzero(flat != 0)
+        slots = places // self.cells
+        cells = places - slots * self.cells
+        running = np.zeros(len(places) + 1, complex)
+        flat.take(places).cumsum(out=running[1:])
+        features = np.arange(0, flat.size, self.cells)[:, None] + self.first_cell[:-1]
+        starts = places.searchsorted(features.ravel())
+        lengths = np.diff(starts, append=len(places))
+        left = running[1:] - running[starts].repeat(lengths)
+        if not any(self.has_missing):
+            return slots, self._ending_at[0].take(cells), left
+        present = left - flat[features.ravel()].repeat(lengths)
+        return np.tile(slots, 2), self._ending_at[:, cells].ravel(), np.append(left, present)

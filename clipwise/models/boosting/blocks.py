@@ -13,12 +13,14 @@ from pyspark.sql import functions as F
 from clipwise.functions.numbers import finite_or_null
 from clipwise.models.base import MissingLabelError
 from clipwise.models.boosting.binning import Binning
+from clipwise.models.boosting.losses import starting_margin
 from clipwise.models.boosting.model import as_matrix
-from clipwise.models.boosting.tasks import Block
+from clipwise.models.boosting.settings import Settings
+from clipwise.models.boosting.tasks import Block, seen_counts
+from clipwise.models.shipping import ship_package
+from clipwise.operators.ordering import running_totals
 from clipwise.operators.tables import column
-from clipwise.sources.scratch import materialize
-
-BINS = 64
+from clipwise.sources.scratch import materialize, release, scratch_table
 
 _MAX_BLOCK_BYTES = 64 << 20
 # Below this many rows times models, another task costs more than it takes over.
@@ -29,10 +31,15 @@ class CountedRows:
     """The distinct feature rows of a table, with their positives and negatives in each fold.
 
     Equal rows always share a leaf, so they are boosted as one. That shrinks the work, and a large
-    group of copies weighs on no block more than any other row.
+    group of copies weighs on no block more than any other row. Derivatives are rounded to multiples
+    of ``quantum``, which is just coarse enough for a double to hold any sum of them exactly.
     """
 
-    def __init__(self, train: DataFrame, features: Sequence[str], folds: int | None) -> None:
+    def __init__(
+        self, train: DataFrame, features: Sequence[str], folds: int | None, bins: int
+    ) -> None:
+        self.spark, self.features = train.sparkSession, tuple(features)
+        ship_package(self.spark)
         self._values = [f"value_{position}" for position in range(len(features))]
         self._counts = [f"count_{position}" for position in range(2 * (folds or 1))]
         values = [finite_or_null(column(name).cast("double")) for name in features]
@@ -47,39 +54,77 @@ class CountedRows:
         ).first()
         if not self.size:
             raise MissingLabelError("there are no training rows")
-        shares = [(i + 1) / BINS for i in range(BINS)]
-        quantiles = self._rows.approxQuantile(self._values, [0.0, *shares], 0.1 / BINS)
-        self.binning = Binning([sorted(set(found))[:-1] for found in quantiles], gaps)
-        self.label_counts = np.array(totals).reshape(-1, 2)
+        self.binning = Binning(self._cuts(bins), gaps)
+        self._label_counts = np.array(totals).reshape(-1, 2)
+        self.quantum = 2.0 ** ((4 * len(features) * sum(totals)).bit_length() - 53)
+
+    def __enter__(self) -> "CountedRows":
+        return self
+
+    def __exit__(self, *_) -> None:
+        release(self._rows)
 
-    def blocks(self, starts: Sequence[float]) -> RDD[Block]:
+    def starts(self, settings: Sequence[Settings]) -> list[float]:
+        """The margin that each model starts from."""
+        return [
+            starting_margin(s.loss, *seen_counts(self._label_counts, s.held_out_fold).tolist())
+            for s in settings
+        ]
+
+    def blocks(self, starts: Sequence[float], count: int | None = None) -> RDD[Block]:
         """One block per partition, with a row of margins for each of the ``starts``."""
-        cores = self._rows.sparkSession.sparkContext.defaultParallelism
-        row_bytes = len(self._values) + 8 * (len(self._counts) + len(starts))
-        count = max(
+        cores = self.spark.sparkContext.defaultParallelism
+        row_bytes = len(self._values) + 8 * (1 + len(self._counts) + len(starts))
+        count = count or max(
             min(cores, 2 + self.size * len(starts) // _MIN_BLOCK_WORK),
             math.ceil(self.size * row_bytes / _MAX_BLOCK_BYTES),
         )
+        key = F.xxhash64(*(F.coalesce(name, F.lit(math.nan)) for name in self._values))
         packed = (
-            self._rows.repartition(count, *self._values)
-            .sortWithinPartitions(F.xxhash64(*self._values), *self._values)
-            .select(F.array(*self._values).alias("values"), F.array(*self._counts).alias("counts"))
-            .mapInArrow(partial(_pack, self.binning), "bins binary, counts binary")
+            self._rows.select(key, F.array(*self._values), F.array(*self._counts))
+            .toDF("key", "values", "counts")
+            .repartition(count, "key")
+            .mapInArrow(partial(_pack, self.binning), "keys binary, bins binary, counts binary")
         )
-        return packed.rdd.mapPartitionsWithIndex(partial(_unpack, len(self._values), list(starts)))
+        return packed.rdd.mapPartitions(partial(_unpack, list(starts)))
+
+    def _cuts(self, bins: int) -> list[list[float]]:
+        """Where each feature's bins end, from the exact counts of its values.
+
+        Values that don't all fit are spaced half by their rows and half evenly, so that a few
+        common values don't leave the tail without bins.
+        """
+        counted = (
+            self._rows.select(F.posexplode(F.array(*self._values)).alias("feature", "value"))
+            .where(F.col("value").isNotNull())
+            .groupBy("feature", "value")
+            .agg(F.count("*").alias("rows"), F.lit(1).alias("values"))
+        )
+        shares = [F.col(f"running_{name}") / F.col(f"total_{name}") for name in ("rows", "values")]
+        own_bin = F.when(F.col("total_values") <= bins, F.col("running_values"))
+        with scratch_table(counted) as values:
+            ends = (
+                running_totals(values, ["feature"], "value", ["rows", "values"])
+                .groupBy("feature", own_bin.otherwise(F.ceil(sum(shares) * bins / 2)))
+                .agg(F.max("value").alias("value"))
+                .collect()
+            )
+        features = range(len(self._values))
+        return [sorted(end.value for end in ends if end.feature == own)[:-1] for own in features]
 
 
 def _pack(binning: Binning, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        bins = binning.apply(as_matrix(batch["values"], len(binning.cuts)))
-        counts = batch["counts"].flatten().to_numpy()
-        yield pa.record_batch({"bins": [bins.tobytes()], "counts": [counts.tobytes()]})
-
-
-def _unpack(width: int, starts: list[float], number: int, parts: Iterator[Row]) -> Iterator[Block]:
-    parts = list(parts)
-    if parts:
-        bins = np.frombuffer(b"".join(part.bins for part in parts), np.uint8).reshape(-1, width)
-        counts = np.frombuffer(b"".join(part.counts for part in parts), np.int64)
-        counts = counts.reshape(len(bins), -1, 2).transpose(1, 2, 0).copy()
-        yield Block(number, bins, counts, np.outer(starts, np.ones(len(bins))))
+        columns = {
+            "keys": batch["key"].to_numpy(),
+            "bins": binning.apply(as_matrix(batch["values"], len(binning.cuts))),
+            "counts": batch["counts"].flatten().to_numpy(),
+        }
+        yield pa.record_batch({name: [values.tobytes()] for name, values in columns.items()})
+
+
+def _unpack(starts: list[float], parts: Iterator[Row]) -> Iterator[Block]:
+    if columns := [b"".join(pieces) for pieces in zip(*parts, strict=True)]:
+        keys, bins, counts = map(np.frombuffer, columns, (np.int64, np.uint8, np.int64))
+        counts = counts.reshape(len(keys), -1, 2).transpose(1, 2, 0).copy()
+        yield Block(keys, bins.reshape(len(keys), -1), counts, np.outer(starts, np.ones(len(keys))))

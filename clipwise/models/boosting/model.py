@@ -5,14 +5,22 @@ from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from clipwise.functions.numbers import sigmoid
 from clipwise.models.base import feature_array
 from clipwise.models.boosting.binning import Binning
-from clipwise.models.boosting.nodes import leaf_values
+from clipwise.models.boosting.nodes import DECIDED_NODE, leaf_values
 from clipwise.models.boosting.settings import LOG_LOSS
+from clipwise.models.shipping import ship_package
+from clipwise.session import small_table
+
+_STORED = (
+    "features array<string>, cuts array<array<double>>, has_missing array<boolean>, "
+    "loss string, start double, trees array<binary>"
+)
 
 
 def as_matrix(lists: pa.Array, width: int) -> np.ndarray:
@@ -60,3 +68,18 @@ class BoostedModel:
     def score(self, rows: DataFrame, name: str = "score") -> DataFrame:
         """Add the prediction."""
         return rows.withColumn(name, self.prediction())
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Store the model as a table of one row, in place of any earlier one."""
+        bins = [cuts.tolist() for cuts in self.binning.cuts], self.binning.has_missing
+        row = self.features, *bins, self.loss, self.start, [tree.tobytes() for tree in self.trees]
+        stored = small_table(spark, [row], StructType.fromDDL(_STORED))
+        stored.coalesce(1).write.parquet(path, mode="overwrite")
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "BoostedModel":
+        """Read a stored model."""
+        ship_package(spark)
+        features, cuts, has_missing, loss, start, stored = spark.read.parquet(path).first()
+        trees = tuple(np.frombuffer(tree, DECIDED_NODE) for tree in stored)
+        return cls(tuple(features), Binning(cuts, has_missing), loss, start, trees)

@@ -35,26 +35,33 @@ def decide(
     nodes: np.ndarray,
     histograms: np.ndarray,
 ) -> np.ndarray:
-    """The best split of some nodes of one level, or none, with value and weight of either side."""
-    left = binning.left_sums(histograms)
-    right = left[:, NO_SPLIT, None] - left
+    """The best split of some nodes of one level, or none, with value and weight of either side.
+
+    Of equally good splits, that of the first feature and the lowest bin is taken.
+    """
 
     def weight(sums: np.ndarray) -> np.ndarray:
         return np.maximum(sums.imag, settings.min_child_weight) + settings.l2
 
+    totals = binning.totals(histograms)
+    slots, splits, left = binning.candidates(histograms)
+    right = totals.take(slots) - left
     merit = left.real**2 / weight(left)
     merit += right.real**2 / weight(right)
-    unsplit = merit[:, NO_SPLIT] + max(settings.min_gain, _NOISE_GAIN)
-    merit *= np.minimum(left.imag, right.imag) >= settings.min_child_weight
+    merit *= (np.minimum(left.imag, right.imag) >= settings.min_child_weight) & (splits != NO_SPLIT)
     if min(settings.tree_feature_share, settings.level_feature_share) < 1:
         allowed = _drawn_features(len(binning.cuts), settings, tree_number, level_of(nodes[0]))
-        merit *= allowed[binning.split_feature]
-    merit[:, NO_SPLIT] = unsplit
-
-    decided = np.empty(len(nodes), DECIDED_NODE)
-    decided["node"], decided["split"] = nodes, merit.argmax(axis=1)
-    chosen = np.arange(len(nodes)), decided["split"]
-    sides = np.column_stack([left[chosen], right[chosen]])
+        merit *= allowed[binning.split_feature].take(splits)
+    best = totals.real**2 / weight(totals) + max(settings.min_gain, _NOISE_GAIN)
+    best = np.nextafter(best, np.inf)
+    np.maximum.at(best, slots, merit)
+    tied = np.flatnonzero(merit == best.take(slots))
+    tied = tied[np.lexsort([splits[tied], slots[tied]])]
+    chosen = tied[np.diff(slots[tied], prepend=-1) > 0]
+
+    decided, sides = np.zeros(len(nodes), DECIDED_NODE), np.column_stack([totals, 0 * totals])
+    decided["node"], decided["split"][slots[chosen]] = nodes, splits[chosen]
+    sides[slots[chosen]] = np.column_stack([left[chosen], right[chosen]])
     decided["values"], decided["weights"] = -settings.rate * sides.real / weight(sides), sides.imag
     return decided
 
@@ -86,10 +93,12 @@ def grow_branch(
         opened = np.concatenate([smaller, smaller ^ 1])
         nodes, slots = 2 * nodes[opened // 2] + opened % 2, _positions(opened, len(sizes))[sides]
         rows = np.flatnonzero(slots < len(parents))
-        counted = binning.histograms(
-            bins.take(rows, axis=0), derivatives.take(rows), slots.take(rows), len(parents)
+        above, histograms = histograms, binning.histograms(
+            bins.take(rows, axis=0), derivatives.take(rows), slots.take(rows), len(nodes)
         )
-        histograms = np.concatenate([counted, histograms[parents] - counted])
+        counted, remainders = histograms.reshape(2, len(parents), -1)
+        above.take(parents, axis=0, out=remainders, mode="clip")
+        remainders -= counted
     return np.concatenate(branch)
 
 

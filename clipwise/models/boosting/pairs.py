@@ -2,47 +2,67 @@
 
 Every positive pays the logistic loss of scoring below every negative (Burges et al. 2005). A row's
 derivative therefore depends only on its own score and on how the scores of the other label are
-distributed, which a histogram summed over all blocks describes. That histogram is collected in a
-pass that is needed anyway, so it is one tree old when it is used.
+distributed, which a histogram summed over all blocks describes.
 """
 
+import math
+from dataclasses import dataclass
+
 import numpy as np
 
-_GRID, _SPACING = np.linspace(-16, 16, 513, retstep=True)
+_FINEST_SPACING = 1 / 16
+_MAX_POINTS = 512
+
+
+@dataclass(frozen=True)
+class ScoreGrid:
+    """Evenly spaced points that span all scores. A row is shared between its two nearest."""
+
+    first: float
+    spacing: float
+    points: int
 
+    @classmethod
+    def spanning(cls, lowest: float, highest: float) -> "ScoreGrid":
+        """The finest grid of a bounded size that reaches both scores."""
+        spacing = max(_FINEST_SPACING, (highest - lowest) / _MAX_POINTS)
+        return cls(lowest, spacing, math.floor((highest - lowest) / spacing) + 2)
 
-def score_histogram(margin: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    """Positives and negatives per grid point; a row is shared between its two nearest points."""
-    lower, beyond = _place(margin)
-    points, shares = np.append(lower, lower + 1), np.append(1 - beyond, beyond)
-    return np.stack([np.bincount(points, np.tile(own, 2) * shares, len(_GRID)) for own in counts])
+    def place(self, margin: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The points below and above each margin, and its share of either."""
+        position = (margin - self.first) / self.spacing
+        lower = position.astype(np.intp)
+        beyond = position - lower
+        return np.stack([lower, lower + 1]), np.stack([1 - beyond, beyond])
 
 
-def rival_table(histogram: np.ndarray) -> np.ndarray:
-    """The derivative for one positive, and for one negative, at each grid point.
+class Rivals:
+    """The derivative for one positive, and for one negative, at each point of a grid.
 
-    All pairs together weigh as much as one pair per row would.
+    ``scores`` holds the positives at each point, and the negatives as its imaginary part. All pairs
+    together weigh as much as one pair per row would.
     """
-    positives, negatives = histogram
-    if not (positives.any() and negatives.any()):
-        return np.zeros(histogram.shape, complex)
-    lead = _SPACING * np.arange(1 - len(_GRID), len(_GRID))
-    behind = 1 / (1 + np.exp(lead))
-    bend = 2j * behind * (1 - behind)
-    of_positive = np.convolve(bend - behind, negatives, "valid")
-    of_negative = np.convolve(bend + 1 - behind, positives, "valid")
-    return np.stack([of_positive, of_negative]) * (1 / positives.sum() + 1 / negatives.sum())
-
-
-def pair_derivatives(margin: np.ndarray, counts: np.ndarray, table: np.ndarray) -> np.ndarray:
-    """The derivative at each row's margin, read from a :func:`rival_table`."""
-    lower, beyond = _place(margin)
-    per_row = table.take(lower, axis=1) * (1 - beyond) + table.take(lower + 1, axis=1) * beyond
-    return (counts * per_row).sum(axis=0)
-
-
-def _place(margin: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The grid point below each margin, and how far it lies on the way to the next."""
-    position = (margin.clip(_GRID[0], _GRID[-1]) - _GRID[0]) / _SPACING
-    lower = np.minimum(position.astype(np.intp), len(_GRID) - 2)
-    return lower, position - lower
+
+    def __init__(self, grid: ScoreGrid, scores: np.ndarray) -> None:
+        self._grid, self.table = grid, np.zeros((2, grid.points), complex)
+        positives, negatives = scores.real, scores.imag
+        if positives.any() and negatives.any():
+            lead = grid.spacing * np.arange(1 - grid.points, grid.points)
+            behind = (1 - np.tanh(lead / 2)) / 2
+            bend = 2j * behind * (1 - behind)
+            self.table[0] = np.convolve(bend - behind, negatives, "valid")
+            self.table[1] = np.convolve(bend + 1 - behind, positives, "valid")
+            self.table *= 1 / positives.sum() + 1 / negatives.sum()
+
+    def derivatives(self, margin: np.ndarray, counts: np.ndarray) -> np.ndarray:
+        """The derivative at each row's margin. ``counts`` holds positives, negatives."""
+        points, shares = self._grid.place(margin)
+        return (counts * (self.table[:, points] * shares).sum(axis=1)).sum(axis=0)
+
+    def summed(self, scores: np.ndarray) -> np.ndarray:
+        """The derivative of each column of ``scores``, which has labels by point as above."""
+        points, columns = np.nonzero(scores != 0)
+        (of_positive, of_negative), labels = self.table[:, points], scores[points, columns]
+        sums = np.zeros(scores.shape[1], complex)
+        np.add.at(sums, columns, of_positive * labels.real + of_negative * labels.imag)
+        return sums

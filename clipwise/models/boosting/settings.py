@@ -9,6 +9,7 @@ LOSSES = LOG_LOSS, SQUARED_ERROR, EXPONENTIAL, PAIRWISE = (
     "pairwise",
 )
 MAX_DEPTH = 16
+MAX_BINS = 255
 
 
 @dataclass(frozen=True)
@@ -18,6 +19,9 @@ class Settings:
     ``l2`` penalises leaf values, ``min_gain`` is the least gain a split must bring, and
     ``min_child_weight`` the least summed loss curvature on either of its sides. The shares are
     drawn anew for every tree. A model never sees the rows of its ``held_out_fold``.
+
+    A feature with at most ``bins`` values can be split between any two of them; the values of
+    other features share that many bins. Models that are fitted together use the largest number.
     """
 
     loss: str = LOG_LOSS
@@ -32,6 +36,7 @@ class Settings:
     level_feature_share: float = 1.0
     seed: int = 0
     held_out_fold: int | None = None
+    bins: int = 64
 
     def __post_init__(self) -> None:
         shares = (self.row_share, self.tree_feature_share, self.level_feature_share)
@@ -39,6 +44,8 @@ class Settings:
             raise ValueError(f"unknown loss {self.loss!r}")
         if not 1 <= self.depth <= MAX_DEPTH:
             raise ValueError(f"the depth must lie between 1 and {MAX_DEPTH}")
+        if not 2 <= self.bins <= MAX_BINS:
+            raise ValueError(f"the bins must number between 2 and {MAX_BINS}")
         if not all(0 < share <= 1 for share in shares):
             raise ValueError("shares must lie above 0 and at most at 1")
         if min(self.trees, self.rate, self.min_child_weight) <= 0 or self.l2 < 0:

@@ -1,115 +1,145 @@
-"""What one task does in each pass of boosting.
-
-Random draws are seeded by tree and block, so a task that runs again after the loss of an executor
-repeats them exactly.
-"""
+"""What one task does in each pass of boosting."""
 
+import gc
 from collections.abc import Iterable, Iterator, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field, replace
 from functools import cache
 from typing import NamedTuple
 
 import numpy as np
 
 from clipwise.models.boosting.binning import Binning
+from clipwise.models.boosting.draws import draw_copies
 from clipwise.models.boosting.losses import derivatives
 from clipwise.models.boosting.nodes import ROOT, decide, find_slots, grow_branch, leaf_values
-from clipwise.models.boosting.pairs import pair_derivatives, score_histogram
+from clipwise.models.boosting.pairs import Rivals, ScoreGrid
 from clipwise.models.boosting.settings import Settings
 
 NodeKey = tuple[int, int]
 # Per model: the part of its tree that is decided, and the nodes that a pass works on.
 Frontier = Mapping[int, tuple[np.ndarray, np.ndarray]]
-_ROW_STREAM = 2
 
 
 class Block(NamedTuple):
-    """Distinct rows: their bins, their label counts by fold and their margins under every model."""
+    """Distinct rows: hashes, bins, label counts by fold, and margins under every model."""
 
-    number: int
+    keys: np.ndarray
     bins: np.ndarray
     counts: np.ndarray
     margins: np.ndarray
 
 
 class NodeSums(NamedTuple):
-    """How many rows reach a node, their histogram and, at a ranker's root, that of its scores."""
+    """How many rows reach a node, and the histogram of their derivatives.
+
+    At a ranker's root, the derivatives depend on the scores of all blocks. So it holds their labels
+    by grid point, their lowest and highest, and a histogram of the drawn labels for each point.
+    """
 
     rows: int
     histogram: np.ndarray
-    scores: np.ndarray
+    scores: np.ndarray | float = 0.0
+    lowest: float = 0.0
+    highest: float = 0.0
 
     def plus(self, other: "NodeSums") -> "NodeSums":
         """The sums over the rows of both."""
-        return NodeSums(*(mine + theirs for mine, theirs in zip(self, other, strict=True)))
+        sums = (mine + theirs for mine, theirs in zip(self[:3], other[:3], strict=True))
+        return NodeSums(*sums, min(self.lowest, other.lowest), max(self.highest, other.highest))
+
+    def __reduce__(self) -> tuple:
+        """Only the occupied cells of the histogram travel."""
+        places = np.flatnonzero(self.histogram != 0).astype(np.int32)
+        occupied = self.histogram.shape, places, self.histogram.take(places)
+        return _received_sums, (self.rows, *occupied, *self[2:])
 
 
 class Decision(NamedTuple):
-    """One decided node of a model's tree, with the row count and scores of its sums."""
+    """One decided node with its row count and, at a ranker's root, what the scores were."""
 
     model: int
     decided: np.ndarray
     rows: int
-    scores: np.ndarray
+    rivals: Rivals | None
+    extremes: tuple[float, float]
 
 
 @dataclass(frozen=True, eq=False)
 class TreeStep:
     """The growing of tree ``number`` of every model.
 
-    ``pending`` lists the finished (model, tree) pairs that the blocks' margins don't include yet,
-    and ``rivals`` holds the table of pair derivatives of each ranker.
+    ``pending`` lists the finished (model, tree) pairs that the blocks' margins don't include yet.
+    A ranker has its entry in ``grids`` while its root is split, and in ``rivals`` after that.
     """
 
     binning: Binning
+    quantum: float
     settings: Sequence[Settings]
     number: int
-    pending: Sequence[tuple[int, np.ndarray]]
-    rivals: Mapping[int, np.ndarray]
+    pending: Sequence[tuple[int, np.ndarray]] = ()
+    grids: Mapping[int, ScoreGrid] = field(default_factory=dict)
+    rivals: Mapping[int, Rivals] = field(default_factory=dict)
 
     def catch_up(self, block: Block) -> Block:
         """The block with the pending trees added to its margins."""
+        _freeze_loaded_modules()
         margins = block.margins.copy() if self.pending else block.margins
         for model, tree in self.pending:
             margins[model] += leaf_values(self.binning, tree, block.bins)
         return block._replace(margins=margins)
 
     def sum_nodes(self, frontier: Frontier, block: Block) -> Iterator[tuple[NodeKey, NodeSums]]:
-        """Per (model, node): the sums over the block's rows that reach it."""
+        """Per (model, node) that the block's rows reach, and for every root: their sums."""
         block = self.catch_up(block)
-        for model, nodes, bins, slopes, slots in self._drawn(frontier, block):
+        for model, bins, counts, margin in self._drawn(frontier, block):
+            if model in self.grids:
+                yield (model, ROOT), self._ranker_root(model, block, bins, counts, margin)
+                continue
+            tree, nodes = frontier[model]
+            slots = find_slots(self.binning, tree, nodes, bins)
+            slopes = self._slopes(model, counts, margin)
             sizes = np.bincount(slots, minlength=len(nodes))
             histograms = self.binning.histograms(bins, slopes, slots, len(nodes) + 1)
-            scores = np.zeros(0)
-            if model in self.rivals and nodes[0] == ROOT:
-                seen = seen_counts(block.counts, self.settings[model].held_out_fold)
-                scores = score_histogram(block.margins[model], seen)
             for slot, node in enumerate(nodes.tolist()):
-                yield (model, node), NodeSums(int(sizes[slot]), histograms[slot], scores)
+                if sizes[slot] or node == ROOT:
+                    yield (model, node), NodeSums(int(sizes[slot]), histograms[slot])
 
     def decide_node(self, entry: tuple[NodeKey, NodeSums]) -> Decision:
         """Decide one node from its sums over all blocks."""
         (model, node), sums = entry
+        rivals = Rivals(self.grids[model], sums.scores) if model in self.grids else None
+        histogram = self._rounded(rivals.summed(sums.histogram)) if rivals else sums.histogram
         settings, nodes = self.settings[model], np.array([node])
-        decided = decide(self.binning, settings, self.number, nodes, sums.histogram[None])
-        return Decision(model, decided, sums.rows, sums.scores)
+        decided = decide(self.binning, settings, self.number, nodes, histogram[None])
+        return Decision(model, decided, sums.rows, rivals, (sums.lowest, sums.highest))
 
     def rows_by_node(self, frontier: Frontier, block: Block) -> Iterator[tuple[NodeKey, tuple]]:
         """Per (model, node): the bins and derivatives of the block's rows that reach it."""
-        for model, nodes, bins, slopes, slots in self._drawn(frontier, self.catch_up(block)):
+        for model, bins, counts, margin in self._drawn(frontier, self.catch_up(block)):
+            tree, nodes = frontier[model]
+            slots = find_slots(self.binning, tree, nodes, bins)
+            slopes = self._slopes(model, counts, margin)
             ends = np.bincount(slots, minlength=len(nodes) + 1).cumsum()
             *groups, _ = np.split(slots.astype(np.uint16).argsort(kind="stable"), ends[:-1])
             for node, rows in zip(nodes.tolist(), groups, strict=True):
                 if len(rows):
-                    yield (model, node), (block.number, bins.take(rows, axis=0), slopes.take(rows))
+                    yield (model, node), (bins.take(rows, axis=0), slopes.take(rows))
 
     def finish_branch(self, entry: tuple[NodeKey, Iterable[tuple]]) -> tuple[int, np.ndarray]:
         """Grow a small node to full depth from the rows that all blocks sent for it."""
+        _freeze_loaded_modules()
         (model, node), parts = entry
-        _, bins, slopes = zip(*sorted(parts, key=lambda part: part[0]), strict=True)
-        rows = np.concatenate(bins), np.concatenate(slopes)
+        rows = map(np.concatenate, zip(*parts, strict=True))
         return model, grow_branch(self.binning, self.settings[model], self.number, node, *rows)
 
+    def grow_whole(self, block: Block) -> Block:
+        """Add every model's next tree to a block that holds all rows."""
+        trees = [
+            self.finish_branch(((model, ROOT), [(bins, self._slopes(model, counts, margin))]))
+            for model, bins, counts, margin in self._drawn(range(len(self.settings)), block)
+        ]
+        return replace(self, pending=trees).catch_up(block)
+
     def held_out(self, block: Block) -> Iterator[tuple]:
         """Per model: the margins and label counts of the rows in its held-out fold."""
         margins = self.catch_up(block).margins
@@ -118,29 +148,62 @@ class TreeStep:
             rows = np.flatnonzero(unseen.any(axis=0))
             yield model, margins[model, rows].tolist(), *unseen[:, rows].tolist()
 
-    def _drawn(self, frontier: Frontier, block: Block) -> Iterator[tuple]:
-        """Per model: its nodes, and bins, derivatives and slots of the rows drawn for this tree."""
+    def _drawn(self, models: Iterable[int], block: Block) -> Iterator[tuple]:
+        """Per model: the bins, label counts and margins of the rows drawn for this tree."""
 
         @cache
         def draw(seed: int, share: float, fold: int | None) -> tuple[np.ndarray, ...]:
             counts = seen_counts(block.counts, fold)
             if share < 1:
-                random = np.random.default_rng([seed, self.number, block.number, _ROW_STREAM])
-                counts = random.binomial(counts, share)
+                counts = draw_copies(block.keys, counts, share, seed, self.number)
             rows = np.flatnonzero(counts.any(axis=0))
             return rows, block.bins.take(rows, axis=0), counts.take(rows, axis=1).astype(float)
 
-        for model, (tree, nodes) in frontier.items():
+        for model in models:
             settings = self.settings[model]
             rows, bins, counts = draw(settings.seed, settings.row_share, settings.held_out_fold)
-            margin = block.margins[model].take(rows)
-            if model in self.rivals:
-                slopes = pair_derivatives(margin, counts, self.rivals[model])
-            else:
-                slopes = derivatives(settings.loss, margin, counts)
-            yield model, nodes, bins, slopes, find_slots(self.binning, tree, nodes, bins)
+            yield model, bins, counts, block.margins[model].take(rows)
+
+    def _slopes(self, model: int, counts: np.ndarray, margin: np.ndarray) -> np.ndarray:
+        if model in self.rivals:
+            return self._rounded(self.rivals[model].derivatives(margin, counts))
+        return self._rounded(derivatives(self.settings[model].loss, margin, counts))
+
+    def _ranker_root(
+        self, model: int, block: Block, bins: np.ndarray, counts: np.ndarray, margin: np.ndarray
+    ) -> NodeSums:
+        grid, margins = self.grids[model], block.margins[model]
+
+        def spread(labels: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+            points, shares = grid.place(values)
+            return points.ravel(), self._rounded(shares * (labels[0] + 1j * labels[1])).ravel()
+
+        seen = seen_counts(block.counts, self.settings[model].held_out_fold)
+        scores = np.zeros(grid.points, complex)
+        np.add.at(scores, *spread(seen, margins))
+        points, drawn = spread(counts, margin)
+        by_point = self.binning.histograms(np.tile(bins, (2, 1)), drawn, points, grid.points)
+        return NodeSums(len(bins), by_point, scores, margins.min(), margins.max())
+
+    def _rounded(self, values: np.ndarray) -> np.ndarray:
+        return (np.rint(values.view(float) / self.quantum) * self.quantum).view(complex)
 
 
 def seen_counts(counts: np.ndarray, held_out_fold: int | None) -> np.ndarray:
     """Label counts by fold, summed over the folds that a model may see."""
     return counts.sum(axis=0) - (0 if held_out_fold is None else counts[held_out_fold])
+
+
+def _received_sums(
+    rows: int, shape: tuple, places: np.ndarray, values: np.ndarray, *scores: object
+) -> NodeSums:
+    histogram = np.zeros(shape, complex)
+    histogram.put(places, values)
+    return NodeSums(rows, histogram, *scores)
+
+
+@cache
+def _freeze_loaded_modules() -> None:
+    """A worker collects garbage after each task, and scanning its modules would outlast a pass."""
+    gc.collect()
+    gc.freeze()

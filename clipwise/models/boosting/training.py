@@ -3,6 +3,7 @@
 As in PLANET (Panda et al. 2009), large nodes are split from histograms that are summed over all
 blocks, one pass per level. Once a node below the root is known to be small, its rows are shuffled
 to one task that finishes the branch, so deep levels need neither passes nor large histograms.
+Sums are exact, so where a node is split never changes how it is split.
 
 A fit takes hundreds to thousands of short passes over cached NumPy blocks. They run as RDD jobs,
 as MLlib's do, because planning a query for each would take longer than the pass.
@@ -10,6 +11,7 @@ as MLlib's do, because planning a query for each would take longer than the pass
 
 from collections import defaultdict
 from collections.abc import Sequence
+from contextlib import ExitStack
 from dataclasses import replace
 from functools import partial
 
@@ -20,17 +22,17 @@ from pyspark.sql import functions as F
 
 from clipwise.models.boosting.block_cache import TREES_PER_CHECKPOINT, BlockCache
 from clipwise.models.boosting.blocks import CountedRows
-from clipwise.models.boosting.losses import starting_margin
 from clipwise.models.boosting.model import BoostedModel
-from clipwise.models.boosting.nodes import DECIDED_NODE, ROOT, children
-from clipwise.models.boosting.pairs import rival_table, score_histogram
+from clipwise.models.boosting.nodes import DECIDED_NODE, ROOT, children, leaves
+from clipwise.models.boosting.pairs import ScoreGrid
 from clipwise.models.boosting.settings import PAIRWISE, Settings
-from clipwise.models.boosting.tasks import Decision, Frontier, NodeSums, TreeStep, seen_counts
-from clipwise.models.shipping import ship_package
+from clipwise.models.boosting.tasks import Decision, Frontier, NodeSums, TreeStep
 
-# The most distinct rows that a branch may hold to be finished by one task.
+# The most distinct rows that a branch may hold to be finished by one task. It also holds no more
+# than a quarter of the table, unless it is so small that a pass costs more than the whole branch.
 BRANCH_ROWS = 100_000
 
+_TRIFLING_BRANCH_ROWS = 5_000
 _BRANCH_ROWS_PER_TASK = 2_000_000
 # A shuffle of rows costs about as much as two passes.
 _MIN_BRANCH_LEVELS = 3
@@ -42,31 +44,32 @@ _MAX_REAPPLIED_ROWS = 75_000
 class Booster:
     """Adds one tree at a time to each of several models of the same rows. Use it in ``with``.
 
-    With ``folds``, the rows need a ``fold`` column that counts from 0.
+    With ``folds``, the rows need a ``fold`` column that counts from 0. Rows that are counted
+    already can serve several boosters.
     """
 
     def __init__(
         self,
-        train: DataFrame,
+        train: DataFrame | CountedRows,
         features: Sequence[str],
         settings: Sequence[Settings],
         folds: int | None = None,
         branch_rows: int = BRANCH_ROWS,
     ) -> None:
-        ship_package(train.sparkSession)
-        counted = CountedRows(train, features, folds)
-        self._spark, self._binning = train.sparkSession, counted.binning
-        self._settings, self._branch_rows = tuple(settings), branch_rows
+        self._made, counted = ExitStack(), train
+        if isinstance(train, DataFrame):
+            bins = max(each.bins for each in settings)
+            counted = self._made.enter_context(CountedRows(train, features, folds, bins))
+        self._spark, self._binning, self._quantum = counted.spark, counted.binning, counted.quantum
+        self._settings = tuple(settings)
+        self._branch_rows = min(branch_rows, max(counted.size // 4, _TRIFLING_BRANCH_ROWS))
         self._pending: list[tuple[int, np.ndarray]] = []
-        self._rivals: dict[int, np.ndarray] = {}
+        self._extremes = {m: (0.0, 0.0) for m, each in enumerate(settings) if each.loss == PAIRWISE}
         self.size = 0
-        self.untrained: list[BoostedModel] = []
-        for model, each in enumerate(settings):
-            labels = seen_counts(counted.label_counts, each.held_out_fold)
-            start = starting_margin(each.loss, *labels.tolist())
-            self.untrained.append(BoostedModel(tuple(features), counted.binning, each.loss, start))
-            if each.loss == PAIRWISE:
-                self._rivals[model] = rival_table(score_histogram(np.zeros(1), labels[:, None]))
+        self.untrained = [
+            BoostedModel(counted.features, counted.binning, each.loss, start)
+            for each, start in zip(settings, counted.starts(settings), strict=True)
+        ]
         self._blocks = BlockCache(self._spark)
         self._blocks.advance(counted.blocks([model.start for model in self.untrained]), trees=0)
         self._block_count = self._blocks.current.getNumPartitions()
@@ -78,6 +81,7 @@ class Booster:
 
     def __exit__(self, *_) -> None:
         self._blocks.release(keep=0)
+        self._made.close()
 
     def extend(self, models: Sequence[BoostedModel], size: int) -> list[BoostedModel]:
         """Grow the models, as they stand now, until the largest has ``size`` trees."""
@@ -101,16 +105,16 @@ class Booster:
         large = {m: [ROOT] for m, each in enumerate(self._settings) if self.size < each.trees}
         small, small_rows = defaultdict(list), 0
         parts = {model: [np.empty(0, DECIDED_NODE)] for model in large}
-        deepest = max(self._settings[model].depth for model in large)
-        for level in range(1, deepest + 1):
+        for level in range(1, max(self._settings[model].depth for model in large) + 1):
             decisions, large = self._split_level(step, _frontier(parts, large)), defaultdict(list)
-            shuffle_pays = deepest - level >= _MIN_BRANCH_LEVELS or bool(small)
-            for model, decided, rows, scores in decisions:
+            if rankers := [decision for decision in decisions if decision.rivals]:
+                step = replace(step, grids={}, rivals={d.model: d.rivals for d in rankers})
+                self._extremes |= {d.model: d.extremes for d in rankers}
+            for model, decided, rows, *_ in decisions:
                 parts[model].append(decided)
-                if scores.size:
-                    self._rivals[model] = rival_table(scores)
-                if level == self._settings[model].depth:
+                if not (levels_left := self._settings[model].depth - level):
                     continue
+                shuffle_pays = levels_left >= _MIN_BRANCH_LEVELS or model in small
                 if rows <= self._branch_rows and shuffle_pays:
                     small[model].extend(children(decided))
                     small_rows += rows
@@ -125,6 +129,9 @@ class Booster:
         """Add a tree to each of some models. The blocks catch up on several at a time."""
         self._pending.extend(trees.items())
         self.size += 1
+        for model in trees.keys() & self._extremes.keys():
+            (lowest, highest), values = self._extremes[model], leaves(trees[model])[1]
+            self._extremes[model] = lowest + values.min(), highest + values.max()
 
     def held_out_tallies(self) -> DataFrame:
         """``model``, ``score`` and label counts of the held-out rows. Store them before growing."""
@@ -137,8 +144,9 @@ class Booster:
         return lists.select("model", F.inline(F.arrays_zip("score", "positives", "negatives")))
 
     def _step(self) -> TreeStep:
-        pending, rivals = tuple(self._pending), dict(self._rivals)
-        return TreeStep(self._binning, self._settings, self.size, pending, rivals)
+        pending = tuple(self._pending)
+        grids = {model: ScoreGrid.spanning(*ends) for model, ends in self._extremes.items()}
+        return TreeStep(self._binning, self._quantum, self._settings, self.size, pending, grids)
 
     def _catch_up(self) -> None:
         if self._pending:

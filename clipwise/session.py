@@ -1,5 +1,6 @@
 """Session set-up and the few helpers that depend on a session's size."""
 
+import os
 from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
@@ -16,6 +17,8 @@ _SETTINGS = {
     "spark.ui.enabled": "false",
     # Recording a Python call site for every Column slows the building of wide plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Over TCP, short Python tasks wait for delayed acknowledgements.
+    "spark.python.unix.domain.socket.enabled": str(os.name == "posix").lower(),
 }
 _SQL_DEFAULTS = {
     # Lookups have one row per key, so hashing them beats sorting whenever they measure small.
