@@ -12,7 +12,8 @@ from importlib import import_module
 from pyspark.sql import DataFrame, SparkSession
 
 from clipwise import plans, schemas
-from clipwise.models import linear, trees
+from clipwise.models import trees
+from clipwise.models.contenders import CONTENDERS
 from clipwise.models.tuning import Grid
 from clipwise.plans import (
     backfills,
@@ -37,10 +38,10 @@ Job = Callable[[SparkSession, Namespace], DataFrame | None]
 Argument = Callable[[ArgumentParser], object]
 
 _CLASSIFIERS = {
-    "logistic": linear.fit_logistic,
-    "svm": linear.fit_svm,
-    "random-forest": trees.fit_random_forest,
-    "boosted-trees": partial(trees.fit_gbt_classifier, trees=200),
+    "logistic": submissions.submit_classifier,
+    "svm": submissions.submit_redemption_svm,
+    "random-forest": partial(submissions.submit_classifier, fit=trees.fit_random_forest),
+    "boosted-trees": submissions.submit_boosted,
 }
 _LINE_LAYOUTS = {"log": schemas.LOG, "candidates": schemas.CANDIDATES}
 _TOTALS = {
@@ -105,6 +106,10 @@ def _calendar(args: Namespace) -> Calendar:
     return Calendar(args.training, args.validation, args.scoring)
 
 
+def _grid(args: Namespace) -> Grid:
+    return Grid(args.trees, args.depths, args.rates, args.row_shares)
+
+
 _OUT = _arg("--out", "new Parquet folder for the resulting rows")
 _OUTPUT_DIR = _arg("output_dir", "folder for the job's tables")
 _FEATURE_DIR = _arg("feature_dir", "folder of the training, validation and scoring files")
@@ -116,6 +121,13 @@ _INBOX = _arg("inbox", "folder in which Parquet files arrive")
 _SERVING_DIR = _arg("serving_dir", "folder of the stored profiles and model")
 _EVERY = _arg("--every", "poll at this interval, such as '1 minute', instead of catching up once")
 _LAYOUT = _arg("--layout", "what the lines hold", choices=_LINE_LAYOUTS, default="log")
+_MODEL_PATH = _arg("model_path", "folder of the saved boosted model")
+_GRID = [
+    _arg("--trees", "numbers of trees", type=int, nargs="+", default=Grid.trees),
+    _arg("--depths", "tree depths", type=int, nargs="+", default=Grid.depths),
+    _arg("--rates", "learning rates", type=float, nargs="+", default=Grid.rates),
+    _arg("--row-shares", "shares of rows per tree", type=float, nargs="+", default=Grid.row_shares),
+]
 _CALENDAR = [
     _arg(
         f"--{name}",
@@ -150,8 +162,18 @@ def _build_features(spark: SparkSession, args: Namespace) -> None:
 )
 def _submit(spark: SparkSession, args: Namespace) -> None:
     """Fit and validate a classifier, and write its probability for every new coupon."""
-    fit = _CLASSIFIERS[args.model]
-    submissions.submit_classifier(spark, args.feature_dir, args.submission, fit)
+    _CLASSIFIERS[args.model](spark, args.feature_dir, args.submission)
+
+
+@_command(
+    "submit-stacked",
+    _FEATURE_DIR,
+    _OUTPUT_DIR,
+    _arg("--models", "the models", choices=CONTENDERS, nargs="+", default=CONTENDERS),
+)
+def _submit_stacked(spark: SparkSession, args: Namespace) -> None:
+    """Fit models on both labelled files and write one submission for each."""
+    submissions.submit_stacked_models(spark, args.feature_dir, args.output_dir, args.models)
 
 
 @_command("submit-ridge", _FEATURE_DIR, _SUBMISSION)
@@ -188,20 +210,29 @@ def _deliveries(spark: SparkSession, args: Namespace) -> None:
     DeliveryRun(spark, args.log_lines, args.candidate_lines, args.output_dir, _calendar(args)).run()
 
 
+@_command("tune", _FEATURE_DIR, *_GRID, _OUT)
+def _tune(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Cross-validate boosted classifiers over a grid and judge the best on the later split."""
+    points = model_selection.tune_boosting(spark, args.feature_dir, _grid(args))
+    return points.sort("mean_auc", ascending=False)
+
+
+@_command("tune-and-save", _FEATURE_DIR, _MODEL_PATH, *_GRID, _OUT)
+def _tune_and_save(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Save the best boosted classifier of a grid and predict the later split with it."""
+    return model_selection.tune_and_predict(spark, args.feature_dir, _grid(args), args.model_path)
+
+
 @_command(
-    "tune",
+    "predict",
+    _MODEL_PATH,
     _FEATURE_DIR,
-    _arg("--trees", "numbers of trees", type=int, nargs="+", default=Grid.trees),
-    _arg("--depths", "tree depths", type=int, nargs="+", default=Grid.depths),
-    _arg("--rates", "learning rates", type=float, nargs="+", default=Grid.rates),
-    _arg("--row-shares", "shares of rows per tree", type=float, nargs="+", default=Grid.row_shares),
+    _arg("--file", "the feature file", choices=FEATURE_FILES, default="scoring"),
     _OUT,
 )
-def _tune(spark: SparkSession, args: Namespace) -> DataFrame:
-    """Cross-validate boosted classifiers over a grid and judge the best on the later split."""
-    grid = Grid(args.trees, args.depths, args.rates, args.row_shares)
-    points = model_selection.tune_boosting(spark, args.feature_dir, grid)
-    return points.sort("mean_auc", ascending=False)
+def _predict(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Predict the rows of a feature file with a saved boosted classifier."""
+    return model_selection.predict_with_saved(spark, args.model_path, args.feature_dir, args.file)
 
 
 @_command("compare", _FEATURE_DIR, _OUT)

@@ -1,3 +1,4 @@
+from dataclasses import replace
 from datetime import date
 
 import numpy as np
@@ -5,8 +6,10 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
+from clipwise.models.contenders import CONTENDERS, LONG_CONTENDERS
 from clipwise.plans import backfills, deliveries, submissions
 from clipwise.plans.deliveries import DeliveryRun
+from clipwise.plans.feature_files import write_feature_files
 from clipwise.plans.feature_tables_sql import (
     COLD_START_FEATURES,
     SCORING_TABLE,
@@ -15,7 +18,9 @@ from clipwise.plans.feature_tables_sql import (
     WARM_CANDIDATES,
 )
 from clipwise.plans.ingestion_sql import LOADED_CANDIDATE_LINES, LOADED_LOG_LINES
-from clipwise.schemas import FEATURES
+from clipwise.schemas import CANDIDATES, FEATURES
+from clipwise.sources.csv_files import read_submission
+from clipwise.sources.tables import read_candidate_table, read_log_table
 from clipwise.splits import Calendar, Split
 from tests import brute_force
 from tests.brute_force import margins, matrix
@@ -68,6 +73,55 @@ def test_forest_submission_covers_every_candidate(spark, small_dir):
     assert_same_rows(
         found.where("score BETWEEN 0 AND 1").drop("score").distinct().toArrow(), expected
     )
+    assert new_pair_auc(small_dir, found.toArrow()) >= 0.7
+
+
+def with_features(data_dir, scored: pa.Table):
+    return scored.to_pandas().drop_duplicates().merge(duck(data_dir, SCORING_TABLE).to_pandas())
+
+
+def new_pair_auc(data_dir, scored: pa.Table) -> float:
+    """The purchase label favours pairs without history, so any useful model ranks those first."""
+    rows = with_features(data_dir, scored)
+    return brute_force.auc(rows.f1 + rows.f2 + rows.f6 == 0, rows.score)
+
+
+def assert_scores_every_candidate(data_dir, table: pa.Table, least_auc: float) -> None:
+    assert_same_rows(table.select(CANDIDATES.names), duck(data_dir, "FROM candidates"))
+    lines = table.group_by([*KEY.split(", "), "score"]).aggregate([])
+    assert table["submitted_rows"].unique().to_pylist() == [len(lines)]
+    (validation_auc,) = table["validation_auc"].unique().to_pylist()
+    assert validation_auc >= least_auc
+
+
+def test_boosted_submission(spark, small_dir):
+    table = submissions.boosted_submission(spark, small_dir).toArrow()
+    assert_scores_every_candidate(small_dir, table, 0.78)
+    assert new_pair_auc(small_dir, table) >= 0.7
+
+
+def test_svm_submission_favours_quick_redeemers(spark, small_dir):
+    table = submissions.linear_svm_submission(spark, small_dir).toArrow()
+    assert_scores_every_candidate(small_dir, table, 0.7)
+    rows = with_features(small_dir, table).query("f1 > 0").sort_values("margin")
+    assert rows.score.is_monotonic_increasing
+    assert rows.score[rows.f4 == rows.f1].mean() > rows.score[rows.f4 == 0].mean()
+
+
+def test_every_stacked_model_writes_its_own_submission(spark, small_dir, tmp_path):
+    features, out = str(tmp_path / "features"), str(tmp_path / "out")
+    log, candidates = read_log_table(spark, small_dir), read_candidate_table(spark, small_dir)
+    write_feature_files(log, candidates, features)
+    boosted = {name: replace(each, trees=20) for name, each in LONG_CONTENDERS.items()}
+    table = submissions.submit_stacked_models(spark, features, out, boosted=boosted).toArrow()
+    for name in CONTENDERS:
+        own = table.filter(np.asarray(table["model_name"]) == name)
+        written = read_submission(spark, f"{out}/{name}").toArrow()
+        assert_same_rows(own.select(CANDIDATES.names), duck(small_dir, "FROM candidates"))
+        assert_same_rows(own.select(written.column_names), written)
+        assert new_pair_auc(small_dir, own) >= 0.7
+    ridge = submissions.ridge_stacked_submission(spark, small_dir).toArrow()
+    assert_same_rows(read_submission(spark, f"{out}/ridge").toArrow(), ridge)
 
 
 def test_validation_report(spark, small_dir):
