@@ -1,7 +1,7 @@
 """Raw CSV lines as senders deliver them: one row per line, identified by file and position.
 
 Lines are split at every comma, without quoting or trimming. A resent line repeats its row exactly,
-so ``distinct`` removes it, while equal text at another position stays as another event.
+so one row per position stays, while equal text at another position stays as another event.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -43,16 +43,13 @@ def parse_lines(lines: DataFrame, schema: StructType) -> DataFrame:
 
 def loaded_rows(parsed: DataFrame, schema: StructType, *extra: str) -> DataFrame:
     """Each well-formed line once: its position, any ``extra`` columns and its typed fields."""
-    return (
-        parsed.where(F.col("status") == LOADED)
-        .select(*schemas.LINE_POSITION.names, *extra, *schema.names)
-        .distinct()
-    )
+    loaded = parsed.where(F.col("status") == LOADED)
+    return _once(loaded.select(*schemas.LINE_POSITION.names, *extra, *schema.names))
 
 
 def malformed_lines(parsed: DataFrame) -> DataFrame:
     """Each malformed line once, with its position, text and reason."""
-    return parsed.where(F.col("reason").isNotNull()).select(*schemas.QUARANTINE.names).distinct()
+    return _once(parsed.where(F.col("reason").isNotNull()).select(*schemas.QUARANTINE.names))
 
 
 def file_verdicts(parsed: DataFrame) -> DataFrame:
@@ -72,6 +69,11 @@ def file_verdicts(parsed: DataFrame) -> DataFrame:
     )
 
 
+def _once(rows: DataFrame) -> DataFrame:
+    """A stream keeps only positions as state. At rest, comparing whole rows spares a sort."""
+    return rows.dropDuplicates(schemas.LINE_POSITION.names) if rows.isStreaming else rows.distinct()
+
+
 def _is_valid(text: Column, field: StructField) -> Column:
     if field.dataType == schemas.TEXT:
         return F.lit(True)

@@ -1,7 +1,7 @@
 """Upserts on plain Parquet."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,11 +18,15 @@ class KeyedTable:
     A version holds only the rows that changed, so an upsert costs what the change costs; every
     sixteenth holds all rows, so a read never merges more than sixteen folders. A version counts
     once its marker exists: a stopped write leaves the last complete table readable.
+
+    Each snapshot frees the versions that this object wrote before the previous snapshot, which
+    gives readers sixteen versions to finish. Versions of earlier runs are never removed.
     """
 
     spark: SparkSession
     path: str
     keys: Sequence[str]
+    _written: list[int] = field(default_factory=list, init=False)
 
     def next_version(self) -> int:
         """The number of complete versions."""
@@ -41,9 +45,13 @@ class KeyedTable:
             raise ValueError(f"{self.path} expects version {expected}, not {version}")
         if version and version % _SNAPSHOT_EVERY == 0:
             newest = changes.withColumn("version", F.lit(version))
-            changes = self._latest(self._history().unionByName(newest))
+            changes = self._latest(newest.unionByName(self._history()))
         changes.write.parquet(self._folder(version), mode="overwrite")
         folders.touch(self.spark, folders.child(self.path, "_complete", str(version)))
+        self._written.append(version)
+        while self._written[0] < version - version % _SNAPSHOT_EVERY - _SNAPSHOT_EVERY:
+            system, location = folders.locate(self.spark, self._folder(self._written.pop(0)))
+            system.delete(location, True)
         return True
 
     def _folder(self, version: int) -> str:

@@ -4,7 +4,7 @@ Each batch is joined like a table at rest, so its own hot keys are found and spl
 folder named after its number, which a batch that runs again after a stop simply replaces.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
@@ -12,9 +12,9 @@ from pyspark.sql.types import StructType
 from clipwise.models.linear import LinearModel
 from clipwise.operators.features import attach_features
 from clipwise.operators.profiles import Profiles
-from clipwise.schemas import SUBMISSION
+from clipwise.schemas import LONG, SUBMISSION, TEXT, layout
 from clipwise.session import small_table
-from clipwise.sources.folders import child, count_entries
+from clipwise.sources.folders import child, count_entries, exists
 from clipwise.sources.tables import replace_table
 from clipwise.streaming.arrivals import start
 
@@ -38,32 +38,48 @@ def score_arriving_candidates(
     output_dir: str,
     every: str | None = None,
 ) -> list[StreamingQuery]:
-    """Append the submission rows that no earlier batch has written, scored by a saved model."""
+    """Append the submission rows that no earlier batch has written, scored by a saved model.
+
+    Written rows are also filed by their day of receipt, so a batch reads only the days it holds.
+    """
     model = LinearModel.load(candidates.sparkSession, model_path)
-    key = F.struct("user_id", "coupon_id", "date_received")
+    by_day = child(output_dir, "by_day")
 
     def append(batch: DataFrame, number: int) -> None:
         scored = model.score(_featured(batch, profile_dir)).select(*SUBMISSION.names).distinct()
-        written = read_batches(batch.sparkSession, output_dir, SUBMISSION, before=number)
-        keys = batch.select(key.alias("key")).distinct()
-        met_again = written.join(keys, key == keys["key"], "left_semi")
-        replace_table(scored.subtract(met_again), _batch_folder(output_dir, number))
+        fresh = scored.subtract(_written_before(batch, by_day, number))
+        written = replace_table(fresh, _batch_folder(output_dir, number))
+        filed = written.withColumns({"day": _day(), "batch": F.lit(number)}).write
+        filed.option("partitionOverwriteMode", "dynamic")
+        filed.parquet(by_day, mode="overwrite", partitionBy=["day", "batch"])
 
     writer = candidates.writeStream.foreachBatch(append)
     return [start(candidates.sparkSession, writer, child(output_dir, "checkpoint"), every)]
 
 
-def read_batches(
-    spark: SparkSession, output_dir: str, schema: StructType, before: int | None = None
-) -> DataFrame:
-    """The rows appended so far, or those of the batches ``before`` a given one."""
-    batches = count_entries(spark, child(output_dir, "rows")) if before is None else before
+def read_batches(spark: SparkSession, output_dir: str, schema: StructType) -> DataFrame:
+    """The rows appended so far."""
+    batches = count_entries(spark, child(output_dir, "rows"))
     if not batches:
         return small_table(spark, [], schema)
     paths = (_batch_folder(output_dir, number) for number in range(batches))
     return spark.read.schema(schema).parquet(*paths)
 
 
+def _day() -> Column:
+    return F.coalesce(F.col("date_received").cast("string"), F.lit("unknown"))
+
+
+def _written_before(batch: DataFrame, by_day: str, number: int) -> DataFrame:
+    """What the batches before this one wrote for its days."""
+    spark = batch.sparkSession
+    folders = [child(by_day, f"day={day}") for (day,) in batch.select(_day()).distinct().collect()]
+    if not (found := [folder for folder in folders if exists(spark, folder)]):
+        return small_table(spark, [], SUBMISSION)
+    reader = spark.read.schema(layout(SUBMISSION, day=TEXT, batch=LONG)).option("basePath", by_day)
+    return reader.parquet(*found).where(F.col("batch") < number).select(*SUBMISSION.names)
+
+
 def _featured(batch: DataFrame, profile_dir: str) -> DataFrame:
     return attach_features(batch, Profiles.load(batch.sparkSession, profile_dir).narrowed_to(batch))
 

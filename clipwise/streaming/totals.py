@@ -34,9 +34,10 @@ class RunningTotals:
         self, arrivals: DataFrame, output_dir: str, every: str | None = None
     ) -> list[StreamingQuery]:
         """Keep the table in ``output_dir`` current. A batch's number is its version there."""
+        table = self._table(arrivals.sparkSession, output_dir)
 
         def upsert(changed: DataFrame, batch: int) -> None:
-            if not self._table(changed.sparkSession, output_dir).upsert(changed, batch):
+            if not table.upsert(changed, batch):
                 # The batch was stored before a stop, but has to run again to advance the state.
                 changed.write.format("noop").mode("overwrite").save()
 

@@ -124,6 +124,25 @@ def test_streamed_submission_has_no_repeats_across_batches(spark, awkward_dir, t
     assert_same_rows(rows, duck(awkward_dir, logistic_sql(awkward_dir)), tolerance=1e-7)
 
 
+def test_a_late_batch_reads_only_its_own_days(spark, small_dir, tmp_path, serving):
+    inbox, out = tmp_path / "inbox", tmp_path / "out"
+    inbox.mkdir()
+
+    def deliver(name, table):
+        pq.write_table(table, inbox / name)
+        arrivals = read_arrivals(spark, str(inbox), schemas.CANDIDATES)
+        finish(scoring.score_arriving_candidates(arrivals, *serving, str(out)))
+        return scoring.read_batches(spark, str(out), schemas.SUBMISSION).toArrow()
+
+    before = deliver("all", duck(small_dir, "FROM candidates"))
+    others = set(out.glob("by_day/*/*/*.parquet")) - set(out.glob("by_day/*-07-09/*/*.parquet"))
+    for file in others:
+        file.write_text("overwritten by the test, so that reading it would fail")
+    late = duck(small_dir, "FROM candidates WHERE date_received = '2016-07-09'")
+    assert others and len(late)
+    assert_same_rows(deliver("late", late), before)
+
+
 def test_a_polling_stream_picks_up_files_while_it_runs(spark, awkward_dir, tmp_path):
     job, log = totals.USER_PROFILES, duck(awkward_dir, "FROM coupon_log")
     inbox, out = tmp_path / "inbox", str(tmp_path / "out")

@@ -9,7 +9,7 @@ from clipwise.plans.feature_files import write_shifted_tables
 from clipwise.plans.ingestion import load_clean_files, load_feature_texts, load_lines, store_events
 from clipwise.plans.questions import run_sql
 from clipwise.schemas import LOG
-from clipwise.sources import event_store, scratch
+from clipwise.sources import event_store, keyed_table, scratch
 from clipwise.sources.feature_texts import data_lines, feature_values
 from clipwise.sources.keyed_table import KeyedTable
 from clipwise.sources.tables import read_log_table, read_table
@@ -25,6 +25,25 @@ def test_scratch_tables_lie_in_the_shared_folder(spark):
     assert files and all(Path(urlparse(file).path).is_relative_to(shared) for file in files)
 
 
+def test_only_scratch_tables_are_freed(spark, tmp_path):
+    spark.range(3).write.parquet(str(tmp_path), mode="overwrite")
+    foreign = spark.read.parquet(str(tmp_path))
+    with scratch.scratch_table(foreign) as table:
+        files = [Path(urlparse(file).path) for file in table.inputFiles()]
+    scratch.release(foreign)
+    assert files and not any(file.exists() for file in files) and foreign.count() == 3
+
+
+def test_a_writer_frees_only_its_own_superseded_versions(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(keyed_table, "_SNAPSHOT_EVERY", 2)
+    earlier, table = (KeyedTable(spark, str(tmp_path), ["id"]) for _ in range(2))
+    for version in range(7):
+        changes = spark.range(version, version + 1).withColumn("v", F.lit(version))
+        (table if version else earlier).upsert(changes, version)
+    assert sorted(path.name[-1] for path in tmp_path.glob("version=*")) == ["0", "4", "5", "6"]
+    assert dict(table.read().collect()) == {version: version for version in range(7)}
+
+
 def test_a_cluster_must_name_a_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
