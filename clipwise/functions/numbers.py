@@ -52,11 +52,6 @@ def softplus(margin: Column) -> Column:
     return F.greatest(margin, F.lit(0.0)) + F.log1p(F.exp(-F.abs(margin)))
 
 
-def clip_to_unit(value: Column) -> Column:
-    """Keep a mean of 0/1 labels inside [0, 1] despite rounding."""
-    return F.least(F.greatest(value, F.lit(0.0)), F.lit(1.0))
-
-
 def threshold_label(score: Column, threshold: float = CLASS_THRESHOLD) -> Column:
     """Class 1 for a score strictly above the threshold, else 0."""
     return (score > threshold).cast("int")

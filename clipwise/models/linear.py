@@ -104,8 +104,7 @@ def fit_ridge(
     train: DataFrame, features: Sequence[str] = FEATURES, alpha: float = 1.0
 ) -> LinearModel:
     """Minimise the summed squared error plus ``alpha`` times the squared weights."""
-    l2 = alpha / max(train.count(), 1)
-    model = _from_array(features, solve_least_squares(train, features, 0.0, l2))
+    model = _from_array(features, solve_least_squares(train, features, 0.0, alpha, summed=True))
     return _with_objective(model, train, F.sum(_squared_error(model)), l2=alpha)
 
 

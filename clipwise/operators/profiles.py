@@ -22,6 +22,7 @@ from clipwise.operators.tables import distinct_keys
 from clipwise.schemas import MERCHANT, MERCHANT_FEATURES, PAIR, PAIR_FEATURES, USER, USER_FEATURES
 from clipwise.session import run_together
 from clipwise.sources import folders
+from clipwise.sources.scratch import materialize
 from clipwise.sources.tables import replace_table
 from clipwise.splits import SCORING, Split
 
@@ -110,6 +111,11 @@ def window_profiles(log: DataFrame, split: Split = SCORING) -> Profiles:
     return profiles_as_of(sample_window(log, split), split.cutoff)
 
 
+def window_users(log: DataFrame, split: Split = SCORING) -> DataFrame:
+    """The user profiles of :func:`window_profiles` alone, without the shuffle by pair."""
+    return user_features(event_counts(sample_window(log, split), USER, split.cutoff))
+
+
 def profiles_from_pairs(pair_counts: DataFrame) -> Profiles:
     """Profiles whose user and merchant counts are the sums of the given pair counts."""
     return Profiles(
@@ -123,14 +129,17 @@ def profiles_before_receipt(log: DataFrame) -> Profiles:
     """Profiles by ``date_received``, as they stood on the eve of each day a coupon was issued.
 
     Events are first counted per day, so a key's window has one row per day however busy it is.
+    Users and merchants are summed from the days of pairs, so the log is counted once.
     """
     day = ("date_received",)
+    pair_days = materialize(daily_counts(log, PAIR))
 
     def earlier_counts(keys: Sequence[str]) -> DataFrame:
         days_so_far = so_far(keys, "event_day")
         earlier = [(F.sum(name).over(days_so_far) - F.col(name)).alias(name) for name in COUNTS]
         receipt_day = F.when(F.col("received") > 0, F.col("event_day")).alias(*day)
-        counts = daily_counts(log, keys).select(*keys, receipt_day, *earlier)
+        days = pair_days if keys == PAIR else add_up(pair_days, [*keys, "event_day"])
+        counts = days.select(*keys, receipt_day, *earlier)
         return counts.where(F.col(*day).isNotNull())
 
     return Profiles(

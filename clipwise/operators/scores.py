@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from clipwise.functions.numbers import is_finite, ratio
 from clipwise.operators.skew import salted_join
+from clipwise.sources.scratch import materialize
 
 
 def minmax_scale(
@@ -15,7 +16,8 @@ def minmax_scale(
     """Add ``target``: ``source`` rescaled to [0, 1] by its group's range, 0 for a constant."""
     extremes = [F.min(source).alias("_lowest"), F.max(source).alias("_highest")]
     if groups:
-        bounded = salted_join(rows, rows.groupBy(*groups).agg(*extremes), groups)
+        # Stored bounds have a known size, so a few of them are broadcast without moving the rows.
+        bounded = salted_join(rows, materialize(rows.groupBy(*groups).agg(*extremes)), groups)
     else:
         bounds = rows.agg(*extremes).first().asDict()
         bounded = rows.withColumns({name: F.lit(x).cast("double") for name, x in bounds.items()})

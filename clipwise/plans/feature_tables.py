@@ -5,7 +5,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from clipwise.operators import candidates, features
-from clipwise.operators.profiles import trailing_merchant_features, window_profiles
+from clipwise.operators.profiles import trailing_merchant_features, window_profiles, window_users
 from clipwise.operators.sampling import holdout_split
 from clipwise.operators.tables import stack_tables
 from clipwise.session import run_together
@@ -59,7 +59,7 @@ def pair_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def user_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's coupon and purchase habits in the scoring window."""
-    return window_profiles(read_log_table(spark, data_dir)).users
+    return window_users(read_log_table(spark, data_dir))
 
 
 def merchant_profiles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -86,6 +86,14 @@ def test_cold_candidates_are_picked_before_the_user_join(spark, medium_dir):
     assert plan[: plan.index("Filter isnull(f1")].count("Join LeftOuter") == 2
 
 
+def test_scores_are_scaled_where_they_lie(spark, medium_dir):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "16k")
+    try:
+        assert "hashpartitioning" not in plan_of(score_reports.scaled_scores(spark, medium_dir))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
 def test_a_join_that_would_repeat_lookup_rows_is_refused(skewed):
     with pytest.raises(ValueError, match="full"):
         salted_join(skewed, skewed, ["key"], "full")
