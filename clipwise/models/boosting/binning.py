@@ -8,6 +8,11 @@ MISSING_BIN = 0
 NO_SPLIT = 0
 
 
+def occupied(sums: np.ndarray) -> np.ndarray:
+    """The flat places of the complex sums that aren't 0. Their parts compare faster as doubles."""
+    return np.flatnonzero((sums.view(float) != 0).view(np.uint16) != 0)
+
+
 class Binning:
     """Bin 0 of a feature holds its missing values; the others end at its cuts.
 
@@ -25,12 +30,11 @@ class Binning:
             splits += [(feature, MISSING_BIN, last) for last in range(1, width - 1)]
             if missing:
                 splits += [(feature, MISSING_BIN + 1, last) for last in range(1, width)]
-        self.split_feature, first, last = np.array(splits).T.copy()
-        every_bin = np.arange(max(widths))
-        self.is_right = (every_bin < first[:, None]) | (every_bin > last[:, None])
+        self.split_feature, first, last = np.array(splits, np.int32).T.copy()
+        self._first_bin, self._further_bins = np.array([first, last - first], np.uint8)
         self.first_cell = np.cumsum([0, *widths])
         # The split whose run ends at a cell: with the missing values, and without them.
-        self._ending_at = np.full((2, self.cells), NO_SPLIT)
+        self._ending_at = np.full((2, self.cells), NO_SPLIT, np.int32)
         self._ending_at[first, self.first_cell[self.split_feature] + last] = range(len(splits))
 
     @property
@@ -46,20 +50,35 @@ class Binning:
         bins[~np.isfinite(values)] = MISSING_BIN
         return bins
 
-    def goes_right(self, bins: np.ndarray, splits: np.ndarray) -> np.ndarray:
-        """Whether each row falls outside its split's run of bins."""
-        row_starts = np.arange(0, bins.size, bins.shape[1])
-        tested = bins.take(row_starts + self.split_feature.take(splits))
-        return self.is_right.take(splits * self.is_right.shape[1] + tested)
+    def goes_right(self, bins: np.ndarray, splits: np.ndarray, slots: np.ndarray) -> np.ndarray:
+        """Whether each row falls outside the run of bins of the split in its slot."""
+        places = self.split_feature.take(splits).astype(np.intp).take(slots)
+        places += np.arange(0, bins.size, bins.shape[1])
+        tested = bins.take(places)
+        if any(self.has_missing):
+            # A bin below the run wraps round to 255.
+            tested -= self._first_bin.take(splits).take(slots)
+        return tested > self._further_bins.take(splits).take(slots)
 
     def histograms(
-        self, bins: np.ndarray, derivatives: np.ndarray, slots: np.ndarray, slot_count: int
+        self,
+        bins: np.ndarray,
+        derivatives: np.ndarray,
+        slots: np.ndarray,
+        slot_count: int,
+        features: Sequence[int],
     ) -> np.ndarray:
-        """The sum of the rows' derivatives per slot and cell."""
+        """The sum of the rows' derivatives per slot and cell of ``features``.
+
+        The first feature is always counted, as it gives the totals.
+        """
         sums = np.zeros(slot_count * self.cells, complex)
-        slot_starts = slots * self.cells
-        for feature in range(bins.shape[1]):
-            np.add.at(sums[self.first_cell[feature] :], slot_starts + bins[:, feature], derivatives)
+        slot_starts, places = slots * self.cells, np.empty(len(slots), np.intp)
+        for feature in {0, *features}:
+            places[:] = bins[:, feature]
+            if slot_count > 1:
+                places += slot_starts
+            np.add.at(sums[self.first_cell[feature] :], places, derivatives)
         return sums.reshape(slot_count, self.cells)
 
     def totals(self, histograms: np.ndarray) -> np.ndarray:
@@ -69,16 +88,17 @@ class Binning:
     def candidates(self, histograms: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The splits that end at an occupied cell: histogram, split, and the sum sent left."""
         flat = histograms.ravel()
-        places = np.flatnonzero(flat != 0)
+        places = occupied(flat)
         slots = places // self.cells
         cells = places - slots * self.cells
         running = np.zeros(len(places) + 1, complex)
-        flat.take(places).cumsum(out=running[1:])
-        features = np.arange(0, flat.size, self.cells)[:, None] + self.first_cell[:-1]
-        starts = places.searchsorted(features.ravel())
-        lengths = np.diff(starts, append=len(places))
-        left = running[1:] - running[starts].repeat(lengths)
+        left = flat.take(places).cumsum(out=running[1:])
+        features = (np.arange(0, flat.size, self.cells)[:, None] + self.first_cell[:-1]).ravel()
+        bounds = places.searchsorted(np.concatenate([features, [flat.size]]))
+        lengths = bounds[1:] - bounds[:-1]
+        left -= running.take(bounds[:-1]).repeat(lengths)
         if not any(self.has_missing):
             return slots, self._ending_at[0].take(cells), left
-        present = left - flat[features.ravel()].repeat(lengths)
-        return np.tile(slots, 2), self._ending_at[:, cells].ravel(), np.append(left, present)
+        splits = self._ending_at.take(cells, axis=1).ravel()
+        present = left - flat.take(features).repeat(lengths)
+        return np.tile(slots, 2), splits, np.append(left, present)

@@ -17,14 +17,24 @@ class BlockCache:
         self._spark, self._next_checkpoint = spark, 0
         self._cached: list[RDD] = []
         self._checkpointed: list[RDD] = []
+        self._replicated: RDD | None = None
 
     @property
     def current(self) -> RDD:
         """The newest version."""
         return self._cached[-1]
 
+    @property
+    def replicated(self) -> RDD:
+        """The newest version with every block in every partition, for a table known to be tiny."""
+        if self._replicated is None:
+            copies = [self.current.coalesce(1)] * self.current.getNumPartitions()
+            self._replicated = self._spark.sparkContext.union(copies)
+        return self._replicated
+
     def advance(self, blocks: RDD, trees: int) -> None:
         """Make current the blocks whose margins include that many trees."""
+        self._replicated = None
         self._cached.append(blocks.persist(StorageLevel.MEMORY_AND_DISK_DESER))
         if trees >= self._next_checkpoint:
             blocks.checkpoint()

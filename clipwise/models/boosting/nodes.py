@@ -28,6 +28,21 @@ def children(decided: np.ndarray) -> np.ndarray:
     return np.concatenate([2 * parents, 2 * parents + 1])
 
 
+def drawn_features(
+    binning: Binning, settings: Settings, tree_number: int, level: int | None = None
+) -> list[int]:
+    """The features that a tree, or one level of it, may split on; the same in every task."""
+    drawn = np.arange(len(binning.cuts))
+    if settings.draws_features:
+        shares = {0: settings.tree_feature_share}
+        if level is not None:
+            shares[level + 1] = settings.level_feature_share
+        for draw, share in shares.items():
+            random = np.random.default_rng([settings.seed, tree_number, draw, _FEATURE_STREAM])
+            drawn = random.permutation(drawn)[: max(int(share * len(drawn)), 1)]
+    return drawn.tolist()
+
+
 def decide(
     binning: Binning,
     settings: Settings,
@@ -49,19 +64,22 @@ def decide(
     merit = left.real**2 / weight(left)
     merit += right.real**2 / weight(right)
     merit *= (np.minimum(left.imag, right.imag) >= settings.min_child_weight) & (splits != NO_SPLIT)
-    if min(settings.tree_feature_share, settings.level_feature_share) < 1:
-        allowed = _drawn_features(len(binning.cuts), settings, tree_number, level_of(nodes[0]))
+    if settings.draws_features:
+        allowed = np.zeros(len(binning.cuts), bool)
+        allowed[drawn_features(binning, settings, tree_number, level_of(nodes[0]))] = True
         merit *= allowed[binning.split_feature].take(splits)
     best = totals.real**2 / weight(totals) + max(settings.min_gain, _NOISE_GAIN)
     best = np.nextafter(best, np.inf)
     np.maximum.at(best, slots, merit)
     tied = np.flatnonzero(merit == best.take(slots))
-    tied = tied[np.lexsort([splits[tied], slots[tied]])]
-    chosen = tied[np.diff(slots[tied], prepend=-1) > 0]
+    first = np.full(len(nodes), len(binning.split_feature), splits.dtype)
+    np.minimum.at(first, slots[tied], splits[tied])
+    chosen = tied[splits[tied] == first[slots[tied]]]
 
-    decided, sides = np.zeros(len(nodes), DECIDED_NODE), np.column_stack([totals, 0 * totals])
+    decided, sides = np.zeros(len(nodes), DECIDED_NODE), totals[:, None].repeat(2, axis=1)
     decided["node"], decided["split"][slots[chosen]] = nodes, splits[chosen]
-    sides[slots[chosen]] = np.column_stack([left[chosen], right[chosen]])
+    sides[slots[chosen], 0] = left[chosen]
+    sides[:, 1] -= sides[:, 0]
     decided["values"], decided["weights"] = -settings.rate * sides.real / weight(sides), sides.imag
     return decided
 
@@ -79,7 +97,8 @@ def grow_branch(
     Only the smaller child of a split is counted; its sibling's histogram is the remainder.
     """
     nodes, slots = np.array([top]), np.zeros(len(bins), np.intp)
-    histograms, branch = binning.histograms(bins, derivatives, slots, 1), []
+    features = drawn_features(binning, settings, tree_number)
+    histograms, branch = binning.histograms(bins, derivatives, slots, 1, features), []
     for level in range(level_of(top), settings.depth):
         branch.append(decide(binning, settings, tree_number, nodes, histograms))
         splits = branch[-1]["split"].astype(np.intp)
@@ -87,14 +106,15 @@ def grow_branch(
         if level + 1 == settings.depth or not len(parents):
             break
         # Rows that have reached a leaf wait in one spare slot after the open nodes.
-        sides = 2 * slots + binning.goes_right(bins, np.append(splits, NO_SPLIT).take(slots))
+        sides = 2 * slots + binning.goes_right(bins, np.append(splits, NO_SPLIT), slots)
         sizes = np.bincount(sides, minlength=2 * len(nodes) + 2)
         smaller = 2 * parents + (sizes[2 * parents + 1] < sizes[2 * parents])
         opened = np.concatenate([smaller, smaller ^ 1])
-        nodes, slots = 2 * nodes[opened // 2] + opened % 2, _positions(opened, len(sizes))[sides]
+        nodes = 2 * nodes[opened // 2] + opened % 2
+        slots = _positions(opened, len(sizes)).take(sides)
         rows = np.flatnonzero(slots < len(parents))
         above, histograms = histograms, binning.histograms(
-            bins.take(rows, axis=0), derivatives.take(rows), slots.take(rows), len(nodes)
+            bins.take(rows, axis=0), derivatives.take(rows), slots.take(rows), len(nodes), features
         )
         counted, remainders = histograms.reshape(2, len(parents), -1)
         above.take(parents, axis=0, out=remainders, mode="clip")
@@ -134,7 +154,7 @@ def _descend(binning: Binning, tree: np.ndarray, bins: np.ndarray, depth: int) -
     splits[above["node"]] = above["split"]
     nodes = np.full(len(bins), ROOT)
     for _ in range(depth):
-        nodes += nodes + binning.goes_right(bins, splits.take(nodes))
+        nodes += nodes + binning.goes_right(bins, splits, nodes)
     return nodes
 
 
@@ -147,13 +167,3 @@ def _positions(chosen: np.ndarray, count: int) -> np.ndarray:
 
 def _leftmost_below(nodes: np.ndarray, depth: int) -> np.ndarray:
     return nodes << (depth - level_of(nodes))
-
-
-def _drawn_features(count: int, settings: Settings, tree_number: int, level: int) -> np.ndarray:
-    """A mask of the features that a level may split on, the same in every task."""
-    drawn = np.arange(count)
-    shares = {0: settings.tree_feature_share, level + 1: settings.level_feature_share}
-    for draw, share in shares.items():
-        random = np.random.default_rng([settings.seed, tree_number, draw, _FEATURE_STREAM])
-        drawn = random.permutation(drawn)[: max(int(share * len(drawn)), 1)]
-    return np.isin(np.arange(count), drawn)

@@ -59,10 +59,7 @@ class Rivals:
         points, shares = self._grid.place(margin)
         return (counts * (self.table[:, points] * shares).sum(axis=1)).sum(axis=0)
 
-    def summed(self, scores: np.ndarray) -> np.ndarray:
-        """The derivative of each column of ``scores``, which has labels by point as above."""
-        points, columns = np.nonzero(scores != 0)
-        (of_positive, of_negative), labels = self.table[:, points], scores[points, columns]
-        sums = np.zeros(scores.shape[1], complex)
-        np.add.at(sums, columns, of_positive * labels.real + of_negative * labels.imag)
-        return sums
+    def at_points(self, points: np.ndarray, labels: np.ndarray) -> np.ndarray:
+        """The derivative for the ``labels`` at each point, which are given as in ``scores``."""
+        of_positive, of_negative = self.table.take(points, axis=1)
+        return of_positive * labels.real + of_negative * labels.imag

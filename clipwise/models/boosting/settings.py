@@ -51,6 +51,11 @@ class Settings:
         if min(self.trees, self.rate, self.min_child_weight) <= 0 or self.l2 < 0:
             raise ValueError("trees, rate and min_child_weight must be positive, l2 not negative")
 
+    @property
+    def draws_features(self) -> bool:
+        """Whether trees or their levels do without some features."""
+        return min(self.tree_feature_share, self.level_feature_share) < 1
+
 
 DEEP_CLASSIFIER = Settings(trees=100, rate=0.3, depth=6, l2=1.0, min_child_weight=1.0, seed=1000)
 LONG_CLASSIFIER = Settings(trees=1000, l2=1.0, min_child_weight=1.0)

@@ -8,10 +8,18 @@ from typing import NamedTuple
 
 import numpy as np
 
-from clipwise.models.boosting.binning import Binning
+from clipwise.models.boosting.binning import Binning, occupied
 from clipwise.models.boosting.draws import draw_copies
 from clipwise.models.boosting.losses import derivatives
-from clipwise.models.boosting.nodes import ROOT, decide, find_slots, grow_branch, leaf_values
+from clipwise.models.boosting.nodes import (
+    ROOT,
+    decide,
+    drawn_features,
+    find_slots,
+    grow_branch,
+    leaf_values,
+    level_of,
+)
 from clipwise.models.boosting.pairs import Rivals, ScoreGrid
 from clipwise.models.boosting.settings import Settings
 
@@ -19,6 +27,8 @@ NodeKey = tuple[int, int]
 # Per model: the part of its tree that is decided, and the nodes that a pass works on.
 Frontier = Mapping[int, tuple[np.ndarray, np.ndarray]]
 
+_REUSED_BYTES = 30 << 20
+
 
 class Block(NamedTuple):
     """Distinct rows: hashes, bins, label counts by fold, and margins under every model."""
@@ -28,6 +38,32 @@ class Block(NamedTuple):
     counts: np.ndarray
     margins: np.ndarray
 
+    @classmethod
+    def joined(cls, blocks: Iterable["Block"]) -> "Block":
+        """One block with the rows of all."""
+        keys, bins, counts, margins = zip(*blocks, strict=True)
+        return cls(np.hstack(keys), np.vstack(bins), np.dstack(counts), np.hstack(margins))
+
+
+class SparseSums(NamedTuple):
+    """The occupied cells of a histogram in ascending order, which are all that travels."""
+
+    places: np.ndarray
+    values: np.ndarray
+
+    @classmethod
+    def of(cls, histogram: np.ndarray) -> "SparseSums":
+        """The cells that aren't 0."""
+        places = occupied(histogram)
+        return cls(places.astype(np.int32), histogram.take(places))
+
+    def plus(self, other: "SparseSums") -> "SparseSums":
+        """The sums of both, cell by cell."""
+        places, values = map(np.concatenate, zip(self, other, strict=True))
+        order = places.argsort(kind="stable")
+        starts = np.flatnonzero(np.diff(places.take(order), prepend=-1))
+        return SparseSums(places[order[starts]], np.add.reduceat(values.take(order), starts))
+
 
 class NodeSums(NamedTuple):
     """How many rows reach a node, and the histogram of their derivatives.
@@ -37,21 +73,20 @@ class NodeSums(NamedTuple):
     """
 
     rows: int
-    histogram: np.ndarray
+    histogram: SparseSums
     scores: np.ndarray | float = 0.0
     lowest: float = 0.0
     highest: float = 0.0
 
     def plus(self, other: "NodeSums") -> "NodeSums":
         """The sums over the rows of both."""
-        sums = (mine + theirs for mine, theirs in zip(self[:3], other[:3], strict=True))
-        return NodeSums(*sums, min(self.lowest, other.lowest), max(self.highest, other.highest))
-
-    def __reduce__(self) -> tuple:
-        """Only the occupied cells of the histogram travel."""
-        places = np.flatnonzero(self.histogram != 0).astype(np.int32)
-        occupied = self.histogram.shape, places, self.histogram.take(places)
-        return _received_sums, (self.rows, *occupied, *self[2:])
+        return NodeSums(
+            self.rows + other.rows,
+            self.histogram.plus(other.histogram),
+            self.scores + other.scores,
+            min(self.lowest, other.lowest),
+            max(self.highest, other.highest),
+        )
 
 
 class Decision(NamedTuple):
@@ -82,7 +117,7 @@ class TreeStep:
 
     def catch_up(self, block: Block) -> Block:
         """The block with the pending trees added to its margins."""
-        _freeze_loaded_modules()
+        _prepare_worker()
         margins = block.margins.copy() if self.pending else block.margins
         for model, tree in self.pending:
             margins[model] += leaf_values(self.binning, tree, block.bins)
@@ -99,18 +134,21 @@ class TreeStep:
             slots = find_slots(self.binning, tree, nodes, bins)
             slopes = self._slopes(model, counts, margin)
             sizes = np.bincount(slots, minlength=len(nodes))
-            histograms = self.binning.histograms(bins, slopes, slots, len(nodes) + 1)
+            features = self._features(model, nodes[0])
+            histograms = self.binning.histograms(bins, slopes, slots, len(nodes) + 1, features)
             for slot, node in enumerate(nodes.tolist()):
                 if sizes[slot] or node == ROOT:
-                    yield (model, node), NodeSums(int(sizes[slot]), histograms[slot])
+                    yield (model, node), NodeSums(int(sizes[slot]), SparseSums.of(histograms[slot]))
 
     def decide_node(self, entry: tuple[NodeKey, NodeSums]) -> Decision:
         """Decide one node from its sums over all blocks."""
         (model, node), sums = entry
         rivals = Rivals(self.grids[model], sums.scores) if model in self.grids else None
-        histogram = self._rounded(rivals.summed(sums.histogram)) if rivals else sums.histogram
+        (places, values), histogram = sums.histogram, np.zeros(self.binning.cells, complex)
+        points, cells = np.divmod(places, self.binning.cells)
+        np.add.at(histogram, cells, rivals.at_points(points, values) if rivals else values)
         settings, nodes = self.settings[model], np.array([node])
-        decided = decide(self.binning, settings, self.number, nodes, histogram[None])
+        decided = decide(self.binning, settings, self.number, nodes, self._rounded(histogram)[None])
         return Decision(model, decided, sums.rows, rivals, (sums.lowest, sums.highest))
 
     def rows_by_node(self, frontier: Frontier, block: Block) -> Iterator[tuple[NodeKey, tuple]]:
@@ -127,11 +165,20 @@ class TreeStep:
 
     def finish_branch(self, entry: tuple[NodeKey, Iterable[tuple]]) -> tuple[int, np.ndarray]:
         """Grow a small node to full depth from the rows that all blocks sent for it."""
-        _freeze_loaded_modules()
+        _prepare_worker()
         (model, node), parts = entry
         rows = map(np.concatenate, zip(*parts, strict=True))
         return model, grow_branch(self.binning, self.settings[model], self.number, node, *rows)
 
+    def finish_share(
+        self, frontier: Frontier, tasks: int, task: int, blocks: Iterable[Block]
+    ) -> Iterator[tuple[int, np.ndarray]]:
+        """Grow one task's share of the small nodes, picking their rows from all blocks."""
+        shares = {model: (tree, nodes[task::tasks]) for model, (tree, nodes) in frontier.items()}
+        own = {model: share for model, share in shares.items() if len(share[1])}
+        for key, rows in self.rows_by_node(own, Block.joined(blocks)):
+            yield self.finish_branch((key, [rows]))
+
     def grow_whole(self, block: Block) -> Block:
         """Add every model's next tree to a block that holds all rows."""
         trees = [
@@ -164,6 +211,9 @@ class TreeStep:
             rows, bins, counts = draw(settings.seed, settings.row_share, settings.held_out_fold)
             yield model, bins, counts, block.margins[model].take(rows)
 
+    def _features(self, model: int, node: int) -> list[int]:
+        return drawn_features(self.binning, self.settings[model], self.number, level_of(node))
+
     def _slopes(self, model: int, counts: np.ndarray, margin: np.ndarray) -> np.ndarray:
         if model in self.rivals:
             return self._rounded(self.rivals[model].derivatives(margin, counts))
@@ -182,8 +232,9 @@ class TreeStep:
         scores = np.zeros(grid.points, complex)
         np.add.at(scores, *spread(seen, margins))
         points, drawn = spread(counts, margin)
-        by_point = self.binning.histograms(np.tile(bins, (2, 1)), drawn, points, grid.points)
-        return NodeSums(len(bins), by_point, scores, margins.min(), margins.max())
+        twice, features = np.tile(bins, (2, 1)), self._features(model, ROOT)
+        by_point = self.binning.histograms(twice, drawn, points, grid.points, features)
+        return NodeSums(len(bins), SparseSums.of(by_point), scores, margins.min(), margins.max())
 
     def _rounded(self, values: np.ndarray) -> np.ndarray:
         return (np.rint(values.view(float) / self.quantum) * self.quantum).view(complex)
@@ -194,16 +245,13 @@ def seen_counts(counts: np.ndarray, held_out_fold: int | None) -> np.ndarray:
     return counts.sum(axis=0) - (0 if held_out_fold is None else counts[held_out_fold])
 
 
-def _received_sums(
-    rows: int, shape: tuple, places: np.ndarray, values: np.ndarray, *scores: object
-) -> NodeSums:
-    histogram = np.zeros(shape, complex)
-    histogram.put(places, values)
-    return NodeSums(rows, histogram, *scores)
-
-
 @cache
-def _freeze_loaded_modules() -> None:
-    """A worker collects garbage after each task, and scanning its modules would outlast a pass."""
+def _prepare_worker() -> None:
+    """Spare a worker two chores that would outlast a short pass.
+
+    It collects garbage after each task, so its modules are frozen. And the C allocator hands freed
+    arrays back to the system, to be faulted in again, until it has once freed a larger one.
+    """
     gc.collect()
     gc.freeze()
+    np.empty(_REUSED_BYTES, np.uint8)

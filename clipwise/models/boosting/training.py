@@ -63,6 +63,7 @@ class Booster:
         self._spark, self._binning, self._quantum = counted.spark, counted.binning, counted.quantum
         self._settings = tuple(settings)
         self._branch_rows = min(branch_rows, max(counted.size // 4, _TRIFLING_BRANCH_ROWS))
+        self._is_trifling = counted.size <= _TRIFLING_BRANCH_ROWS
         self._pending: list[tuple[int, np.ndarray]] = []
         self._extremes = {m: (0.0, 0.0) for m, each in enumerate(settings) if each.loss == PAIRWISE}
         self.size = 0
@@ -168,9 +169,15 @@ class Booster:
         return [step.decide_node(entry) for entry in totals.items()]
 
     def _finish_branches(self, step: TreeStep, frontier: Frontier, rows: int) -> list[tuple]:
-        """Deal the small nodes over tasks in turn, each with its rows."""
+        """Deal the small nodes over tasks in turn, each with its rows.
+
+        The rows of a trifling table aren't worth a shuffle: tasks pick theirs from the cache.
+        """
         if not frontier:
             return []
+        if self._is_trifling:
+            finish = partial(step.finish_share, frontier, self._block_count)
+            return self._blocks.replicated.mapPartitionsWithIndex(finish).collect()
         keys = [(model, node) for model, (_, nodes) in frontier.items() for node in nodes.tolist()]
         turn = {key: position for position, key in enumerate(sorted(keys, key=lambda k: k[::-1]))}
         tasks = min(max(self._block_count, rows // _BRANCH_ROWS_PER_TASK), len(keys))
