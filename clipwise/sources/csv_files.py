@@ -25,6 +25,7 @@ _FORMAT = {"nullValue": MISSING, "dateFormat": DAY_FORMAT, **_QUOTES}
 _KEEP_SPACES = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 # A file whose text may span lines is read by one task, so written files are kept to a task's size.
 _ROWS_PER_FILE = 1_000_000
+_LARGE_FILE_BYTES = 256 << 20
 
 
 def parse_field(text: Column, field: StructField) -> Column:
@@ -106,7 +107,16 @@ def _read_output(spark: SparkSession, path: str, schema: StructType) -> DataFram
         spark, folders.child(path, "_SUCCESS")
     ):
         raise FileNotFoundError(f"{path} was not written to the end; run its job again")
-    return spark.read.csv(path, schema, mode="FAILFAST", multiLine=True, lineSep="\n", **_FORMAT)
+    whole = not _worth_splitting(spark, path)
+    return spark.read.csv(path, schema, mode="FAILFAST", multiLine=whole, lineSep="\n", **_FORMAT)
+
+
+def _worth_splitting(spark: SparkSession, path: str) -> bool:
+    """Whether a file is too large for one task, and no line ends inside quoted text."""
+    lines = spark.read.text(path, lineSep="\n")
+    large = lines.where(F.col("_metadata.file_size") > _LARGE_FILE_BYTES)
+    unclosed = lines.where(F.regexp_count("value", F.lit('"')) % 2 == 1)
+    return not large.isEmpty() and unclosed.isEmpty()
 
 
 def _read_checked(spark: SparkSession, path: str, schema: StructType, multiline: bool) -> DataFrame:

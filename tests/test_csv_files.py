@@ -90,6 +90,22 @@ def test_feature_files_have_a_fixed_layout_and_replace_a_stopped_run(spark, tmp_
     ) in text_of(out / "training")
 
 
+@pytest.mark.parametrize(("text", "is_split"), [(' a "b",\r\\', True), ("", True), ("a\nb", False)])
+def test_a_large_feature_file_is_split_unless_its_text_spans_lines(
+    spark, tmp_path, monkeypatch, text, is_split
+):
+    known = [{"user_id": i, "merchant_id": 1, "discount_rate": text} for i in range(200)]
+    values = [[row.get(name) for name in schemas.SCORING.names] for row in known]
+    rows = small_table(spark, values, schemas.SCORING)
+    csv_files.write_feature_table(rows.coalesce(1), str(tmp_path), "scoring")
+    monkeypatch.setattr(csv_files, "_LARGE_FILE_BYTES", 10_000)
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", 10_000)
+    found = csv_files.read_feature_table(session, str(tmp_path), "scoring")
+    assert (found.rdd.getNumPartitions() > 1) == is_split
+    assert_same_rows(found.toArrow(), rows.toArrow())
+
+
 def test_submission_holds_whole_numbers_and_exact_scores(spark, tmp_path):
     rows = [(2**60 + 1, None, date(2016, 7, 1), 0.1 + 0.2), (1, 2, None, 1e-300)]
     csv_files.write_submission(small_table(spark, rows, schemas.SUBMISSION), str(tmp_path))
