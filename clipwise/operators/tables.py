@@ -55,24 +55,35 @@ def distinct_rows(rows: DataFrame) -> DataFrame:
     return rows.groupBy(*map(column, rows.columns)).agg(F.count("*").alias("copies"))
 
 
-def number_copies(rows: DataFrame, name: str, run_length: int = _COPIES_PER_RUN) -> DataFrame:
-    """Add the column ``name``, which counts identical rows from 0, making every row unique.
+def cut_into_runs(
+    counted: DataFrame, copies: str, name: str, run_length: int = _COPIES_PER_RUN
+) -> DataFrame:
+    """Replace each row's count of ``copies`` by arrays ``name`` of their numbers from 0.
 
-    Copies are counted and written out again. Large groups are cut into runs that different tasks
-    write out, where a window would put the whole group into one.
+    A large group takes several rows in different tasks, so exploding the arrays overloads none.
     """
-    counted = distinct_rows(rows).toDF(*rows.columns, "_copies")
-    last, first = F.col("_copies") - 1, F.col("_first")
+    last, first = column(copies) - 1, F.col("_first")
     short = counted.where(last < run_length).withColumn("_first", F.lit(0))
     long = (
         counted.where(last >= run_length)
         .withColumn("_first", F.explode(F.sequence(F.lit(0), last, F.lit(run_length))))
         .withColumn("_run", F.xxhash64("*"))
-        .repartition(rows.sparkSession.sparkContext.defaultParallelism, "_run")
+        .repartition(counted.sparkSession.sparkContext.defaultParallelism, "_run")
         .drop("_run")
     )
-    numbers = F.explode(F.sequence(first, F.least(first + run_length - 1, last)))
-    return short.unionByName(long).withColumn(name, numbers).drop("_copies", "_first")
+    numbers = F.sequence(first, F.least(first + run_length - 1, last))
+    return short.unionByName(long).withColumn(name, numbers).drop(copies, "_first")
+
+
+def number_copies(rows: DataFrame, name: str, run_length: int = _COPIES_PER_RUN) -> DataFrame:
+    """Add the column ``name``, which counts identical rows from 0, making every row unique.
+
+    Copies are counted and written out again. Large groups are cut into runs that different tasks
+    write out, where a window would put the whole group into one.
+    """
+    counted = distinct_rows(rows).toDF(*rows.columns, "_copies")
+    runs = cut_into_runs(counted, "_copies", name, run_length)
+    return runs.withColumn(name, F.explode(column(name)))
 
 
 def preview_rows(rows: DataFrame, n: int = 5) -> DataFrame:
