@@ -17,22 +17,25 @@ CHUNK_BYTES = 256
 # The sieve is a blocked Bloom filter of this many 64-bit cells: 8 MB.
 SIEVE_CELLS = 1 << 20
 
+_WINDOW_BYTES = 16
 _GEAR = mix(np.arange(1, 257, dtype=np.uint64) * GOLDEN).astype(np.uint16)
 
 
 def content_chunks(texts: pa.Array, chunk_bytes: int = CHUNK_BYTES) -> Words:
     """Cut texts between characters into chunks of about ``chunk_bytes``; an empty text is one.
 
-    Cuts keep a quarter of that from each other and from the ends of their text.
+    Cuts keep a quarter of that from each other and from the ends of their text. They depend on that
+    text alone, so the pieces of repeated rows fit together whichever blocks they come from.
     """
     block = Texts(texts)
     rolling = _GEAR.take(block.data)
     for reach in (1, 2, 4, 8):
         rolling[reach:] += rolling[:-reach] << reach
     cuts = np.flatnonzero(rolling[: block.offsets[-1] - 1] < (1 << 16) // chunk_bytes) + 1
-    cuts = cuts[~is_trailing(block.data[cuts])]
     owners = block.offsets.searchsorted(cuts, "right") - 1
     starts, ends = block.offsets[:-1], block.offsets[1:] - 1
+    allowed = (cuts - starts[owners] >= _WINDOW_BYTES) & ~is_trailing(block.data[cuts])
+    cuts, owners = cuts[allowed], owners[allowed]
     room = [np.diff(cuts, prepend=0), cuts - starts[owners], ends[owners] - cuts]
     cuts = cuts[np.minimum.reduce(room) > chunk_bytes // 4]
     return Words(block, np.union1d(starts, cuts), np.union1d(ends, cuts))

@@ -10,6 +10,7 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from clipwise.llm import reports
@@ -71,6 +72,16 @@ def test_a_passage_is_cut_alike_wherever_it_starts():
     assert len(found[0]) > 20 and len(set(found[0]) - set(found[1])) <= 2
 
 
+@pytest.mark.parametrize("chunk_bytes", [16, CHUNK_BYTES])
+def test_a_text_is_cut_alike_whatever_text_comes_before_it(chunk_bytes):
+    def lengths(texts):
+        chunks = content_chunks(pa.array(texts), chunk_bytes)
+        return [own.tolist() for own in np.split(chunks.ends - chunks.starts, chunks.offsets[1:-1])]
+
+    texts = [prose(seed, 40) for seed in range(5000)]
+    assert lengths(texts) == lengths(texts[::-1])[::-1]
+
+
 @pytest.mark.parametrize("sieve_cells", [1 << 12, 1])
 def test_shared_chunks_give_the_ids_of_whole_texts(spark, codec, library, sieve_cells):
     draw = np.random.default_rng(0)
@@ -96,6 +107,13 @@ def test_odd_rows_make_the_round_trip(odd_docs, codec):
     assert rows_of(found, "doc_id", "text") == in_order((i, text or "") for i, text in ODD_ROWS)
 
 
+def test_a_much_repeated_row_is_returned_every_time(spark, codec, library):
+    text = prose(1, 30)
+    docs = spark.range(25_000).select(F.lit(7).alias("doc_id"), F.lit(text).alias("text"))
+    found = encode_documents(docs, codec, 16, 1 << 12).groupBy("doc_id", "token_ids").count()
+    assert rows_of(found, "*") == [(7, library_ids(library, text), 25_000)]
+
+
 def test_empty_table(no_docs, codec):
     assert decode_documents(encode_documents(no_docs, codec), codec).collect() == []
 
