@@ -20,6 +20,7 @@ from clipwise.llm.bpe.codec import Codec
 from clipwise.llm.documents import KEY, KEY_TYPE, keyed_texts
 from clipwise.llm.text.arrays import offsets_of, to_lists
 from clipwise.llm.text.blocks import map_blocks, prepare_workers
+from clipwise.operators.tables import cut_into_runs
 
 _ENCODED = "doc_id long, token_ids array<int>"
 _PLACE = f"{KEY} {KEY_TYPE}, position long"
@@ -49,7 +50,7 @@ def encode_documents(
         ids = map(shared_codec.value.encode, whole["text"].to_pylist())
         return {"doc_id": whole[KEY].field("doc_id"), "token_ids": _id_lists(ids)}
 
-    reassembled = (
+    gathered = (
         map_blocks(texts, partial(cut, sharing=True), f"{_PLACE}, hash long, text string")
         .repartitionByRange("hash", KEY)
         .sortWithinPartitions("hash", "text")
@@ -59,9 +60,12 @@ def encode_documents(
             F.sort_array(F.collect_set(F.struct("position", "ids"))).ids.alias("pieces"),
             F.count_if(F.col("position") == 0).alias("repeats"),
         )
-        .mapInArrow(partial(_join_pieces, shared_codec), f"{_ENCODED}, repeats long")
-        .withColumn("repeats", F.explode(F.sequence(F.lit(1), "repeats")))
-        .drop("repeats")
+    )
+    reassembled = (
+        cut_into_runs(gathered, "repeats", "run")
+        .mapInArrow(partial(_join_pieces, shared_codec), f"{_ENCODED}, run array<long>")
+        .withColumn("run", F.explode("run"))
+        .drop("run")
     )
     return map_blocks(texts, encode_unshared, _ENCODED).union(reassembled)
 
@@ -117,8 +121,8 @@ def _join_pieces(codec: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterato
     unpack = partial(np.frombuffer, dtype=codec.value.id_type)
     for batch in batches:
         ids = (codec.value.join(list(map(unpack, own))) for own in batch["pieces"].to_pylist())
-        columns = [batch[KEY].field("doc_id"), _id_lists(ids), batch["repeats"]]
-        yield pa.record_batch(columns, ["doc_id", "token_ids", "repeats"])
+        columns = [batch[KEY].field("doc_id"), _id_lists(ids), batch["run"]]
+        yield pa.record_batch(columns, ["doc_id", "token_ids", "run"])
 
 
 def _id_lists(lists: Iterable[list[int]]) -> pa.Array:

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from clipwise.llm.documents import KEY, keyed_texts, without_documents
 from clipwise.operators.skew import salted_join
+from clipwise.operators.tables import cut_into_runs
 from clipwise.sources.scratch import materialize, scratch_table
 
 HASH_BITS = 128
@@ -25,16 +26,20 @@ def exact_duplicates(docs: DataFrame, hash_bits: int = HASH_BITS) -> DataFrame:
     """
     digests = materialize(_digests(docs, hash_bits))
     leader = F.coalesce("leader", KEY)
-    return (
+    counted = (
         digests.groupBy(KEY, "text_sha256")
         .agg(F.count("*").alias("repeats"))
         .join(_confirmed_groups(docs, digests), KEY, "left")
-        .withColumn("repeat", F.explode(F.sequence(F.lit(1), "repeats")))
+        .withColumn("group_size", F.coalesce("group_size", "repeats"))
+    )
+    return (
+        cut_into_runs(counted, "repeats", "run")
+        .withColumn("repeat", F.explode("run"))
         .select(
             F.col(KEY).doc_id.alias("doc_id"),
             leader.doc_id.alias("keep_id"),
-            F.coalesce("group_size", "repeats").alias("group_size"),
-            ((leader == F.col(KEY)) & (F.col("repeat") == 1)).alias("kept"),
+            "group_size",
+            ((leader == F.col(KEY)) & (F.col("repeat") == 0)).alias("kept"),
             "text_sha256",
         )
     )

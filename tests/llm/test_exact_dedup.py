@@ -36,6 +36,13 @@ def test_a_text_that_fills_a_third_of_the_table(spark, no_broadcast):
     assert rows_of(sizes, "*") == expected
 
 
+def test_a_much_repeated_row_is_written_by_several_tasks(spark):
+    docs = spark.range(95_000).selectExpr("bigint(null) AS doc_id", "string(null) AS text")
+    found = exact_duplicates(docs).withColumn("task", F.spark_partition_id())
+    sizes = found.groupBy("kept", "group_size").agg(F.count("*"), F.count_distinct("task") > 1)
+    assert rows_of(sizes, "*") == [(False, 95_000, 94_999, True), (True, 95_000, 1, False)]
+
+
 def test_odd_rows(odd_docs):
     alone = [(doc_id, doc_id, 1, True) for doc_id in (3, 6, None, -7, 2**62 + 1, 8)]
     empty = [(1, 1, 3, True), (2, 1, 3, False), (None, 1, 3, False)]
