@@ -15,6 +15,7 @@ from clipwise.llm.language_model.maxent import tokenize
 from clipwise.llm.language_model.training import SMOOTHING, LanguageModel
 from clipwise.llm.text.arrays import factorize, owners_of, to_lists
 from clipwise.llm.text.blocks import map_blocks
+from clipwise.operators.skew import salted_join
 from clipwise.sources.scratch import materialize
 
 # The counts of this many tokens are broadcast, 8 MB at most. The others are joined.
@@ -54,9 +55,9 @@ def score_texts(
     repeats = F.col("count")
     unknown = math.log10(SMOOTHING / model.counts.smoothed_total)
     base = F.col("n_tokens") * unknown + F.col("count_gain") + F.col("rare_gain") / repeats
+    per_document = parts.groupBy(KEY).count().join(of_rare, KEY, "left")
     return (
-        parts.join(parts.groupBy(KEY).count(), KEY)
-        .join(of_rare, KEY, "left")
+        salted_join(parts.drop("rare"), per_document, [KEY], "inner")
         .fillna(0, ["rare_known", "rare_gain"])
         .select(
             F.col(KEY).doc_id.alias("doc_id"),

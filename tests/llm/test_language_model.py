@@ -21,7 +21,7 @@ from clipwise.llm.language_model.maxent import (
 from clipwise.llm.language_model.scoring import score_texts
 from clipwise.llm.language_model.training import fit_language_model
 from tests.comparing import duck
-from tests.llm.corpora import ODD_ROWS, documents, in_order, rows_of, spaced
+from tests.llm.corpora import ODD_ROWS, documents, in_order, rows_of, spaced, table
 
 COLUMNS = ("doc_id", "n_tokens", "n_known", "base_score")
 
@@ -76,6 +76,15 @@ def test_odd_rows_with_most_counts_joined(odd_docs):
     assert all(-math.inf < row.score < 0 for row in found.collect())
 
 
+def test_a_row_that_fills_most_of_the_table(spark, no_broadcast):
+    texts = ["a b a rare", "b c"]
+    model = fit_language_model(documents(spark, texts), table_bits=8, rounds=1)
+    rows = [(0, texts[0])] * 5000 + [(1, texts[1])]
+    found = score_texts(table(spark, rows, "doc_id long, text string"), model, broadcast_tokens=2)
+    assert "_salt" in found._jdf.queryExecution().toString()
+    assert_counts_right(found, rows, texts)
+
+
 def test_empty_tables(spark, no_docs):
     model = fit_language_model(no_docs, table_bits=8, rounds=1)
     assert score_texts(no_docs, model).collect() == []
