@@ -11,11 +11,10 @@ from pyspark.sql import functions as F
 
 from clipwise.llm.text.blocks import map_blocks
 from clipwise.llm.text.hashing import GOLDEN, mix
+from clipwise.llm.text.sieve import MARKS, build_sieve, marks
 from clipwise.llm.text.words import Texts, Words, is_trailing
 
 CHUNK_BYTES = 256
-# The sieve is a blocked Bloom filter of this many 64-bit cells: 8 MB.
-SIEVE_CELLS = 1 << 20
 
 _WINDOW_BYTES = 16
 _GEAR = mix(np.arange(1, 257, dtype=np.uint64) * GOLDEN).astype(np.uint16)
@@ -44,31 +43,8 @@ def content_chunks(texts: pa.Array, chunk_bytes: int = CHUNK_BYTES) -> Words:
 def repeat_sieve(texts: DataFrame, chunk_bytes: int, cells: int) -> np.ndarray:
     """Count all chunks of a table, and mark the repeated ones in a sieve of fixed size."""
 
-    def marks(block: pa.RecordBatch) -> dict:
-        cell, bits = _marks(content_chunks(block["text"], chunk_bytes).hashes, cells)
-        return {"cell": cell, "bits": bits.view(np.int64)}
+    def chunk_marks(block: pa.RecordBatch) -> dict:
+        return marks(content_chunks(block["text"], chunk_bytes).hashes, cells)
 
-    marked = (
-        map_blocks(texts.select("text"), marks, "cell long, bits long")
-        .groupBy("cell", "bits")
-        .count()
-        .where(F.col("count") > 1)
-        .groupBy("cell")
-        .agg(F.bit_or("bits").alias("bits"))
-        .toArrow()
-    )
-    sieve = np.zeros(cells, np.uint64)
-    sieve[marked["cell"].to_numpy()] = marked["bits"].to_numpy().view(np.uint64)
-    return sieve
-
-
-def may_repeat(sieve: np.ndarray, hashes: np.ndarray) -> np.ndarray:
-    """True for every repeated chunk, and for more of the others the fuller the sieve is."""
-    cell, bits = _marks(hashes, len(sieve))
-    return sieve[cell] & bits == bits
-
-
-def _marks(hashes: np.ndarray, cells: int) -> tuple[np.ndarray, np.ndarray]:
-    """A cell of the sieve for each hash, and three bits in it."""
-    bits = [np.uint64(1) << (hashes >> shift & 63) for shift in (0, 6, 12)]
-    return ((hashes >> 18) % cells).astype(np.int64), np.bitwise_or.reduce(bits)
+    counted = map_blocks(texts.select("text"), chunk_marks, MARKS).groupBy("cell", "bits").count()
+    return build_sieve(counted.where(F.col("count") > 1), cells)

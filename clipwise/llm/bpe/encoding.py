@@ -9,17 +9,12 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clipwise.llm.bpe.chunks import (
-    CHUNK_BYTES,
-    SIEVE_CELLS,
-    content_chunks,
-    may_repeat,
-    repeat_sieve,
-)
+from clipwise.llm.bpe.chunks import CHUNK_BYTES, content_chunks, repeat_sieve
 from clipwise.llm.bpe.codec import Codec
 from clipwise.llm.documents import KEY, KEY_TYPE, keyed_texts
 from clipwise.llm.text.arrays import offsets_of, to_lists
 from clipwise.llm.text.blocks import map_blocks, prepare_workers
+from clipwise.llm.text.sieve import SIEVE_CELLS, may_hold
 from clipwise.operators.tables import cut_into_runs
 
 _ENCODED = "doc_id long, token_ids array<int>"
@@ -91,7 +86,7 @@ def _pieces(sieve: Broadcast, chunk_bytes: int, block: pa.RecordBatch, sharing:
     A piece is a repeated chunk, or all that lies between two of them.
     """
     chunks = content_chunks(block["text"], chunk_bytes)
-    repeated, firsts = may_repeat(sieve.value, chunks.hashes), chunks.offsets[:-1]
+    repeated, firsts = may_hold(sieve.value, chunks.hashes), chunks.offsets[:-1]
     opens = repeated | np.roll(repeated, 1)
     opens[firsts] = True
     wanted = (np.logical_or.reduceat(repeated, firsts) == sharing)[chunks.owners]

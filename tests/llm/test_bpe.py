@@ -14,9 +14,10 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from clipwise.llm import reports
-from clipwise.llm.bpe.chunks import CHUNK_BYTES, content_chunks, may_repeat, repeat_sieve
+from clipwise.llm.bpe.chunks import CHUNK_BYTES, content_chunks, repeat_sieve
 from clipwise.llm.bpe.codec import Codec
 from clipwise.llm.bpe.encoding import decode_documents, encode_documents
+from clipwise.llm.text.sieve import may_hold
 from tests.comparing import duck
 from tests.llm.corpora import ODD_ROWS, documents, in_order, prose, rows_of
 
@@ -97,7 +98,7 @@ def test_the_sieve_marks_the_chunks_that_documents_share(spark):
     texts = [f"{prose(seed, 300)} {prose(0, 600)}" for seed in range(1, 9)]
     hashes = content_chunks(pa.array(texts)).hashes
     _, numbers, counts = np.unique(hashes, return_inverse=True, return_counts=True)
-    marked = may_repeat(repeat_sieve(documents(spark, texts), CHUNK_BYTES, 1 << 12), hashes)
+    marked = may_hold(repeat_sieve(documents(spark, texts), CHUNK_BYTES, 1 << 12), hashes)
     assert marked.tolist() == (counts[numbers] > 1).tolist()
     assert 0.5 < marked.mean() < 0.75
 
