@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from clipwise.llm.bpe.codec import Codec
 from clipwise.llm.bpe.encoding import decode_documents, encode_documents
-from clipwise.llm.decontamination import find_contamination
+from clipwise.llm.decontamination.search import find_contamination
 from clipwise.llm.exact_dedup import exact_duplicates
 from clipwise.llm.jaccard.join import jaccard_join
 from clipwise.llm.language_id.identify import fit_tagger, identify_languages

@@ -39,12 +39,17 @@ def blocks_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from (batch[part] for part in block_slices(batch["text"]))
 
 
+def arrow_layout(layout: str) -> pa.Schema:
+    """The Arrow schema of a list of columns in SQL notation."""
+    return to_arrow_schema(StructType.fromDDL(layout))
+
+
 def map_blocks(
     rows: DataFrame, function: Callable[[pa.RecordBatch], Mapping], layout: str
 ) -> DataFrame:
     """Replace each block of rows with the columns that ``function`` makes of it."""
     prepare_workers(rows.sparkSession)
-    schema = to_arrow_schema(StructType.fromDDL(layout))
+    schema = arrow_layout(layout)
 
     def over_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in blocks_of(batches):

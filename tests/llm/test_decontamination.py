@@ -7,7 +7,9 @@ import pyarrow as pa
 import pytest
 
 from clipwise.llm import reports
-from clipwise.llm.decontamination import bin_widths, find_contamination, leads
+from clipwise.llm.decontamination import routing
+from clipwise.llm.decontamination.index import bin_widths, leads
+from clipwise.llm.decontamination.search import INDEX_BYTES, find_contamination
 from clipwise.llm.text.shingles import shingle_sets
 from clipwise.llm.text.words import plain_words
 from tests.comparing import duck
@@ -64,11 +66,12 @@ def test_signatures_are_bin_minima_and_grow_with_the_document_and_shrink_with_th
     assert len(minima) < len(sets.hashes)
 
 
-def test_odd_rows(spark, odd_docs):
+@pytest.mark.parametrize("index_bytes", [INDEX_BYTES, 200])
+def test_odd_rows(spark, odd_docs, index_bytes):
     ending = " ".join(words(9, LONG_WORDS)[-12:])
     items = [(1, None), (2, "?!"), (3, prose(4, 20)), (3, prose(4, 20)), (None, ending)]
     items += [(4, prose(8, 9)), (5, "123"), (6, prose(6, 3))]
-    found = find_contamination(odd_docs, table(spark, items, ITEMS))
+    found = find_contamination(odd_docs, table(spark, items, ITEMS), index_bytes=index_bytes)
     expected = [(-7, 5), (4, 3), (4, 3), (5, 3), (2**62 + 1, None), (None, 4)]
     assert rows_of(found, "doc_id", "item_id") == expected
 
@@ -78,6 +81,26 @@ def test_empty_tables(spark, odd_docs, no_docs):
     assert find_contamination(odd_docs, table(spark, [], ITEMS)).collect() == []
 
 
+def test_a_large_benchmark_without_words(spark, odd_docs):
+    items = table(spark, [(1, None), (2, "?!" * 100)], ITEMS)
+    assert find_contamination(odd_docs, items, index_bytes=100).collect() == []
+
+
+def test_a_much_quoted_item_is_searched_in_bounded_slices(spark, no_broadcast, monkeypatch):
+    search_slice = routing._search_slice
+
+    def bounded(rule, schema, texts, items):
+        assert len(texts) < 100 and len(items) < 30
+        return search_slice(rule, schema, texts, items)
+
+    monkeypatch.setattr(routing, "_search_slice", bounded)
+    items = [prose(seed, 20) for seed in range(40)]
+    rows = [(None, items[7])] * 500 + [(i, prose(100 + i, 30)) for i in range(1_000)]
+    docs = table(spark, [*rows, (1_000, f"see {items[9]}")], "doc_id long, text string")
+    found = find_contamination(docs, table(spark, list(enumerate(items)), ITEMS), index_bytes=2_000)
+    assert rows_of(found, "doc_id", "item_id") == [(1_000, 9)] + [(None, 7)] * 500
+
+
 def test_report_matches_brute_force(spark, medium_dir):
     texts, items = (
         duck(medium_dir, f"FROM {name} ORDER BY 1")["text"].to_pylist()
