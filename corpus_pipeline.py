@@ -1,17 +1,23 @@
 """From raw documents to training tokens: filter, deduplicate, decontaminate and encode.
 
 Every stage takes a session, the documents that the stage before it kept, and the data folder.
+``python corpus_pipeline.py DATA_DIR OUTPUT_DIR`` keeps the tables of all stages.
 """
 
+from argparse import ArgumentParser
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clipwise.llm.bpe.encoding import encode_documents
-from clipwise.llm.decontamination import drop_contaminated
+from clipwise.llm.decontamination.search import drop_contaminated
 from clipwise.llm.exact_dedup import drop_exact_duplicates
 from clipwise.llm.jaccard.join import drop_near_duplicates
 from clipwise.llm.reports import read_codec, read_documents, toxicity_model
+from clipwise.llm.stages import run_resumably
 from clipwise.llm.toxicity.model import drop_toxic
+from clipwise.session import build_session
 from clipwise.sources.scratch import materialize, release
 from clipwise.sources.tables import read_table
 
@@ -59,3 +65,17 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         release(docs)
         docs = written
     return docs
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Turn a folder's documents into token ids, going on where an earlier run stopped."""
+    parser = ArgumentParser(description=main.__doc__)
+    parser.add_argument("data_dir", help="folder of the tables documents, labels and benchmark")
+    parser.add_argument("output_dir", help="folder for the table of each stage")
+    args, spark = parser.parse_args(argv), build_session()
+    for name, path in run_resumably(spark, STAGES, args.data_dir, args.output_dir).items():
+        print(name, spark.read.parquet(path).count(), path, sep="\t")
+
+
+if __name__ == "__main__":
+    main()
