@@ -3,6 +3,9 @@
 A state of the product lists the trie nodes that the letters read so far can stand for, each with
 the fewest edits that takes. States and moves are built when a word first needs them and kept in a
 table, so that a block of words advances by one lookup per letter.
+
+Swapping two neighbouring letters is one edit. Halfway through a swap, a node still *owes* the
+letter that was passed over.
 """
 
 from collections.abc import Iterable, Sequence
@@ -19,9 +22,13 @@ MAX_EDITS = 2
 NO_TERM = -1
 
 _ROOT = 0
+_NOTHING = -1
 _UNKNOWN, _DEAD, _START = -1, 0, 1
 _MAX_STATES = 100_000
 
+# A trie node, the edits that reach it, and the symbol that it owes.
+Member = tuple[int, int, int]
+
 
 def allowed_edits(term: str) -> int:
     """Short terms have too many innocent neighbours to be matched loosely."""
@@ -75,15 +82,24 @@ class FuzzyLexicon:
         self._numbers: dict[frozenset, int] = {}
         self._table, self._verdicts = np.empty(0, np.int32), np.empty((0, 2), np.int32)
         self._number([])
-        self._number([(_ROOT, 0)])
-
-    def _after(self, state: int, symbol: int) -> Iterable[tuple[int, int]]:
-        """The nodes and edits after a further letter: matched, replaced or inserted, then skips."""
-        pending, fewest = [], {}
-        for node, edits in self._states[state]:
+        self._number([(_ROOT, 0, _NOTHING)])
+
+    def _after(self, state: int, symbol: int) -> list[Member]:
+        """The members after a letter that is matched, replaced, inserted or swapped, and skips."""
+        pending, swapping, fewest = [], [], {}
+        for node, edits, owed in self._states[state]:
+            if owed != _NOTHING:
+                if owed == symbol:
+                    pending.append((node, edits))
+                continue
             children = self._children[node]
             if edits < self._budgets[node]:
                 pending += [(reached, edits + 1) for reached in (node, *children.values())]
+                swapping += [
+                    (self._children[child][symbol], edits + 1, passed)
+                    for passed, child in children.items()
+                    if symbol in self._children[child]
+                ]
             if symbol in children:
                 pending.append((children[symbol], edits))
         while pending:
@@ -92,9 +108,9 @@ class FuzzyLexicon:
                 fewest[node] = edits
                 if edits < self._budgets[node]:
                     pending += [(child, edits + 1) for child in self._children[node].values()]
-        return fewest.items()
+        return swapping + [(node, edits, _NOTHING) for node, edits in fewest.items()]
 
-    def _number(self, members: Iterable[tuple[int, int]]) -> int:
+    def _number(self, members: Iterable[Member]) -> int:
         state = frozenset(members)
         number = self._numbers.setdefault(state, len(self._states))
         if number == len(self._states):
@@ -103,7 +119,11 @@ class FuzzyLexicon:
                 more = number + 16
                 self._table = np.pad(self._table, (0, more * self._width), constant_values=_UNKNOWN)
                 self._verdicts = np.pad(self._verdicts, [(0, more), (0, 0)])
-            ended = [(edits, self._term_at[node]) for node, edits in state if node in self._term_at]
+            ended = [
+                (edits, self._term_at[node])
+                for node, edits, owed in state
+                if owed == _NOTHING and node in self._term_at
+            ]
             near = [found for found in ended if found[0] <= allowed_edits(self.terms[found[1]])]
             self._verdicts[number] = min(near, default=(0, NO_TERM))
         return number

@@ -18,12 +18,15 @@ LABELS = "doc_id long, label int"
 
 
 def edit_distance(one, other):
-    row = list(range(len(other) + 1))
+    rows = [list(range(len(other) + 1))]
     for i, letter in enumerate(one, 1):
-        above, row = row, [i]
+        above, row = rows[-1], [i]
         for j, theirs in enumerate(other):
             row.append(min(above[j] + (letter != theirs), above[j + 1] + 1, row[j] + 1))
-    return row[-1]
+            if i > 1 and j and (one[i - 2], letter) == (theirs, other[j - 1]):
+                row[-1] = min(row[-1], rows[-2][j - 1] + 1)
+        rows.append(row)
+    return rows[-1][-1]
 
 
 @given(
@@ -33,6 +36,7 @@ def edit_distance(one, other):
 @settings(deadline=None)
 def test_the_automaton_finds_the_nearest_term(terms, changes):
     tried = [t[:at] + put + t[at + cut :] or "x" for t in terms for at, cut, put in changes]
+    tried += [t[:at] + t[at : at + 2][::-1] + t[at + 2 :] for t in terms for at in range(len(t))]
     expected = []
     for word in tried:
         alike = [(edit_distance(word, t), i) for i, t in enumerate(terms) if t[0] == word[0]]
@@ -55,6 +59,7 @@ def test_forgetting_states_changes_no_match(monkeypatch):
         ("You are an idiot.", True),
         ("you stuupid, w0rthlss MOR0N!!!", True),
         ("You st*pid l0ser", True),
+        ("you stpuid idoit", True),
         ('A stray " mark does not excuse you, pathetic idiot', True),
         ("Don't be an idiot, you moron, it's stupid", True),
         ('The note read "you stupid idiot" and was thrown away.', False),
