@@ -2,10 +2,12 @@
 
 import numpy as np
 import pytest
+from pyspark import RDD
 
-from clipwise.models.boosting import nodes
+from clipwise.models.boosting import nodes, training
 from clipwise.models.boosting.binning import Binning
 from clipwise.models.boosting.settings import Settings
+from clipwise.models.boosting.tasks import NodeSums
 
 
 @pytest.fixture(scope="module")
@@ -32,3 +34,32 @@ def test_rows_reach_the_same_leaves_in_large_and_small_blocks(binned):
     tree = nodes.grow_branch(binning, Settings(depth=9), 0, nodes.ROOT, bins, slopes)
     in_pieces = [nodes.leaf_values(binning, tree, own) for own in np.hsplit(bins, 200)]
     np.testing.assert_array_equal(nodes.leaf_values(binning, tree, bins), np.hstack(in_pieces))
+
+
+@pytest.fixture(scope="module")
+def rows(spark):
+    label = "int(pmod(hash(id), 300) < id % 200 + id div 200) label"
+    return spark.range(20_000).selectExpr("id % 200 a", "id div 200 b", label)
+
+
+@pytest.fixture
+def collected_nodes(monkeypatch):
+    """The nodes whose histograms tasks have sent to the collecting process unsummed."""
+    found, collect = set(), RDD.collect
+
+    def watched(rdd):
+        entries = collect(rdd)
+        found.update(own[0][1] for own in entries if isinstance(own[1], NodeSums))
+        return entries
+
+    monkeypatch.setattr(RDD, "collect", watched)
+    return found
+
+
+def test_long_passes_add_up_their_histograms_in_tasks(rows, monkeypatch, collected_nodes):
+    monkeypatch.setattr(type(rows.sparkSession.sparkContext), "defaultParallelism", 8)
+    settings = Settings(trees=1, depth=2)
+    models = training.fit_boosted_together(rows, ["a", "b"], [settings] * 130)
+    assert not collected_nodes
+    alone = training.fit_boosted(rows, ["a", "b"], settings)
+    assert len({np.sort(own.trees[0], order="node").tobytes() for own in (*models, alone)}) == 1
