@@ -1,11 +1,17 @@
 """Which features a model relies on, by what it loses when each is shuffled (Breiman 2001)."""
 
 from collections.abc import Sequence
+from functools import partial
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clipwise.models.base import Model, feature_array
+from clipwise.models.boosting.model import BoostedModel
+from clipwise.models.boosting.nodes import leaf_values
+from clipwise.models.boosting.rankings import exact_aucs
+from clipwise.models.boosting.settings import LOG_LOSS
 from clipwise.operators.metrics import add_tallies, grouped_auc, tally
 from clipwise.operators.ordering import number_rows
 from clipwise.operators.tables import number_copies
@@ -22,19 +28,52 @@ def shuffled_aucs(
     """
     unique = number_copies(rows.select(feature_array(features).alias("values"), "label"), "copy")
     drawn = unique.withColumn("draw", F.xxhash64(F.lit(seed), *unique.columns))
-    cycle = number_rows(drawn, ["draw", *unique.columns], "place")
-    place = F.col("place")
-    before = F.when(place > 1, place - 1).otherwise(cycle.count())
-    lenders = cycle.select(before.alias("place"), F.col("values").alias("lent"))
+    if isinstance(model, BoostedModel) and model.features == tuple(features):
+        return _shuffled_bin_aucs(model, drawn)
     values = [
         F.when(F.col("variant") == i, F.col("lent")[i]).otherwise(F.col("values")[i]).alias(name)
         for i, name in enumerate(features)
     ]
     variants = (
-        cycle.join(lenders, "place")
+        _with_lenders(drawn)
         .withColumn("variant", F.explode(F.sequence(F.lit(0), F.lit(len(features)))))
         .select(F.col("variant").alias("_variant"), "label", *values)
     )
     with scratch_table(add_tallies(tally(model.score(variants)), ["_variant", "score"])) as tallies:
         aucs = dict(grouped_auc(tallies, ["_variant"]).select("_variant", "auc").collect())
     return [aucs.get(variant) for variant in range(len(features) + 1)]
+
+
+def _with_lenders(drawn: DataFrame) -> DataFrame:
+    """Add ``lent``, the values of the next row in the cycle of draws."""
+    cycle = number_rows(drawn, ["draw", "values", "label", "copy"], "place")
+    place = F.col("place")
+    before = F.when(place > 1, place - 1).otherwise(cycle.count())
+    return cycle.join(cycle.select(before.alias("place"), F.col("values").alias("lent")), "place")
+
+
+def _shuffled_bin_aucs(model: BoostedModel, drawn: DataFrame) -> list[float | None]:
+    """Boosted trees see bins only, so a row is binned once and serves all its variants."""
+    width, label = len(model.features), F.col("label")
+    both, counts = F.concat("values", "lent"), F.array(label, 1 - label)
+    with scratch_table(drawn.withColumn("values", model.binned(F.col("values")))) as binned:
+        paired = _with_lenders(binned).select(both.alias("bins"), counts.alias("counts"))
+    with scratch_table(paired) as rows:
+        return exact_aucs(rows, 2 * width, 1, partial(_variant_scores, model), range(width + 1))[0]
+
+
+def _variant_scores(model: BoostedModel, variants: range, both: np.ndarray) -> np.ndarray:
+    """A block's scores per variant. Only the trees that test a lent feature are applied again."""
+    own, lent = np.split(both, 2)
+    bins, margins = own.copy(), np.full((len(variants), both.shape[1]), model.start)
+    for tree in model.trees:
+        unchanged = leaf_values(model.binning, tree, own)
+        tested = set(model.binning.split_feature[tree["split"]].tolist())
+        for margin, feature in zip(margins, variants, strict=True):
+            if feature in tested:
+                bins[feature] = lent[feature]
+                margin += leaf_values(model.binning, tree, bins)
+                bins[feature] = own[feature]
+            else:
+                margin += unchanged
+    return 1 / (1 + np.exp(-margins)) if model.loss == LOG_LOSS else margins
