@@ -63,3 +63,8 @@ def test_long_passes_add_up_their_histograms_in_tasks(rows, monkeypatch, collect
     assert not collected_nodes
     alone = training.fit_boosted(rows, ["a", "b"], settings)
     assert len({np.sort(own.trees[0], order="node").tobytes() for own in (*models, alone)}) == 1
+
+
+def test_one_of_two_siblings_is_summed(rows, collected_nodes):
+    (tree,) = training.fit_boosted(rows, ["a", "b"], Settings(trees=1)).trees
+    assert len(tree) == 7 and sorted(node // 2 for node in collected_nodes) == [0, 1, 2, 3]
