@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 from pyspark import RDD
 
-from clipwise.models.boosting import nodes, training
+from clipwise.models.boosting import blocks, nodes, training
 from clipwise.models.boosting.binning import Binning
 from clipwise.models.boosting.settings import Settings
 from clipwise.models.boosting.tasks import NodeSums
@@ -68,3 +68,13 @@ def test_long_passes_add_up_their_histograms_in_tasks(rows, monkeypatch, collect
 def test_one_of_two_siblings_is_summed(rows, collected_nodes):
     (tree,) = training.fit_boosted(rows, ["a", "b"], Settings(trees=1)).trees
     assert len(tree) == 7 and sorted(node // 2 for node in collected_nodes) == [0, 1, 2, 3]
+
+
+def test_a_task_meets_its_rows_in_small_narrow_blocks(spark, monkeypatch):
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 2)
+    table = spark.range(400_000).selectExpr("id a", "int(id % 2) label")
+    with blocks.CountedRows(table, ["a"], None, 64) as counted:
+        found = counted.blocks([0.0], keyed=False).collect()
+    sizes = [block.margins.size for block in found]
+    assert sum(sizes) == 400_000 and max(sizes) < 80_000
+    assert sum(part.nbytes for block in found for part in block) == 11 * 400_000
