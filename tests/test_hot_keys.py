@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from clipwise.operators.ordering import RANGE, number_rows, running_totals, value_ranges
 from clipwise.operators.sampling import holdout_split, stratified_folds
-from clipwise.operators.skew import find_hot_keys, salted_join
+from clipwise.operators.skew import SCATTER, find_hot_keys, salted_join, trim_scatter, with_scatter
 from clipwise.operators.tables import number_copies
 from clipwise.plans import feature_tables, feature_tables_sql, score_reports
 from clipwise.sources.scratch import materialize
@@ -63,6 +63,15 @@ def test_salting_spreads_copies_over_tasks(spark, skewed, no_broadcast, fixed_pa
     assert largest_share(salted_join(skewed, lookup, ["key"]), F.spark_partition_id()) < 1 / 4
 
 
+def test_only_rows_of_hot_keys_carry_random_bits(spark, skewed, no_broadcast, fixed_partitions):
+    lookup = spark.range(-1, 5000).selectExpr("id AS key", "id AS found")
+    hot = find_hot_keys(skewed, ["key"])
+    trimmed = trim_scatter(with_scatter(skewed), hot)
+    assert trimmed.where(F.col(SCATTER) != 0).select("key").distinct().collect() == [(-1,)]
+    joined = salted_join(trimmed, lookup, ["key"], hot=hot)
+    assert largest_share(joined, F.spark_partition_id()) < 1 / 4
+
+
 def plan_of(rows):
     return rows._jdf.queryExecution().explainString(
         rows.sparkSession._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted")
