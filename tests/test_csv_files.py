@@ -8,9 +8,10 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 
 from clipwise import schemas
-from clipwise.plans.feature_files import prepare_features
+from clipwise.plans.feature_files import prepare_features, write_feature_files
 from clipwise.session import small_table
 from clipwise.sources import csv_files
+from clipwise.sources.tables import read_log_table
 from tests.comparing import assert_same_rows
 from tests.test_features import CANDIDATE_TEXT, LOG_TEXT
 
@@ -130,3 +131,14 @@ def test_named_tables_are_read_by_their_own_header(spark, tmp_path):
     (tmp_path / "b.csv").write_text("user_id,label,客流.avg,basket size\n1,1,2,3\n")
     with pytest.raises(SPARK_ERRORS):
         csv_files.read_named_table(spark, str(tmp_path)).collect()
+
+
+def test_compressed_feature_files_hold_the_same_rows_in_fewer_bytes(spark, awkward_dir, tmp_path):
+    log, tables, sizes = read_log_table(spark, awkward_dir), [], []
+    for compressed in (False, True):
+        folder = tmp_path / str(compressed)
+        write_feature_files(log, None, str(folder), compressed=compressed)
+        tables.append(csv_files.read_feature_table(spark, str(folder), "training").toArrow())
+        sizes.append(sum(part.stat().st_size for part in folder.glob("*/part-*")))
+    assert_same_rows(*tables)
+    assert sizes[1] < sizes[0] / 2
