@@ -8,6 +8,7 @@ from clipwise.operators import candidates, features
 from clipwise.operators.profiles import trailing_merchant_features, window_profiles, window_users
 from clipwise.operators.sampling import holdout_split
 from clipwise.operators.tables import stack_tables
+from clipwise.schemas import LABELLED
 from clipwise.session import run_together
 from clipwise.sources.scratch import materialize
 from clipwise.sources.tables import read_candidate_table, read_log_table
@@ -85,10 +86,9 @@ def features_at_receipt(spark: SparkSession, data_dir: str) -> DataFrame:
 def stacked_holdout_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both labelled tables stacked, with a random half of the rows marked for testing."""
     log = read_log_table(spark, data_dir)
-    tables = {
-        "validation": features.validation_table(log), "training": features.training_table(log)
-    }
-    return holdout_split(stack_tables(tables, "source"))
+    builders = {"validation": features.validation_table, "training": features.training_table}
+    rows = stack_tables({name: own(log, copy="copy") for name, own in builders.items()}, "source")
+    return holdout_split(rows, key=["source", *LABELLED.names, "copy"]).drop("copy")
 
 
 def stored_labelled_tables(log: DataFrame) -> list[DataFrame]:

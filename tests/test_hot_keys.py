@@ -172,6 +172,13 @@ def test_stacked_holdout_halves_both_tables(spark, small_dir):
             assert abs((sides == "test").mean() - 0.5) <= 2.5 / math.sqrt(len(sides))
 
 
+def test_stacked_holdout_draws_the_same_sides_without_grouping_by_features(spark, awkward_dir):
+    split = feature_tables.stacked_holdout_split(spark, awkward_dir)
+    groupings = [line for line in plan_of(split).splitlines() if line.startswith("Keys")]
+    assert groupings and not any("m5#" in line for line in groupings)
+    assert_same_rows(split.toArrow(), holdout_split(split.drop("side")).toArrow())
+
+
 def test_folds_are_even_within_each_label_and_repeatable(skewed):
     folded = stratified_folds(skewed, 7).toArrow()
     sizes = folded.to_pandas().groupby(["label", "fold"]).size()
