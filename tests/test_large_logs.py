@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from clipwise.operators import features
+from clipwise.operators import features, skew
 from clipwise.plans import feature_files, feature_files_sql, feature_tables, feature_tables_sql
 from clipwise.sources.scratch import materialize
 from tests.comparing import assert_same_rows, duck
@@ -14,6 +14,13 @@ def every_log_is_large(monkeypatch):
     monkeypatch.setattr(features, "SMALL_LOG_ROWS", 0)
 
 
+@pytest.fixture
+def no_table_is_small(spark):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "1")
+    yield
+    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
 def made_up_log(spark, rows, user="pmod(hash(id), 9000)", merchant="pmod(hash(id, 1), 40)"):
     received = "date'2016-01-01' + pmod(hash(id, 2), 170)"
     columns = [
@@ -49,7 +56,22 @@ def test_counting_in_place_follows_the_sql(spark, awkward_dir, every_log_is_larg
 
 def test_one_shuffle_gives_pair_and_user_counts(spark, no_broadcast):
     table = features.training_table(made_up_log(spark, 260_000))
-    assert shuffles_of_rows(table) == ["user_id", "merchant_id"]
+    assert shuffles_of_rows(table) == ["merchant_id", "user_id"]
+
+
+def test_merchants_that_fit_need_no_shuffle_of_rows(spark, every_log_is_large, no_table_is_small):
+    assert shuffles_of_rows(features.training_table(made_up_log(spark, 2000))) == ["user_id"]
+
+
+def test_merchants_that_do_not_fit_get_the_same_counts(spark, no_table_is_small, monkeypatch):
+    merchant = "nullif(1000 div (1 + pmod(hash(id), 1000)), 3)"
+    log = made_up_log(spark, 20_000, "greatest(id % 900, 300)", merchant)
+    expected = features.validation_table(log).toArrow()
+    monkeypatch.setattr(features, "SMALL_LOG_ROWS", 0)
+    monkeypatch.setattr(skew, "BROADCAST_KEYS", 10)
+    table = features.validation_table(log)
+    assert "merchant_id" in shuffles_of_rows(table)
+    assert_same_rows(table.toArrow(), expected)
 
 
 def test_busy_and_unknown_ids_are_spread_and_counted_alike(spark, no_broadcast, monkeypatch):
