@@ -1,10 +1,19 @@
 """Labelled tables as they are built from large logs, on rows that are made up for the test."""
 
+from pathlib import Path
+from urllib.parse import urlparse
+
 import pytest
 from pyspark.sql import functions as F
 
 from clipwise.operators import features, skew
-from clipwise.plans import feature_files, feature_files_sql, feature_tables, feature_tables_sql
+from clipwise.plans import (
+    feature_files,
+    feature_files_sql,
+    feature_tables,
+    feature_tables_sql,
+    submissions,
+)
 from clipwise.sources.scratch import materialize
 from tests.comparing import assert_same_rows, duck
 
@@ -87,3 +96,16 @@ def test_busy_and_unknown_ids_are_spread_and_counted_alike(spark, no_broadcast,
         spark.conf.unset("spark.sql.adaptive.enabled")
     assert_same_rows(found.drop("task"), expected)
     assert found["task"].to_pandas().value_counts(normalize=True).max() < 1 / 3
+
+
+def test_ridge_fits_read_compact_tables_that_are_freed(spark, tmp_path, monkeypatch):
+    log, folder, files, fit = made_up_log(spark, 2000), str(tmp_path), set(), submissions.fit_ridge
+    feature_files.write_feature_files(log, log.drop("date_used"), folder)
+
+    def watched(rows):
+        files.update(Path(urlparse(name).path) for name in rows.inputFiles())
+        return fit(rows)
+
+    monkeypatch.setattr(submissions, "fit_ridge", watched)
+    submissions.submit_stacked_ridge(spark, folder, str(tmp_path / "submission"))
+    assert files and all(".zstd." in file.name and not file.exists() for file in files)
