@@ -5,6 +5,7 @@ import pyarrow as pa
 import pytest
 
 from clipwise.models import forests, trees
+from clipwise.models.boosting.draws import resample_copies
 from clipwise.models.boosting.nodes import leaves, level_of
 from tests.brute_force import auc, newton_tree, sigmoid
 
@@ -52,3 +53,24 @@ def test_randomized_trees_see_every_copy_and_draw_features_for_each_node(rows, m
 def test_one_label_gives_that_score(rows, label):
     model = trees.fit_randomized_trees(rows.where(rows.label == label), NAMES, trees=3)
     assert set(scores_of(model, rows)) == {label}
+
+
+@pytest.mark.parametrize("copies", [1, 5, 64, 250, 100_000])
+def test_a_bootstrap_draws_every_copy_on_its_own(copies):
+    keys = np.random.default_rng(0).integers(1 << 62, size=20_000)
+    counts = np.full((2, len(keys)), copies, np.min_scalar_type(copies))
+    drawn = np.vstack([resample_copies(keys, counts, 0, tree) for tree in (0, 1)])
+    assert drawn.mean() == pytest.approx(copies, rel=0.01)
+    assert drawn.var() == pytest.approx(copies, rel=0.03)
+    np.testing.assert_allclose(np.corrcoef(drawn), np.eye(4), atol=0.03)
+    assert not resample_copies(keys, 0 * counts, 0, 0).any()
+
+
+def test_each_tree_of_a_forest_has_its_own_sample_whatever_the_layout(rows):
+    model = trees.fit_random_forest(rows, NAMES, trees=8, depth=5)
+    sizes, scores = [leaves(tree)[2].sum() for tree in model.summed.trees], scores_of(model, rows)
+    assert sizes == [tree["weights"][0].sum() for tree in model.summed.trees]
+    assert len(set(sizes)) > 4 and sizes == pytest.approx([len(Y)] * 8, rel=0.05)
+    assert 0 <= scores.min() and scores.max() <= 1 and auc(Y, scores) > 0.8
+    again = trees.fit_random_forest(rows.repartition(3), NAMES, trees=8, depth=5)
+    np.testing.assert_array_equal(scores_of(again, rows), scores)
