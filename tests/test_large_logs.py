@@ -1,6 +1,7 @@
 """Labelled tables as they are built from large logs, on rows that are made up for the test."""
 
 from pathlib import Path
+from unittest.mock import Mock
 from urllib.parse import urlparse
 
 import pytest
@@ -109,3 +110,17 @@ def test_ridge_fits_read_compact_tables_that_are_freed(spark, tmp_path, monkeypa
     monkeypatch.setattr(submissions, "fit_ridge", watched)
     submissions.submit_stacked_ridge(spark, folder, str(tmp_path / "submission"))
     assert files and all(".zstd." in file.name and not file.exists() for file in files)
+
+
+@pytest.mark.parametrize(
+    "query", [submissions.random_forest_submission]
+)
+def test_tree_jobs_compress_the_feature_files_of_a_large_log(spark, tmp_path, monkeypatch, query):
+    log = made_up_log(spark, 260_000)
+    log.write.parquet(str(tmp_path / "coupon_log.parquet"))
+    log.limit(5).write.parquet(str(tmp_path / "candidates.parquet"))
+    write = Mock(side_effect=InterruptedError)
+    monkeypatch.setattr(submissions, "write_feature_files", write)
+    with pytest.raises(InterruptedError):
+        query(spark, str(tmp_path))
+    assert write.call_args.kwargs["compressed"]
