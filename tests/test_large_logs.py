@@ -113,7 +113,7 @@ def test_ridge_fits_read_compact_tables_that_are_freed(spark, tmp_path, monkeypa
 
 
 @pytest.mark.parametrize(
-    "query", [submissions.random_forest_submission]
+    "query", [submissions.random_forest_submission, submissions.stacked_model_submissions]
 )
 def test_tree_jobs_compress_the_feature_files_of_a_large_log(spark, tmp_path, monkeypatch, query):
     log = made_up_log(spark, 260_000)
