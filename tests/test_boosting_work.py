@@ -1,12 +1,14 @@
 """How much a boosting pass holds, sums and sends, on rows that are made up for the test."""
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark import RDD
 
 from clipwise.models.boosting import blocks, nodes, training
 from clipwise.models.boosting.binning import Binning
-from clipwise.models.boosting.settings import Settings
+from clipwise.models.boosting.model import BoostedModel, binned_blocks
+from clipwise.models.boosting.settings import SQUARED_ERROR, Settings
 from clipwise.models.boosting.tasks import NodeSums
 
 
@@ -78,3 +80,14 @@ def test_a_task_meets_its_rows_in_small_narrow_blocks(spark, monkeypatch):
     sizes = [block.margins.size for block in found]
     assert sum(sizes) == 400_000 and max(sizes) < 80_000
     assert sum(part.nbytes for block in found for part in block) == 11 * 400_000
+
+
+def test_rows_are_scored_in_bounded_blocks_and_keep_their_own_scores(spark):
+    binning, values = Binning([range(60)], [False]), np.arange(150_000.0)[:, None] % 61
+    batches = (pa.array(list(own)) for own in np.split(values, 15))
+    assert [bins.size for bins in binned_blocks(binning, batches)] == [70_000, 70_000, 10_000]
+    bins = binning.apply(values)
+    tree = nodes.grow_branch(binning, Settings(depth=6), 0, nodes.ROOT, bins, values[:, 0] + 1j)
+    model = BoostedModel(("a",), binning, SQUARED_ERROR, 0.0, (tree,))
+    scored = model.score(spark.range(0, 150_000, 1, 1).selectExpr("id % 61 a")).toArrow()
+    np.testing.assert_array_equal(scored["score"], nodes.leaf_values(binning, tree, bins))
