@@ -1,5 +1,7 @@
 """How much a boosting pass holds, sums and sends, on rows that are made up for the test."""
 
+from unittest.mock import Mock
+
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -91,3 +93,11 @@ def test_rows_are_scored_in_bounded_blocks_and_keep_their_own_scores(spark):
     model = BoostedModel(("a",), binning, SQUARED_ERROR, 0.0, (tree,))
     scored = model.score(spark.range(0, 150_000, 1, 1).selectExpr("id % 61 a")).toArrow()
     np.testing.assert_array_equal(scored["score"], nodes.leaf_values(binning, tree, bins))
+
+
+def test_a_small_node_is_not_shuffled_while_its_sibling_needs_the_passes(spark, monkeypatch):
+    label = "int(id % 200 < 20 OR pmod(hash(id), 900) < id div 200) label"
+    lopsided = spark.range(20_000).selectExpr("id % 200 a", "id div 200 b", label)
+    monkeypatch.setattr(RDD, "groupByKey", Mock(side_effect=AssertionError("rows were shuffled")))
+    (tree,) = training.fit_boosted(lopsided, ["a", "b"], Settings(trees=1, depth=5)).trees
+    assert nodes.level_of(tree["node"].max()) == 4 and tree["split"][tree["node"] < 4].all()
