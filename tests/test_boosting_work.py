@@ -9,6 +9,7 @@ from pyspark import RDD
 
 from clipwise.models.boosting import blocks, nodes, training
 from clipwise.models.boosting.binning import Binning
+from clipwise.models.boosting.draws import draw_copies
 from clipwise.models.boosting.model import BoostedModel, binned_blocks
 from clipwise.models.boosting.settings import SQUARED_ERROR, Settings
 from clipwise.models.boosting.tasks import NodeSums
@@ -101,3 +102,12 @@ def test_a_small_node_is_not_shuffled_while_its_sibling_needs_the_passes(spark,
     monkeypatch.setattr(RDD, "groupByKey", Mock(side_effect=AssertionError("rows were shuffled")))
     (tree,) = training.fit_boosted(lopsided, ["a", "b"], Settings(trees=1, depth=5)).trees
     assert nodes.level_of(tree["node"].max()) == 4 and tree["split"][tree["node"] < 4].all()
+
+
+def test_drawn_counts_stay_narrow_and_each_copy_keeps_its_draw():
+    keys = np.random.default_rng(0).integers(1 << 62, size=5000)
+    counts = [np.full((2, len(keys)), copies, np.uint8) for copies in range(65)]
+    drawn = np.array([draw_copies(keys, own, 0.7, seed=0, tree_number=3) for own in counts])
+    added = np.diff(drawn, axis=0)
+    assert drawn.dtype == np.uint8 and not drawn[0].any() and added.max() == 1
+    np.testing.assert_allclose(added.mean(axis=(1, 2)), 0.7, atol=0.02)
