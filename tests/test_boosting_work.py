@@ -1,5 +1,6 @@
 """How much a boosting pass holds, sums and sends, on rows that are made up for the test."""
 
+import tracemalloc
 from unittest.mock import Mock
 
 import numpy as np
@@ -11,6 +12,7 @@ from clipwise.models.boosting import blocks, nodes, training
 from clipwise.models.boosting.binning import Binning
 from clipwise.models.boosting.draws import draw_copies
 from clipwise.models.boosting.model import BoostedModel, binned_blocks
+from clipwise.models.boosting.pairs import Rivals, ScoreGrid
 from clipwise.models.boosting.settings import SQUARED_ERROR, Settings
 from clipwise.models.boosting.tasks import NodeSums
 
@@ -111,3 +113,15 @@ def test_drawn_counts_stay_narrow_and_each_copy_keeps_its_draw():
     added = np.diff(drawn, axis=0)
     assert drawn.dtype == np.uint8 and not drawn[0].any() and added.max() == 1
     np.testing.assert_allclose(added.mean(axis=(1, 2)), 0.7, atol=0.02)
+
+
+def test_pairwise_derivatives_need_few_bytes_per_row():
+    margin, grid = np.linspace(-1, 1, 65_000), ScoreGrid.spanning(-1, 1)
+    rivals, counts = Rivals(grid, np.full(grid.points, 1 + 2j)), np.ones((2, len(margin)))
+    tracemalloc.start()
+    try:
+        rivals.derivatives(margin, counts)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert peak < 100 * len(margin)
