@@ -5,6 +5,7 @@ from unittest.mock import Mock
 from urllib.parse import urlparse
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from clipwise.operators import features, skew
@@ -13,6 +14,7 @@ from clipwise.plans import (
     feature_files_sql,
     feature_tables,
     feature_tables_sql,
+    model_runs,
     submissions,
 )
 from clipwise.sources.scratch import materialize
@@ -124,3 +126,20 @@ def test_tree_jobs_compress_the_feature_files_of_a_large_log(spark, tmp_path, mo
     with pytest.raises(InterruptedError):
         query(spark, str(tmp_path))
     assert write.call_args.kwargs["compressed"]
+
+
+@pytest.mark.parametrize(
+    "query",
+    [
+        model_runs.deep_boosted_scores,
+    ],
+)
+def test_boosting_counts_its_rows_without_storing_them_first(spark, tmp_path, monkeypatch, query):
+    made_up_log(spark, 500).write.parquet(str(tmp_path / "coupon_log.parquet"))
+
+    def stop_at_first_table(writer, *_, **__):
+        raise InterruptedError(" ".join(writer._df.columns))
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", stop_at_first_table)
+    with pytest.raises(InterruptedError, match="^value_0 .* count_1$"):
+        query(spark, str(tmp_path))
