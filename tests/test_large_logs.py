@@ -134,6 +134,7 @@ def test_tree_jobs_compress_the_feature_files_of_a_large_log(spark, tmp_path, mo
         model_runs.deep_boosted_scores,
         model_runs.gbt_classifier_scores,
         model_runs.adaboost_regression_scores,
+        model_runs.gbt_regression_scores,
     ],
 )
 def test_boosting_counts_its_rows_without_storing_them_first(spark, tmp_path, monkeypatch, query):
