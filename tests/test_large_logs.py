@@ -146,3 +146,14 @@ def test_boosting_counts_its_rows_without_storing_them_first(spark, tmp_path, mo
     monkeypatch.setattr(DataFrameWriter, "parquet", stop_at_first_table)
     with pytest.raises(InterruptedError, match="^value_0 .* count_1$"):
         query(spark, str(tmp_path))
+
+
+def test_copies_are_numbered_in_the_shuffle_by_user(spark, monkeypatch):
+    log = made_up_log(spark, 1000)
+    log = materialize(log.union(log).union(log.limit(300)))
+    expected = features.validation_table(log, copy="copy")
+    monkeypatch.setattr(features, "SMALL_LOG_ROWS", 0)
+    monkeypatch.setattr(features, "number_copies", Mock(side_effect=AssertionError("own shuffle")))
+    table = features.validation_table(log, copy="copy")
+    assert shuffles_of_rows(table) == ["user_id"] and table.dtypes == expected.dtypes
+    assert_same_rows(table.toArrow(), expected.toArrow())
