@@ -4,11 +4,14 @@ from unittest.mock import Mock
 
 import numpy as np
 import pytest
+from pyspark.sql import DataFrameWriter
 
-from clipwise.models.boosting import nodes, search, training
+from clipwise.models.boosting import nodes, rankings, search, training
 from clipwise.models.boosting.binning import Binning
+from clipwise.models.boosting.blocks import CountedRows
 from clipwise.models.boosting.settings import Settings
 from clipwise.models.tuning import Grid, search_grid
+from tests.brute_force import auc
 
 NAMES = ["a", "b"]
 
@@ -68,3 +71,21 @@ def test_large_nodes_sum_one_child_when_there_is_no_room_to_keep_all_sums(spark,
     assert summed == [[1] * 4] * 3
     trees = expected, *(model.trees[0] for model in models)
     assert len({np.sort(tree, order="node").tobytes() for tree in trees}) == 1
+
+
+def test_held_out_scores_are_ranked_exactly_without_being_stored(rows, monkeypatch):
+    folded = rows.selectExpr("*", "CASE WHEN a + b = 0 THEN 2 ELSE a % 2 END fold")
+    fits = [Settings(trees=3, row_share=0.8, held_out_fold=fold) for fold in range(4)]
+    monkeypatch.setattr(rankings, "_SCORES_PER_TASK", 500)
+    with CountedRows(folded, NAMES, 4, Settings.bins) as counted, monkeypatch.context() as patch:
+        patch.setattr(DataFrameWriter, "parquet", Mock(side_effect=AssertionError("was stored")))
+        measures = search.held_out_aucs(counted, fits, [1, 3], broadcast_rows=0)
+        assert set(measures) == set(search.held_out_aucs(counted, fits, [1, 3], counted.size))
+    found = {(fit.held_out_fold, size): value for fit, size, value in measures}
+    # Fold 2 has one row and fold 3 has none.
+    expected = {(fold, size): None for fold in (2, 3) for size in (1, 3)}
+    for fold, model in enumerate(training.fit_boosted_together(folded, NAMES, fits[:2], 4)):
+        for size in (1, 3):
+            unseen = model.first(size).score(folded.where(folded.fold == fold)).toArrow()
+            expected[fold, size] = auc(unseen["label"], unseen["score"])
+    assert found == pytest.approx(expected, abs=1e-12)
